@@ -79,17 +79,17 @@ STATION_COLUMNS = [
     ("update_time", "timestamp"), ("rksj", "timestamp"), ("ywsj", "string"),
 ]
 
-DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _station_int(f: Column) -> tuple[Column, Column]:
     t = J.json_type(f)
     text = F.try_variant_get(f, "$", "string")
     from_int = F.when(t == "BIGINT", F.try_variant_get(f, "$", "int"))
-    digits = F.when((t == "STRING") & text.rlike("^[0-9]+$"), text)
+    digits = F.when((t == "STRING") & text.rlike(r"^[0-9]+\z"), text)
     from_text = F.when(F.length(F.regexp_replace(digits, "^0+(?=[0-9])", "")) <= 10, digits.cast("bigint"))
     from_text = F.when(from_text <= 2**31 - 1, from_text.cast("int"))
-    valid_form = (t == "BIGINT") | ((t == "STRING") & text.rlike("^[0-9]+$"))
+    valid_form = (t == "BIGINT") | ((t == "STRING") & text.rlike(r"^[0-9]+\z"))
     return F.coalesce(from_int, from_text), valid_form
 
 

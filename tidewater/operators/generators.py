@@ -19,8 +19,9 @@ TELEMETRY_F2 = [10, 20, 30, 40]
 TELEMETRY_F3 = [111.111, 222.222, 333.333, 444.444]
 
 
-def draw(seed: int, field: str, choices: Sequence, i: Column = F.col("i")) -> Column:
+def draw(seed: int, field: str, choices: Sequence, i: Column | None = None) -> Column:
     """Uniform choice from ``choices``, keyed by seed, row index and field."""
+    i = F.col("i") if i is None else i
     idx = F.pmod(F.xxhash64(F.lit(seed), i, F.lit(field)), F.lit(len(choices))).cast("int")
     return F.get(F.array(*[F.lit(c) for c in choices]), idx)
 

@@ -103,3 +103,101 @@ def insert_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     ch = changes(spark, data_dir).where(F.col("op") == "r")
     return ch.select(F.col("after.id").alias("a"), F.col("after.text").alias("b"),
                      F.col("after.title").alias("c"), F.col("after.type").alias("d"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+CHANGES_NORMALIZED_SQL = """
+ch AS (
+  SELECT * FROM record_changes QUALIFY row_number() OVER (PARTITION BY seq ORDER BY arrived_at) = 1),
+flagged AS (
+  SELECT *, (op = 'u' AND before.id IS NOT NULL AND after.id IS NOT NULL AND before.id <> after.id) AS key_change
+  FROM ch),
+norm AS (
+  SELECT seq, 1 AS part, op, after.id AS id, struct_extract(after, 'text') AS text,
+         struct_extract(after, 'title') AS title, struct_extract(after, 'type') AS type, source_ts,
+         op AS change_op, before.id AS before_id
+  FROM flagged WHERE op <> 'd' AND NOT key_change
+  UNION ALL
+  SELECT seq, 1, 'd', before.id, NULL, NULL, NULL, source_ts, op, before.id FROM flagged WHERE op = 'd'
+  UNION ALL
+  SELECT seq, 0, 'd', before.id, NULL, NULL, NULL, source_ts, op, before.id FROM flagged WHERE key_change
+  UNION ALL
+  SELECT seq, 1, 'u', after.id, struct_extract(after, 'text'), struct_extract(after, 'title'),
+         struct_extract(after, 'type'), source_ts, op, before.id
+  FROM flagged WHERE key_change),
+last_touch AS (
+  SELECT * FROM norm WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC, part DESC) = 1)
+"""
+
+CHANGE_EVENT_NORMALIZE_SQL = f"""
+WITH {CHANGES_NORMALIZED_SQL}
+SELECT seq, part, op, id, text, title, type, source_ts FROM norm
+"""
+
+CHANGELOG_PREVIEW_SQL = """
+WITH ch AS (
+  SELECT * FROM record_changes QUALIFY row_number() OVER (PARTITION BY seq ORDER BY arrived_at) = 1)
+SELECT seq, op,
+  CASE WHEN op = 'd' THEN before.id ELSE after.id END AS id,
+  CASE WHEN op = 'd' THEN struct_extract(before, 'text') ELSE struct_extract(after, 'text') END AS text,
+  CASE WHEN op = 'd' THEN struct_extract(before, 'title') ELSE struct_extract(after, 'title') END AS title,
+  CASE WHEN op = 'd' THEN struct_extract(before, 'type') ELSE struct_extract(after, 'type') END AS type,
+  source_ts
+FROM ch
+"""
+
+CHANGE_OP_DAILY_COUNTS_SQL = f"""
+WITH {CHANGES_NORMALIZED_SQL}
+SELECT CAST(to_timestamp(floor(epoch(source_ts) / 86400) * 86400) AS DATE) AS day, op, count(*) AS changes,
+       count(*) FILTER (WHERE key_change) AS key_changes,
+       count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(source_ts) > 60000000) AS late
+FROM flagged GROUP BY 1, 2
+"""
+
+CHANGELOG_TO_CURRENT_TABLE_SQL = f"""
+WITH {CHANGES_NORMALIZED_SQL}
+SELECT id, text, title, type, seq FROM last_touch WHERE op <> 'd'
+"""
+
+RECORD_REPLICA_SYNC_SQL = f"""
+WITH {CHANGES_NORMALIZED_SQL}
+SELECT id, text, title, type FROM last_touch WHERE op <> 'd'
+"""
+
+REPLICA_APPLY_CHANGES_SQL = f"""
+WITH {CHANGES_NORMALIZED_SQL}
+SELECT id, CASE WHEN op <> 'd' THEN text END AS text, CASE WHEN op <> 'd' THEN title END AS title,
+       CASE WHEN op <> 'd' THEN type END AS type, seq AS last_seq, op = 'd' AS deleted
+FROM last_touch
+"""
+
+REPLICA_AS_OF_SEQ_SQL = f"""
+WITH {CHANGES_NORMALIZED_SQL},
+cut AS (SELECT quantile_disc(seq, 0.5) AS s FROM (SELECT DISTINCT seq FROM record_changes)),
+upto AS (
+  SELECT * FROM norm WHERE id IS NOT NULL AND seq <= (SELECT s FROM cut)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC, part DESC) = 1)
+SELECT id, text, title, type FROM upto WHERE op <> 'd'
+"""
+
+ORPHAN_DELETE_REPORT_SQL = f"""
+WITH {CHANGES_NORMALIZED_SQL},
+scanned AS (
+  SELECT *, lag(op = 'd') OVER (PARTITION BY id ORDER BY seq, part) AS prev_deleted
+  FROM norm WHERE id IS NOT NULL)
+SELECT seq, change_op AS op, id FROM scanned
+WHERE change_op IN ('d', 'u') AND id = before_id
+  AND (part = 0 OR change_op = 'd' OR (op = 'u' AND part = 1))
+  AND coalesce(prev_deleted, true)
+"""
+
+INSERT_BY_POSITION_SQL = """
+WITH ch AS (
+  SELECT * FROM record_changes QUALIFY row_number() OVER (PARTITION BY seq ORDER BY arrived_at) = 1)
+SELECT after.id AS id, struct_extract(after, 'text') AS text, struct_extract(after, 'title') AS title,
+       struct_extract(after, 'type') AS type
+FROM ch WHERE op = 'r'
+"""

@@ -61,7 +61,7 @@ def monitoring_record_render(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitoring_type_window_counts(spark: SparkSession, data_dir: str, width: str = "60 minutes") -> DataFrame:
     """Records per water source and manual type in windows of entry time."""
-    r = readable_records(spark, data_dir).where(F.col("entry_time").rlike("^[0-9]+$"))
+    r = readable_records(spark, data_dir).where(F.col("entry_time").rlike(r"^[0-9]+\z"))
     millis = F.when(F.length("entry_time") <= 18, F.col("entry_time").cast("bigint"))
     r = r.select(millis_to_timestamp(millis).alias("t"), "name", "name_manual_type").where(F.col("t").isNotNull())
     agg = r.groupBy(F.window("t", width).alias("w"), "name", "name_manual_type").agg(
@@ -102,3 +102,97 @@ def station_report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station reports with a bad envelope or fields failing their type."""
     d = decoded_station_reports(spark, data_dir)
     return d.where(F.size("problems") > 0).select(*MESSAGE_KEY, "problems")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+def _field_text(path: str) -> str:
+    return (f"CASE json_type(value, '{path}') WHEN 'VARCHAR' THEN json_extract_string(value, '{path}') "
+            f"WHEN 'NULL' THEN NULL ELSE CAST(json_extract(value, '{path}') AS VARCHAR) END")
+
+
+MONITORING_UNWRAPPED_SQL = f"""
+mon AS (
+  SELECT * FROM monitoring_msgs
+  QUALIFY row_number() OVER (PARTITION BY kafka_partition, msg_offset ORDER BY msg_ts) = 1),
+classified AS (
+  SELECT *,
+    CASE WHEN value IS NULL THEN 'null_value'
+         WHEN NOT json_valid(value) THEN 'not_json'
+         WHEN json_type(value) <> 'OBJECT' THEN 'not_object'
+         WHEN coalesce(json_type(value, '$.value'), '') <> 'ARRAY' THEN 'no_array'
+         WHEN json_array_length(value, '$.value') = 0 THEN 'empty_array'
+         WHEN json_type(value, '$.value[0]') <> 'OBJECT' THEN 'first_not_object'
+         ELSE 'ok' END AS reason
+  FROM mon),
+unwrapped AS (
+  SELECT kafka_partition, msg_offset, msg_ts, reason, reason = 'ok' AS ok,
+    CASE WHEN reason = 'ok' THEN json_array_length(value, '$.value') END AS elements,
+    CASE WHEN reason = 'ok' THEN {_field_text('$.value[0].name')} END AS name,
+    CASE WHEN reason = 'ok' THEN {_field_text('$.value[0].entry_time')} END AS entry_time,
+    CASE WHEN reason = 'ok' THEN {_field_text('$.value[0].name_manual_type')} END AS name_manual_type,
+    CASE WHEN reason = 'ok' THEN {_field_text('$.value[0].remark')} END AS remark,
+    CASE WHEN reason = 'ok' THEN {_field_text('$.value[0].update_time')} END AS update_time
+  FROM classified),
+readable AS (SELECT * FROM unwrapped WHERE ok)
+"""
+
+MONITORING_ENVELOPE_UNWRAP_SQL = f"""
+WITH {MONITORING_UNWRAPPED_SQL}
+SELECT kafka_partition, msg_offset, ok, name, entry_time, name_manual_type, remark, update_time FROM unwrapped
+"""
+
+MONITORING_ENVELOPE_LOAD_SQL = f"""
+WITH {MONITORING_UNWRAPPED_SQL}
+SELECT kafka_partition, msg_offset, name, entry_time, name_manual_type, remark, update_time FROM readable
+"""
+
+ENVELOPE_ERROR_COUNTS_SQL = f"""
+WITH {MONITORING_UNWRAPPED_SQL}
+SELECT reason, count(*) AS messages FROM unwrapped GROUP BY reason
+"""
+
+MONITORING_DAILY_LOAD_COUNTS_SQL = f"""
+WITH {MONITORING_UNWRAPPED_SQL}
+SELECT CAST(to_timestamp(floor(epoch(msg_ts) / 86400) * 86400) AS DATE) AS day, name,
+       count(*) AS records, count(*) FILTER (WHERE elements > 1) AS extra_elements
+FROM readable GROUP BY 1, 2
+"""
+
+MONITORING_RECORD_RENDER_SQL = f"""
+WITH {MONITORING_UNWRAPPED_SQL}
+SELECT kafka_partition, msg_offset,
+  '{{name=''' || coalesce(name, 'null') || ''', entry_time=''' || coalesce(entry_time, 'null')
+  || ''', name_manual_type=''' || coalesce(name_manual_type, 'null') || ''', remark=''' || coalesce(remark, 'null')
+  || ''', update_time=''' || coalesce(update_time, 'null') || '''}}' AS text
+FROM readable
+"""
+
+MONITORING_TYPE_WINDOW_COUNTS_SQL = f"""
+WITH {MONITORING_UNWRAPPED_SQL},
+timed AS (
+  SELECT name, name_manual_type, TRY_CAST(entry_time AS BIGINT) AS t FROM readable
+  WHERE regexp_full_match(entry_time, '[0-9]+'))
+SELECT to_timestamp(floor(t / 3600000) * 3600) AS window_start,
+       to_timestamp(floor(t / 3600000) * 3600 + 3600) AS window_end,
+       name, name_manual_type, count(*) AS records
+FROM timed WHERE t IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+FAN_OUT_TWO_SINKS_SQL = f"""
+WITH {MONITORING_UNWRAPPED_SQL}
+SELECT s.sink, r.kafka_partition, r.msg_offset
+FROM readable r, (VALUES ('table'), ('console')) AS s(sink)
+"""
+
+TOPIC_VALUE_WRITE_SQL = """
+WITH mon AS (
+  SELECT * FROM monitoring_msgs
+  QUALIFY row_number() OVER (PARTITION BY kafka_partition, msg_offset ORDER BY msg_ts) = 1)
+SELECT value, count(*) AS n FROM mon WHERE value IS NOT NULL GROUP BY value
+"""
+
+TOPIC_TAIL_SQL = """
+SELECT DISTINCT kafka_partition, msg_offset, value FROM monitoring_msgs
+"""

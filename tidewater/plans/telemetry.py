@@ -215,3 +215,155 @@ def telemetry_json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     d = decoded_objects(spark, data_dir)
     return d.select(*MESSAGE_KEY, T.encode(F.col("num"), F.col("ts"), F.col("vin"),
                                            F.col("statusKeyValueMap")).alias("json"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+TELEMETRY_DECODED_SQL = """
+msgs AS (
+  SELECT * FROM telemetry_msgs
+  QUALIFY row_number() OVER (PARTITION BY kafka_partition, msg_offset ORDER BY msg_ts) = 1),
+objs AS (
+  SELECT * FROM msgs
+  WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'),
+decoded AS (
+  SELECT kafka_partition, msg_offset, msg_ts,
+    CASE WHEN json_type(value, '$.num') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(value, '$.num') AS BIGINT) END AS num,
+    CASE WHEN json_type(value, '$.ts') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(value, '$.ts') AS BIGINT) END AS ts,
+    CASE WHEN json_type(value, '$.vin') = 'VARCHAR' THEN json_extract_string(value, '$.vin') END AS vin,
+    coalesce(json_type(value, '$.statusKeyValueMap') = 'OBJECT', false) AS has_status,
+    CASE WHEN json_type(value, '$.statusKeyValueMap') = 'OBJECT'
+          AND json_type(value, '$.statusKeyValueMap.f1') = 'VARCHAR'
+         THEN json_extract_string(value, '$.statusKeyValueMap.f1') END AS f1,
+    CASE WHEN json_type(value, '$.statusKeyValueMap') = 'OBJECT'
+          AND json_type(value, '$.statusKeyValueMap.f2') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(value, '$.statusKeyValueMap.f2') AS INTEGER) END AS f2,
+    CASE WHEN json_type(value, '$.statusKeyValueMap') = 'OBJECT'
+          AND json_type(value, '$.statusKeyValueMap.f3') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN TRY_CAST(json_extract_string(value, '$.statusKeyValueMap.f3') AS DOUBLE) END AS f3
+  FROM objs)
+"""
+
+TELEMETRY_JSON_DECODE_SQL = f"""
+WITH {TELEMETRY_DECODED_SQL}
+SELECT kafka_partition, msg_offset, num, ts, vin,
+  CASE WHEN has_status THEN {{'f1': f1, 'f2': f2, 'f3': f3}} END AS statusKeyValueMap
+FROM decoded
+"""
+
+TELEMETRY_QUARANTINE_SQL = """
+WITH msgs AS (
+  SELECT * FROM telemetry_msgs
+  QUALIFY row_number() OVER (PARTITION BY kafka_partition, msg_offset ORDER BY msg_ts) = 1),
+k AS (
+  SELECT kafka_partition, msg_offset, msg_ts, value,
+    CASE WHEN value IS NULL THEN 'null_value'
+         WHEN NOT json_valid(value) THEN 'not_json'
+         WHEN json_type(value) <> 'OBJECT' THEN 'not_object' END AS reason
+  FROM msgs)
+SELECT * FROM k WHERE reason IS NOT NULL
+"""
+
+STATUS_FIELDS_FLATTEN_SQL = f"""
+WITH {TELEMETRY_DECODED_SQL}
+SELECT kafka_partition, msg_offset, vin, f1, f2, f3 FROM decoded
+"""
+
+LATEST_STATUS_BY_VIN_SQL = f"""
+WITH {TELEMETRY_DECODED_SQL}
+SELECT vin, kafka_partition, msg_offset, num, ts, f1, f2, f3 FROM decoded
+WHERE vin IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY vin ORDER BY ts DESC NULLS LAST, num DESC NULLS LAST,
+                           msg_ts DESC, kafka_partition DESC, msg_offset DESC) = 1
+"""
+
+STATUS_UPSERT_BY_KEY_SQL = f"""
+WITH {TELEMETRY_DECODED_SQL}
+SELECT vin, f1, f2, f3, ts, num FROM decoded
+WHERE vin IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY vin ORDER BY ts DESC NULLS LAST, num DESC NULLS LAST,
+                           msg_ts DESC, kafka_partition DESC, msg_offset DESC) = 1
+"""
+
+VEHICLE_STATUS_UPSERT_SQL = f"""
+WITH {TELEMETRY_DECODED_SQL},
+latest AS (
+  SELECT vin, f1, f2, ts, num FROM decoded WHERE vin IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY vin ORDER BY ts DESC NULLS LAST, num DESC NULLS LAST,
+                             msg_ts DESC, kafka_partition DESC, msg_offset DESC) = 1),
+brand AS (
+  SELECT vin, brand_name FROM vin_brands WHERE vin IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY vin ORDER BY id DESC) = 1)
+SELECT l.vin, b.brand_name, l.f1, l.f2, l.ts, l.num FROM latest l LEFT JOIN brand b ON l.vin = b.vin
+"""
+
+BRAND_STATUS_COUNTS_SQL = f"""
+WITH t AS ({VEHICLE_STATUS_UPSERT_SQL})
+SELECT brand_name, f1, count(*) AS vehicles FROM t GROUP BY brand_name, f1
+"""
+
+BRAND_LOOKUP_JOIN_SQL = f"""
+WITH {TELEMETRY_DECODED_SQL}
+SELECT d.kafka_partition, d.msg_offset, d.vin, b.id, b.brand_name
+FROM decoded d LEFT JOIN vin_brands b ON d.vin = b.vin
+"""
+
+AMBIGUOUS_BRAND_VINS_SQL = """
+SELECT vin, count(*) AS rows, count(DISTINCT brand_name) AS brands, max(id) AS chosen_id,
+       arg_max_null(brand_name, id) AS chosen_brand
+FROM vin_brands WHERE vin IS NOT NULL GROUP BY vin HAVING count(*) >= 2
+"""
+
+UNMATCHED_TELEMETRY_VINS_SQL = f"""
+WITH {TELEMETRY_DECODED_SQL}
+SELECT vin, count(*) AS messages, min(ts) AS first_ts, max(ts) AS last_ts
+FROM decoded WHERE vin IS NOT NULL AND vin NOT IN (SELECT vin FROM vin_brands WHERE vin IS NOT NULL)
+GROUP BY vin
+"""
+
+VIN_MESSAGE_COUNTS_SQL = f"""
+WITH {TELEMETRY_DECODED_SQL}
+SELECT vin, count(*) AS messages, count(*) FILTER (WHERE has_status) AS with_status,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM decoded GROUP BY vin
+"""
+
+BROKER_TIME_COLUMN_SQL = f"""
+WITH {TELEMETRY_DECODED_SQL}
+SELECT kafka_partition, msg_offset, vin, ts, msg_ts, epoch_ms(msg_ts) - ts AS delay_ms
+FROM decoded WHERE ts IS NOT NULL
+"""
+
+TELEMETRY_ROWTIME_SECONDS_SQL = f"""
+WITH {TELEMETRY_DECODED_SQL}
+SELECT kafka_partition, msg_offset, ts, to_timestamp(floor(ts / 1000)) AS rowtime
+FROM decoded WHERE ts IS NOT NULL
+"""
+
+LATE_TELEMETRY_REPORT_SQL = f"""
+WITH {TELEMETRY_DECODED_SQL}
+SELECT to_timestamp(floor(epoch(msg_ts) / 3600) * 3600) AS hour_start, count(*) AS messages,
+       count(*) FILTER (WHERE epoch_ms(msg_ts) - ts > 60000) AS late,
+       max(epoch_ms(msg_ts) - ts) AS max_delay_ms
+FROM decoded WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+VIN_SENSOR_WINDOW_STATS_SQL = f"""
+WITH {TELEMETRY_DECODED_SQL}
+SELECT vin, to_timestamp(floor(ts / 600000) * 600) AS window_start,
+       to_timestamp(floor(ts / 600000) * 600 + 600) AS window_end,
+       count(*) AS messages, count(f3) AS readings, avg(f3) AS avg_f3, min(f3) AS min_f3, max(f3) AS max_f3
+FROM decoded WHERE vin IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+RETRY_DUPLICATE_REPORT_SQL = """
+WITH msgs AS (
+  SELECT * FROM telemetry_msgs
+  QUALIFY row_number() OVER (PARTITION BY kafka_partition, msg_offset ORDER BY msg_ts) = 1)
+SELECT kafka_partition, value, count(*) AS offsets, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
+FROM msgs WHERE value IS NOT NULL AND value <> ''
+GROUP BY kafka_partition, value HAVING count(*) >= 2
+"""
+
+BRAND_DIMENSION_READ_SQL = "SELECT id, vin, brand_name FROM vin_brands"

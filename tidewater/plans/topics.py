@@ -54,7 +54,7 @@ def offset_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
                       "first_ts", "last_ts")
 
 
-COUNTER_PATTERN = r"^element-([0-9]+)$"
+COUNTER_PATTERN = r"^element-([0-9]+)\z"
 
 
 def counter_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +110,54 @@ def echo_lines(msgs: DataFrame, prefix: str = "says ") -> DataFrame:
     """Non-null values behind a fixed prefix, ended by a line feed."""
     return msgs.where(F.col("value").isNotNull()).select(
         *MESSAGE_KEY, F.concat(F.lit(prefix), F.col("value"), F.lit("\n")).alias("line"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+TOPIC_VALUE_READ_SQL = "SELECT DISTINCT kafka_partition, msg_offset, msg_ts, value FROM counter_msgs"
+
+_ALL_TOPICS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS topic, kafka_partition, msg_offset, msg_ts FROM {t}" for t in TOPIC_TABLES)
+
+REPLAY_COPY_REPORT_SQL = f"""
+SELECT topic, kafka_partition, msg_offset, count(*) AS copies FROM ({_ALL_TOPICS_SQL})
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+OFFSET_RANGE_REPORT_SQL = f"""
+SELECT topic, kafka_partition, min(msg_offset) AS min_offset, max(msg_offset) AS max_offset,
+       count(DISTINCT msg_offset) AS messages,
+       max(msg_offset) - min(msg_offset) + 1 - count(DISTINCT msg_offset) AS missing,
+       min(msg_ts) AS first_ts, max(msg_ts) AS last_ts
+FROM ({_ALL_TOPICS_SQL}) GROUP BY topic, kafka_partition
+"""
+
+COUNTER_GAP_REPORT_SQL = """
+WITH n AS (
+  SELECT DISTINCT TRY_CAST(regexp_extract(value, '^element-([0-9]+)$', 1) AS BIGINT) AS n
+  FROM counter_msgs WHERE regexp_full_match(value, 'element-[0-9]+')),
+s AS (SELECT n, lead(n) OVER (ORDER BY n) AS next_n FROM n WHERE n IS NOT NULL)
+SELECT n + 1 AS gap_start, next_n - 1 AS gap_end, next_n - n - 1 AS missing FROM s WHERE next_n - n > 1
+"""
+
+TOPIC_ECHO_PREFIX_SQL = """
+SELECT DISTINCT kafka_partition, msg_offset, 'says ' || value || chr(10) AS line
+FROM counter_msgs WHERE value IS NOT NULL
+"""
+
+MESSAGES_REBALANCE_SQL = "SELECT kafka_partition, msg_offset, msg_ts, value FROM telemetry_msgs"
+
+TOPIC_RESUME_AFTER_STOP_SQL = """
+SELECT DISTINCT kafka_partition, msg_offset,
+       CASE WHEN msg_ts < TIMESTAMPTZ '2026-03-05 12:00:00+00' THEN 1 ELSE 2 END AS run
+FROM counter_msgs
+"""
+
+TOPIC_EARLIEST_REPLAY_SQL = """
+SELECT r.run, m.kafka_partition, m.msg_offset, m.value
+FROM (SELECT DISTINCT kafka_partition, msg_offset, value FROM counter_msgs) m, (VALUES (1), (2)) AS r(run)
+"""
+
+APPEND_REPLAY_SAFE_SQL = "SELECT DISTINCT kafka_partition, msg_offset, value FROM counter_msgs"
+
