@@ -9,13 +9,18 @@ order: ``r`` and ``c`` store ``after`` under ``after.id``; ``u`` removes
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import utc_date
 from tidewater.operators import changelog as C
 from tidewater.operators.ordered import exact_kth_smallest, previous_value
+from tidewater.session import run_dir
 from tidewater.sources.topics import read_table
+from tidewater.streaming.tables import create_table
+from tidewater.streaming.tables import insert_by_position as insert_by_position_into
 
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,13 +103,22 @@ def orphan_delete_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan.select("seq", F.col("change_op").alias("op"), "id")
 
 
-def insert_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot rows as a query whose columns map to the target by position."""
+def snapshot_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot rows with columns named unlike the target's."""
     ch = changes(spark, data_dir).where(F.col("op") == "r")
     return ch.select(F.col("after.id").alias("a"), F.col("after.text").alias("b"),
                      F.col("after.title").alias("c"), F.col("after.type").alias("d"))
 
 
+def insert_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot rows inserted into an existing target table by position;
+    the target read back."""
+    name = f"replica_{uuid.uuid4().hex[:12]}"
+    create_table(spark, name, "id BIGINT, text STRING, title STRING, type STRING", run_dir(spark, name))
+    insert_by_position_into(snapshot_query(spark, data_dir), name)
+    return spark.table(name)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names).
 

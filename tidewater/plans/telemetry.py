@@ -17,6 +17,7 @@ from tidewater.functions.time import hour_start
 from tidewater.operators import sketches
 from tidewater.operators.latest import latest_by_key
 from tidewater.operators.lookup import lookup_join
+from tidewater.sources.dimensions import read_ranges
 from tidewater.sources.topics import MESSAGE_KEY, distinct_messages, read_table
 
 # Order of "latest": event time, then sender counter (NULLs lowest in
@@ -101,6 +102,11 @@ def brand_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(msgs, dim, ["vin"]).select(*MESSAGE_KEY, "vin", "id", "brand_name")
 
 
+def brand_dimension_read(spark: SparkSession, data_dir: str, parts: int = 8) -> DataFrame:
+    """The brand dimension read in ``parts`` parallel ranges of its id."""
+    return read_ranges(read_table(spark, data_dir, "vin_brands").select("id", "vin", "brand_name"), "id", parts)
+
+
 def ambiguous_brand_vins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vins with more than one dimension row, and the row the upsert uses."""
     dim = read_table(spark, data_dir, "vin_brands").where(F.col("vin").isNotNull())

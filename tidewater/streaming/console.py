@@ -13,14 +13,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 
-def _print_partition(rows: Iterable) -> None:
-    for row in rows:
-        print(row[0], flush=False)
+def print_rows(df: DataFrame, column: str) -> None:
+    """Print one text column, one line per row, on the executors.
 
+    The printing function is defined here so that it travels to the
+    executors by value; they need no copy of this package."""
+    def print_partition(rows: Iterable) -> None:
+        for row in rows:
+            print(row[0])
 
-def print_rows(df: DataFrame, column: str) -> None:
-    """Print one text column, one line per row, on the executors."""
-    df.select(column).foreachPartition(_print_partition)
+    df.select(column).foreachPartition(print_partition)
 
 
 def show_batch(df: DataFrame, batch_id: int, rows: int = 20) -> None:

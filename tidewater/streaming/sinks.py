@@ -27,7 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "batch_id BIGINT, data STRING, committed_at TIMESTAMP"
+LOG_SCHEMA = "source STRING, batch_id BIGINT, data STRING, committed_at TIMESTAMP"
 
 
 class _Logged:
@@ -43,20 +43,27 @@ class _Logged:
             return None
 
     def applied(self) -> list[tuple[int, str]]:
-        """(batch id, data folder) of every applied batch, in id order.  The
-        log has one small row per batch."""
+        """(batch id, data folder) of every applied batch, in commit order.
+        The log has one small row per batch."""
         log = self.log()
         if log is None:
             return []
-        return sorted((r.batch_id, r.data) for r in log.select("batch_id", "data").collect())
+        rows = log.select("committed_at", "batch_id", "data").collect()
+        return [(r.batch_id, r.data) for r in sorted(rows, key=lambda r: (r.committed_at, r.batch_id))]
 
-    def is_applied(self, batch_id: int) -> bool:
+    def is_applied(self, batch_id: int, source: str = "") -> bool:
+        """Whether batch ``batch_id`` of stream ``source`` is in the log.
+        Batch ids count per stream, so several streams (or runs with fresh
+        checkpoints) feeding one table name themselves apart."""
         log = self.log()
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        if log is None:
+            return False
+        hit = log.where((F.col("batch_id") == batch_id) & (F.coalesce(F.col("source"), F.lit("")) == source))
+        return hit.limit(1).count() > 0
 
-    def _record(self, batch_id: int, data: str) -> None:
-        entry = self.spark.createDataFrame([(batch_id, data)], "batch_id BIGINT, data STRING")
-        entry.select("batch_id", "data", F.current_timestamp().alias("committed_at")).coalesce(1) \
+    def _record(self, batch_id: int, data: str, source: str = "") -> None:
+        entry = self.spark.createDataFrame([(source, batch_id, data)], "source STRING, batch_id BIGINT, data STRING")
+        entry.select("source", "batch_id", "data", F.current_timestamp().alias("committed_at")).coalesce(1) \
             .write.mode("append").json(self.log_path)
 
     @staticmethod
@@ -75,9 +82,13 @@ class AppendTable(_Logged):
     """An append-only table with a unique key."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], retries: int = 5,
-                 backoff_s: float = 0.2):
+                 backoff_s: float = 0.2, seen_key: Sequence[str] | None = None):
+        """``key`` is unique in the table.  ``seen_key`` (default ``key``)
+        names a source message: rows of a message the table already holds
+        are not added again, even when one message gives several rows."""
         super().__init__(spark, path)
         self.key = list(key)
+        self.seen_key = list(seen_key) if seen_key else list(key)
         self.retries = retries
         self.backoff_s = backoff_s
 
@@ -85,18 +96,19 @@ class AppendTable(_Logged):
         folders = [d for _, d in self.applied()]
         return self.spark.read.parquet(*folders) if folders else None
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the batch's rows whose key is new; skip an applied batch id.
-        A failed write is retried ``retries`` times, then the job fails."""
-        if self.is_applied(batch_id):
+    def append(self, batch: DataFrame, batch_id: int, source: str = "") -> None:
+        """Add the batch's rows whose key is new; skip an applied batch of
+        the same source.  A failed write is retried ``retries`` times, then
+        the job fails."""
+        if self.is_applied(batch_id, source):
             return
         rows = batch.dropDuplicates(self.key)
         current = self.read()
         if current is not None:
-            rows = rows.join(current.select(*self.key), self.key, "left_anti")
+            rows = rows.join(current.select(*self.seen_key).distinct(), self.seen_key, "left_anti")
         folder = f"{self.path}/data/batch={batch_id}-{uuid.uuid4().hex[:8]}"
         self._retry(lambda: rows.write.mode("overwrite").parquet(folder), self.retries, self.backoff_s)
-        self._record(batch_id, folder)
+        self._record(batch_id, folder, source)
 
 
 class KeyedTable(_Logged):
@@ -113,11 +125,12 @@ class KeyedTable(_Logged):
         applied = self.applied()
         return self.spark.read.parquet(applied[-1][1]) if applied else None
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge a batch with the reducer into a new version and log it."""
-        if self.is_applied(batch_id):
+    def merge(self, batch: DataFrame, batch_id: int, source: str = "") -> None:
+        """Merge a batch with the reducer into a new version and log it;
+        skip an applied batch of the same source."""
+        if self.is_applied(batch_id, source):
             return
         merged = self.reducer(self.read(), batch)
         folder = f"{self.path}/v/batch={batch_id}-{uuid.uuid4().hex[:8]}"
         self._retry(lambda: merged.write.mode("overwrite").parquet(folder), self.retries, self.backoff_s)
-        self._record(batch_id, folder)
+        self._record(batch_id, folder, source)

@@ -16,14 +16,32 @@ from pyspark.sql import functions as F
 from tidewater.sources.topics import TOPIC_COLUMNS, TOPIC_SCHEMA
 
 
+# The end-of-input control message.
+END_PARTITION = -1
+END_TIME = "9000-01-01 00:00:00"
+
+
+def without_control(df: DataFrame) -> DataFrame:
+    """Drop end-of-input control messages."""
+    return df.where(F.col("kafka_partition") != END_PARTITION)
+
+
 class FileTopic:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str = TOPIC_SCHEMA):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
 
-    def publish(self, rows: DataFrame) -> None:
-        """Append topic rows (kafka_partition, msg_offset, msg_ts, value)."""
-        rows.select(*TOPIC_COLUMNS).write.mode("append").parquet(self.path)
+    def publish(self, rows: DataFrame, max_rows_per_file: int | None = None) -> None:
+        """Append topic rows (kafka_partition, msg_offset, msg_ts, value).
+        ``max_rows_per_file`` bounds the rows a reader takes per file, and so
+        per micro-batch when it reads one file per trigger."""
+        if self.schema == TOPIC_SCHEMA:
+            rows = rows.select(*TOPIC_COLUMNS)
+        writer = rows.write.mode("append")
+        if max_rows_per_file:
+            writer = writer.option("maxRecordsPerFile", max_rows_per_file)
+        writer.parquet(self.path)
 
     def publish_values(self, values: DataFrame, value: str = "value", partitions: int | None = None) -> None:
         """Publish keyless messages: each row's ``value`` becomes one message.
@@ -40,13 +58,26 @@ class FileTopic:
             F.current_timestamp().alias("msg_ts"), "value")
         self.publish(rows)
 
+    def close(self) -> None:
+        """Mark the end of input with a control message whose time lies far
+        in the future.  Event-time watermarks then pass every open window,
+        so windowed jobs emit their last windows, as a bounded source does
+        when it ends.  The control message has partition -1 and a NULL
+        value; jobs treat it like any other row whose value is NULL."""
+        marker = self.spark.range(1).select(
+            F.lit(END_PARTITION).cast("int").alias("kafka_partition"),
+            F.lit(-1).cast("bigint").alias("msg_offset"),
+            F.lit(END_TIME).cast("timestamp").alias("msg_ts"),
+            F.lit(None).cast("string").alias("value"))
+        self.publish(marker)
+
     def read(self) -> DataFrame:
         """Everything published so far, as a batch frame."""
-        return self.spark.read.schema(TOPIC_SCHEMA).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def read_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """A streaming frame of topic rows."""
-        reader = self.spark.readStream.schema(TOPIC_SCHEMA)
+        reader = self.spark.readStream.schema(self.schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(self.path)
