@@ -315,27 +315,28 @@ def append_replay_safe(spark: SparkSession, data_dir: str, batch_rows: int = 100
     return _read(spark, table, TOPIC_ROW_DDL)
 
 
-def monitoring_envelope_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitoring_envelope_load(spark: SparkSession, data_dir: str, files_per_trigger: int = 2) -> DataFrame:
     """Readable envelopes appended to a table (printed as labelled text);
     unreadable ones set aside with partition and offset."""
     run = run_dir(spark, "monitoring_envelope_load")
-    topic = _topic_from_table(spark, data_dir, "monitoring_msgs", run, rows_per_file=1000)
+    topic = _topic_from_table(spark, data_dir, "monitoring_msgs", run)
     table = AppendTable(spark, f"{run}/table", MESSAGE_KEY)
     rejects = AppendTable(spark, f"{run}/rejects", MESSAGE_KEY)
-    jobs.run(topic.read_stream(max_files_per_trigger=1), f"{run}/cp", jobs.envelope_load_handler(table, rejects))
+    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp",
+             jobs.envelope_load_handler(table, rejects))
     return _read(spark, table, "kafka_partition INT, msg_offset BIGINT, " +
                  ", ".join(f"{f} STRING" for f in E.MONITORING_FIELDS))
 
 
-def fan_out_two_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
+def fan_out_two_sinks(spark: SparkSession, data_dir: str, files_per_trigger: int = 2) -> DataFrame:
     """One stream of decoded monitoring records sent to a table and to the
     console, each batch computed once; which messages each sink got."""
     run = run_dir(spark, "fan_out_two_sinks")
-    topic = _topic_from_table(spark, data_dir, "monitoring_msgs", run, rows_per_file=1000)
+    topic = _topic_from_table(spark, data_dir, "monitoring_msgs", run)
     table = AppendTable(spark, f"{run}/table", MESSAGE_KEY)
     rejects = AppendTable(spark, f"{run}/rejects", MESSAGE_KEY)
     printed = AppendTable(spark, f"{run}/printed", MESSAGE_KEY)
-    jobs.run(topic.read_stream(max_files_per_trigger=1), f"{run}/cp",
+    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp",
              jobs.envelope_load_handler(table, rejects, printed=printed))
     t = _read(spark, table, "kafka_partition INT, msg_offset BIGINT").select(F.lit("table").alias("sink"), *MESSAGE_KEY)
     c = _read(spark, printed, "kafka_partition INT, msg_offset BIGINT").select(F.lit("console").alias("sink"),
@@ -346,13 +347,14 @@ def fan_out_two_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
 STATION_DDL = "kafka_partition INT, msg_offset BIGINT, " + ", ".join(f"{c} {t.upper()}" for c, t in E.STATION_COLUMNS)
 
 
-def station_report_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_report_load(spark: SparkSession, data_dir: str, files_per_trigger: int = 2) -> DataFrame:
     """Typed station reports appended to a table; bad ones set aside."""
     run = run_dir(spark, "station_report_load")
-    topic = _topic_from_table(spark, data_dir, "station_reports", run, rows_per_file=1000)
+    topic = _topic_from_table(spark, data_dir, "station_reports", run)
     table = AppendTable(spark, f"{run}/table", MESSAGE_KEY)
     rejects = AppendTable(spark, f"{run}/rejects", MESSAGE_KEY)
-    jobs.run(topic.read_stream(max_files_per_trigger=1), f"{run}/cp", jobs.station_load_handler(table, rejects))
+    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp",
+             jobs.station_load_handler(table, rejects))
     return _read(spark, table, STATION_DDL)
 
 
@@ -361,32 +363,32 @@ def station_report_load(spark: SparkSession, data_dir: str) -> DataFrame:
 STATUS_DDL = "vin STRING, brand_name STRING, f1 STRING, f2 INT, ts BIGINT, num BIGINT"
 
 
-def vehicle_status_upsert(spark: SparkSession, data_dir: str, rows_per_file: int = 5000) -> DataFrame:
+def vehicle_status_upsert(spark: SparkSession, data_dir: str, files_per_trigger: int = 2) -> DataFrame:
     """Each vehicle's latest status and brand in a table keyed by vin,
     maintained by a stream of telemetry; bad messages set aside."""
     run = run_dir(spark, "vehicle_status_upsert")
-    topic = _topic_from_table(spark, data_dir, "telemetry_msgs", run, rows_per_file=rows_per_file)
+    topic = _topic_from_table(spark, data_dir, "telemetry_msgs", run)
     table = KeyedTable(spark, f"{run}/status", jobs.status_reducer)
     rejects = AppendTable(spark, f"{run}/rejects", MESSAGE_KEY)
     handler = jobs.status_upsert_handler(table, lambda: read_table(spark, data_dir, "vin_brands"), rejects)
-    jobs.run(topic.read_stream(max_files_per_trigger=1), f"{run}/cp", handler)
+    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp", handler)
     return _read(spark, table, STATUS_DDL)
 
 
 FLAT_DDL = "vin STRING, f1 STRING, f2 INT, f3 DOUBLE, ts BIGINT, num BIGINT"
 
 
-def status_upsert_by_key(spark: SparkSession, data_dir: str, rows_per_file: int = 5000) -> DataFrame:
+def status_upsert_by_key(spark: SparkSession, data_dir: str, files_per_trigger: int = 2) -> DataFrame:
     """Flattened status rows merged per micro-batch into a table keyed by
     vin, keeping the row with the greatest order values."""
     run = run_dir(spark, "status_upsert_by_key")
-    topic = _topic_from_table(spark, data_dir, "telemetry_msgs", run, rows_per_file=rows_per_file)
+    topic = _topic_from_table(spark, data_dir, "telemetry_msgs", run)
     table = KeyedTable(spark, f"{run}/status", jobs.flat_status_reducer)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.merge(jobs.flat_status(batch), batch_id)
 
-    jobs.run(topic.read_stream(max_files_per_trigger=1), f"{run}/cp", handle)
+    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp", handle)
     return _read(spark, table, FLAT_DDL)
 
 
@@ -425,7 +427,7 @@ def status_upsert_batch_replay(spark: SparkSession, data_dir: str, batch_rows: i
 
 # --- replication -----------------------------------------------------------------
 
-def _replicate(spark: SparkSession, data_dir: str, run: str) -> KeyedTable:
+def _replicate(spark: SparkSession, data_dir: str, run: str, files_per_trigger: int = 2) -> KeyedTable:
     """Snapshot first, then the change log as a stream in arrival order,
     stopped half way and resumed from its checkpoint."""
     changes = read_table(spark, data_dir, "record_changes")
@@ -438,8 +440,9 @@ def _replicate(spark: SparkSession, data_dir: str, run: str) -> KeyedTable:
     if mid is not None:
         cut = F.timestamp_micros(F.lit(mid))
         for part in (log.where(F.col("arrived_at") < cut), log.where(F.col("arrived_at") >= cut)):
-            feed.publish(part, max_rows_per_file=1000)
-            jobs.run(feed.read_stream(max_files_per_trigger=1), checkpoint, jobs.replica_handler(table))
+            feed.publish(part)
+            jobs.run(feed.read_stream(max_files_per_trigger=files_per_trigger), checkpoint,
+                     jobs.replica_handler(table))
     return table
 
 
@@ -481,14 +484,15 @@ def replica_microbatch_replay(spark: SparkSession, data_dir: str, batch_changes:
 # --- enrichment --------------------------------------------------------------------
 
 def brand_lookup_cached(spark: SparkSession, data_dir: str, ttl_s: float = 60.0, max_rows: int = 5000,
-                        rows_per_file: int = 5000) -> DataFrame:
+                        files_per_trigger: int = 2) -> DataFrame:
     """The brand lookup join on a dimension cached for ``ttl_s`` seconds
     (dimensions above ``max_rows`` are read afresh every batch)."""
     run = run_dir(spark, "brand_lookup_cached")
-    topic = _topic_from_table(spark, data_dir, "telemetry_msgs", run, rows_per_file=rows_per_file)
+    topic = _topic_from_table(spark, data_dir, "telemetry_msgs", run)
     cache = jobs.DimensionCache(lambda: read_table(spark, data_dir, "vin_brands"), ttl_s, max_rows)
     table = AppendTable(spark, f"{run}/joined", [*MESSAGE_KEY, "id"], seen_key=MESSAGE_KEY)
-    jobs.run(topic.read_stream(max_files_per_trigger=1), f"{run}/cp", jobs.lookup_handler(table, cache))
+    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp",
+             jobs.lookup_handler(table, cache))
     return _read(spark, table, "kafka_partition INT, msg_offset BIGINT, vin STRING, id BIGINT, brand_name STRING")
 
 

@@ -31,40 +31,42 @@ LOG_SCHEMA = "source STRING, batch_id BIGINT, data STRING, committed_at TIMESTAM
 
 
 class _Logged:
+    """A folder of immutable data folders plus a log of applied batches.
+
+    One writer per table: the writer keeps the log in memory after reading
+    it once (one small row per batch) and extends it as it commits."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_batches"
+        self._log: list[tuple[str, int, str]] | None = None
 
-    def log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
-        except AnalysisException:
-            return None
+    def _entries(self) -> list[tuple[str, int, str]]:
+        if self._log is None:
+            try:
+                df = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
+                rows = sorted(df.collect(), key=lambda r: (r.committed_at, r.batch_id))
+                self._log = [(r.source or "", r.batch_id, r.data) for r in rows]
+            except AnalysisException:
+                self._log = []
+        return self._log
 
     def applied(self) -> list[tuple[int, str]]:
-        """(batch id, data folder) of every applied batch, in commit order.
-        The log has one small row per batch."""
-        log = self.log()
-        if log is None:
-            return []
-        rows = log.select("committed_at", "batch_id", "data").collect()
-        return [(r.batch_id, r.data) for r in sorted(rows, key=lambda r: (r.committed_at, r.batch_id))]
+        """(batch id, data folder) of every applied batch, in commit order."""
+        return [(b, d) for _, b, d in self._entries()]
 
     def is_applied(self, batch_id: int, source: str = "") -> bool:
         """Whether batch ``batch_id`` of stream ``source`` is in the log.
         Batch ids count per stream, so several streams (or runs with fresh
         checkpoints) feeding one table name themselves apart."""
-        log = self.log()
-        if log is None:
-            return False
-        hit = log.where((F.col("batch_id") == batch_id) & (F.coalesce(F.col("source"), F.lit("")) == source))
-        return hit.limit(1).count() > 0
+        return any(s == source and b == batch_id for s, b, _ in self._entries())
 
     def _record(self, batch_id: int, data: str, source: str = "") -> None:
         entry = self.spark.createDataFrame([(source, batch_id, data)], "source STRING, batch_id BIGINT, data STRING")
         entry.select("source", "batch_id", "data", F.current_timestamp().alias("committed_at")).coalesce(1) \
             .write.mode("append").json(self.log_path)
+        self._entries().append((source, batch_id, data))
 
     @staticmethod
     def _retry(action: Callable[[], None], retries: int, backoff_s: float) -> None:
