@@ -19,8 +19,11 @@ DEFAULT_ACCURACY = 10_000
 
 
 def approx_distinct(col: Column, lg_k: int = DEFAULT_LG_K) -> Column:
-    """Estimated number of distinct non-null values."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+    """Estimated number of distinct non-null values.
+
+    The sketch takes a 64-bit hash of each value: the sketch library skips
+    empty strings, which are values like any other here."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(col.isNotNull(), F.xxhash64(col)), lg_k))
 
 
 def approx_quantiles(col: Column, qs: Sequence[float], accuracy: int = DEFAULT_ACCURACY) -> Column:

@@ -98,7 +98,7 @@ def _window_sums_stream(source: DataFrame, time_col: str, width: str, lateness:
     from tidewater.functions import delimited as D
     parsed = D.parse_lines(source, keep=["kafka_partition", "msg_offset", time_col] if time_col != "msg_ts"
                            else ["kafka_partition", "msg_offset", "msg_ts"])
-    stamped = parsed.withWatermark(time_col, lateness)
+    stamped = parsed.withWatermark(time_col, lateness).dropDuplicatesWithinWatermark(MESSAGE_KEY)
     agg = stamped.groupBy(F.window(time_col, width).alias("w"), *keys).agg(
         F.sum(F.col("shoppingTime").cast("bigint")).alias("total"), F.count("shoppingTime").alias("lines"))
     agg = agg.where(F.col("lines") > 0)

@@ -97,7 +97,9 @@ def rebalance_exact(df: DataFrame, n: int) -> DataFrame:
     keys = {p: k for p, k in probe.groupBy("p").agg(F.min("k").alias("k")).collect()}
     if len(keys) < n:
         raise ValueError("no hash key found for some partition")
-    key_of = F.get(F.array(*[F.lit(keys[p]) for p in range(n)]), F.pmod("_pos", F.lit(n)).cast("int"))
+    # The key must have the probed type: the hash of an INT differs from
+    # that of the same BIGINT.
+    key_of = F.get(F.array(*[F.lit(keys[p]).cast("bigint") for p in range(n)]), F.pmod("_pos", F.lit(n)).cast("int"))
     return indexed.withColumn("_k", key_of).repartition(n, "_k").drop("_pos", "_k")
 
 
