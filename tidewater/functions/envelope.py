@@ -42,16 +42,12 @@ def unwrap(df: DataFrame, value: str = "value", keep: list[str] | None = None,
     parsed = df.select(*keep, F.col(value).alias("_value"), J.parse(F.col(value)).alias("_v"))
     v = F.col("_v")
     reason = envelope_reason(F.col("_value"), v)
-    staged = parsed.select(*keep, "_v", reason.alias("reason"))
-    ok = F.col("reason") == "ok"
+    ok = reason == "ok"
     first = J.field(v, "$.value[0]")
-    return staged.select(
-        *keep,
-        "reason",
-        ok.alias("ok"),
-        F.when(ok, F.array_size(F.try_variant_get(v, "$.value", "array<variant>"))).alias("elements"),
-        *[F.when(ok, J.get_text(first, f"$.{f}")).alias(f) for f in fields],
-    )
+    cols = {"reason": reason, "ok": ok,
+            "elements": F.when(ok, F.array_size(F.try_variant_get(v, "$.value", "array<variant>")))}
+    cols.update({f: F.when(ok, J.get_text(first, f"$.{f}")) for f in fields})
+    return J.select_once(parsed, keep, cols)
 
 
 def wrap(*fields: Column) -> Column:
@@ -131,11 +127,8 @@ def decode_station(df: DataFrame, value: str = "value", keep: list[str] | None =
     parsed = df.select(*keep, F.col(value).alias("_value"), J.parse(F.col(value)).alias("_v"))
     v = F.col("_v")
     ok = envelope_reason(F.col("_value"), v) == "ok"
-    staged = parsed.select(*keep, "_v", ok.alias("ok"))
-    cols, problems = station_columns(F.col("_v"))
-    return staged.select(
-        *keep,
-        "ok",
-        *[F.when(F.col("ok"), c).alias(n) for n, c in cols],
-        F.when(F.col("ok"), problems).otherwise(F.array(F.lit("bad_envelope"))).alias("problems"),
-    )
+    cols, problems = station_columns(v)
+    out = {"ok": ok}
+    out.update({n: F.when(ok, c) for n, c in cols})
+    out["problems"] = F.when(ok, problems).otherwise(F.array(F.lit("bad_envelope")))
+    return J.select_once(parsed, keep, out)

@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 _WS = " \t\n\r"
 
 
+def select_once(df, keep: list[str], cols: dict[str, Column]):
+    """``df.select(*keep, *cols)`` with the new columns computed exactly once.
+
+    The optimizer pushes a filter through a projection by copying the
+    projected expressions into the filter, which would parse each message
+    a second time.  Emitting the columns from a one-element ``inline``
+    keeps filters on them above the point where they are computed."""
+    packed = F.struct(*[c.alias(n) for n, c in cols.items()])
+    return df.select(*keep, F.inline(F.array(packed)))
+
+
 def parse(value: Column) -> Column:
     """VARIANT of a JSON text, NULL when the text is NULL or not valid JSON."""
     return F.try_parse_json(value)

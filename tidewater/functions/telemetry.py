@@ -43,14 +43,13 @@ def decode(df: DataFrame, value: str = "value", keep: list[str] | None = None) -
     v = F.col("_v")
     kind = J.message_kind(F.col("_value"), v)
     obj = kind == "object"
-    return parsed.select(
-        *keep,
-        kind.alias("kind"),
-        F.when(obj, J.get_bigint(v, "$.num")).alias("num"),
-        F.when(obj, J.get_bigint(v, "$.ts")).alias("ts"),
-        F.when(obj, J.get_string(v, "$.vin")).alias("vin"),
-        F.when(obj, status_struct(v)).alias("statusKeyValueMap"),
-    )
+    return J.select_once(parsed, keep, {
+        "kind": kind,
+        "num": F.when(obj, J.get_bigint(v, "$.num")),
+        "ts": F.when(obj, J.get_bigint(v, "$.ts")),
+        "vin": F.when(obj, J.get_string(v, "$.vin")),
+        "statusKeyValueMap": F.when(obj, status_struct(v)),
+    })
 
 
 def encode(num: Column, ts: Column, vin: Column, status: Column) -> Column:

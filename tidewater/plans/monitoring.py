@@ -14,18 +14,20 @@ from tidewater.functions import envelope as E
 from tidewater.functions.time import utc_date
 from tidewater.functions.telemetry import millis_to_timestamp
 from tidewater.operators import generators
-from tidewater.sources.topics import MESSAGE_KEY, distinct_messages, read_table
+from tidewater.sources.topics import MESSAGE_KEY, distinct_messages, read_table, spread
 
 KEEP = ["kafka_partition", "msg_offset", "msg_ts"]
 
 
 def unwrapped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct monitoring message with reason, ok, elements and fields."""
-    return distinct_messages(E.unwrap(read_table(spark, data_dir, "monitoring_msgs"), keep=KEEP))
+    return distinct_messages(E.unwrap(spread(read_table(spark, data_dir, "monitoring_msgs")), keep=KEEP))
 
 
 def readable_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unwrapped_messages(spark, data_dir).where(F.col("ok"))
+    """Distinct readable envelopes; the filter runs before de-duplication."""
+    u = E.unwrap(spread(read_table(spark, data_dir, "monitoring_msgs")), keep=KEEP)
+    return distinct_messages(u.where(F.col("ok")))
 
 
 def monitoring_envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,7 @@ def monitoring_generate(spark: SparkSession, data_dir: str, n: int | None = None
 
 
 def decoded_station_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_messages(E.decode_station(read_table(spark, data_dir, "station_reports"), keep=KEEP))
+    return distinct_messages(E.decode_station(spread(read_table(spark, data_dir, "station_reports")), keep=KEEP))
 
 
 def station_report_load(spark: SparkSession, data_dir: str) -> DataFrame:

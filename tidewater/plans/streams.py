@@ -22,7 +22,7 @@ from tidewater.operators.ordered import with_row_index
 from tidewater.plans.monitoring import frequent_values, unwrapped_messages
 from tidewater.plans.topics import echo_lines
 from tidewater.session import run_dir
-from tidewater.sources.topics import MESSAGE_KEY, distinct_messages, read_table
+from tidewater.sources.topics import MESSAGE_KEY, distinct_messages, read_table, spread
 from tidewater.streaming import jobs
 from tidewater.streaming.console import print_rows
 from tidewater.streaming.sinks import AppendTable, KeyedTable
@@ -44,7 +44,7 @@ def _read(spark: SparkSession, table: AppendTable | KeyedTable, ddl: str) -> Dat
 def _topic_from_table(spark: SparkSession, data_dir: str, name: str, run: str,
                       rows_per_file: int | None = None, where=None) -> FileTopic:
     topic = FileTopic(spark, f"{run}/topic")
-    rows = read_table(spark, data_dir, name)
+    rows = spread(read_table(spark, data_dir, name))
     if where is not None:
         rows = rows.where(where)
     topic.publish(rows, rows_per_file)

@@ -18,7 +18,7 @@ from tidewater.operators import sketches
 from tidewater.operators.latest import latest_by_key
 from tidewater.operators.lookup import lookup_join
 from tidewater.sources.dimensions import read_ranges
-from tidewater.sources.topics import MESSAGE_KEY, distinct_messages, read_table
+from tidewater.sources.topics import MESSAGE_KEY, distinct_messages, read_table, spread
 
 # Order of "latest": event time, then sender counter (NULLs lowest in
 # both), then message time and position.
@@ -26,14 +26,17 @@ LATEST_ORDER = ["ts", "num", "msg_ts", "kafka_partition", "msg_offset"]
 
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct message with its decode: kind, num, ts, vin, status."""
-    msgs = read_table(spark, data_dir, "telemetry_msgs")
-    return distinct_messages(T.decode(msgs, keep=["kafka_partition", "msg_offset", "msg_ts"]))
+    """Every message with its decode: kind, num, ts, vin, status (copies kept)."""
+    msgs = spread(read_table(spark, data_dir, "telemetry_msgs"))
+    return T.decode(msgs, keep=["kafka_partition", "msg_offset", "msg_ts"])
 
 
-def decoded_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct messages whose value is a JSON object, decoded."""
-    return decoded_messages(spark, data_dir).where(F.col("kind") == "object").drop("kind")
+def decoded_objects(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+    """Messages whose value is a JSON object, decoded; one per message
+    unless ``distinct`` is False (for results that copies cannot change,
+    such as the latest row per key, which saves a shuffle)."""
+    d = decoded_messages(spark, data_dir).where(F.col("kind") == "object").drop("kind")
+    return distinct_messages(d) if distinct else d
 
 
 def telemetry_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +47,7 @@ def telemetry_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that are not JSON objects, with the reason and raw value."""
-    msgs = read_table(spark, data_dir, "telemetry_msgs")
+    msgs = spread(read_table(spark, data_dir, "telemetry_msgs"))
     bad = T.decode(msgs.withColumn("raw", F.col("value")), keep=[*MESSAGE_KEY, "msg_ts", "raw"])
     bad = bad.where(F.col("kind") != "object").select(
         *MESSAGE_KEY, "msg_ts", F.col("raw").alias("value"), F.col("kind").alias("reason"))
@@ -58,7 +61,9 @@ def status_fields_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flat_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = decoded_objects(spark, data_dir).where(F.col("vin").isNotNull())
+    """Flattened status rows with a vin.  Copies are kept: they are equal
+    rows, so the latest row per vin is the same with or without them."""
+    d = decoded_objects(spark, data_dir, distinct=False).where(F.col("vin").isNotNull())
     return d.select(*MESSAGE_KEY, "msg_ts", "num", "ts", "vin",
                     *[F.col(f"statusKeyValueMap.{f}").alias(f) for f in ("f1", "f2", "f3")])
 

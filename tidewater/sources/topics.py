@@ -32,13 +32,37 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def distinct_messages(df: DataFrame, key: Iterable[str] = MESSAGE_KEY) -> DataFrame:
-    """One row per message: rows equal in the key are copies of one message
-    (a re-read after a consumer restart), so any one of them is kept.
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) before CPU-heavy decoding.
+
+    A large input already has more file splits than cores and is returned
+    as is; a small file (one Parquet row group is one task) is dealt
+    round-robin so that parsing uses every core."""
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
 
-    Apply it after narrowing the rows (decoding, filtering) where the result
-    allows: the shuffle on the key then moves fewer bytes."""
-    return df.dropDuplicates(list(key))
+
+def distinct_messages(df: DataFrame, key: Iterable[str] = MESSAGE_KEY) -> DataFrame:
+    """One row per message.
+
+    Rows equal in ``key`` are copies of one message (a re-read after a
+    consumer restart) and are equal in every column, so every column of
+    ``df`` must be a function of the message (its decode, a filter on it).
+    Copies are then whole-row duplicates, and a plain ``distinct`` removes
+    them with a hash aggregate and a map-side step, where de-duplicating on
+    the key alone would need a sort-based ``first`` per column.
+
+    Apply it after narrowing the rows (decoding, filtering): the shuffle
+    then moves fewer bytes."""
+    cols = set(df.columns)
+    missing = [k for k in key if k not in cols]
+    if missing:
+        raise ValueError(f"message key columns missing: {missing}")
+    return df.distinct()
 
 
 def kafka_options(client_options: Mapping[str, str]) -> dict[str, str]:
