@@ -315,7 +315,7 @@ def append_replay_safe(spark: SparkSession, data_dir: str, batch_rows: int = 100
     return _read(spark, table, TOPIC_ROW_DDL)
 
 
-def monitoring_envelope_load(spark: SparkSession, data_dir: str, files_per_trigger: int = 2) -> DataFrame:
+def monitoring_envelope_load(spark: SparkSession, data_dir: str, files_per_trigger: int = 4) -> DataFrame:
     """Readable envelopes appended to a table (printed as labelled text);
     unreadable ones set aside with partition and offset."""
     run = run_dir(spark, "monitoring_envelope_load")
@@ -328,7 +328,7 @@ def monitoring_envelope_load(spark: SparkSession, data_dir: str, files_per_trigg
                  ", ".join(f"{f} STRING" for f in E.MONITORING_FIELDS))
 
 
-def fan_out_two_sinks(spark: SparkSession, data_dir: str, files_per_trigger: int = 2) -> DataFrame:
+def fan_out_two_sinks(spark: SparkSession, data_dir: str, files_per_trigger: int = 4) -> DataFrame:
     """One stream of decoded monitoring records sent to a table and to the
     console, each batch computed once; which messages each sink got."""
     run = run_dir(spark, "fan_out_two_sinks")
@@ -347,7 +347,7 @@ def fan_out_two_sinks(spark: SparkSession, data_dir: str, files_per_trigger: int
 STATION_DDL = "kafka_partition INT, msg_offset BIGINT, " + ", ".join(f"{c} {t.upper()}" for c, t in E.STATION_COLUMNS)
 
 
-def station_report_load(spark: SparkSession, data_dir: str, files_per_trigger: int = 2) -> DataFrame:
+def station_report_load(spark: SparkSession, data_dir: str, files_per_trigger: int = 4) -> DataFrame:
     """Typed station reports appended to a table; bad ones set aside."""
     run = run_dir(spark, "station_report_load")
     topic = _topic_from_table(spark, data_dir, "station_reports", run)
@@ -363,7 +363,7 @@ def station_report_load(spark: SparkSession, data_dir: str, files_per_trigger: i
 STATUS_DDL = "vin STRING, brand_name STRING, f1 STRING, f2 INT, ts BIGINT, num BIGINT"
 
 
-def vehicle_status_upsert(spark: SparkSession, data_dir: str, files_per_trigger: int = 2) -> DataFrame:
+def vehicle_status_upsert(spark: SparkSession, data_dir: str, files_per_trigger: int = 4) -> DataFrame:
     """Each vehicle's latest status and brand in a table keyed by vin,
     maintained by a stream of telemetry; bad messages set aside."""
     run = run_dir(spark, "vehicle_status_upsert")
@@ -378,7 +378,7 @@ def vehicle_status_upsert(spark: SparkSession, data_dir: str, files_per_trigger:
 FLAT_DDL = "vin STRING, f1 STRING, f2 INT, f3 DOUBLE, ts BIGINT, num BIGINT"
 
 
-def status_upsert_by_key(spark: SparkSession, data_dir: str, files_per_trigger: int = 2) -> DataFrame:
+def status_upsert_by_key(spark: SparkSession, data_dir: str, files_per_trigger: int = 4) -> DataFrame:
     """Flattened status rows merged per micro-batch into a table keyed by
     vin, keeping the row with the greatest order values."""
     run = run_dir(spark, "status_upsert_by_key")
@@ -427,7 +427,7 @@ def status_upsert_batch_replay(spark: SparkSession, data_dir: str, batch_rows: i
 
 # --- replication -----------------------------------------------------------------
 
-def _replicate(spark: SparkSession, data_dir: str, run: str, files_per_trigger: int = 2) -> KeyedTable:
+def _replicate(spark: SparkSession, data_dir: str, run: str, files_per_trigger: int = 4) -> KeyedTable:
     """Snapshot first, then the change log as a stream in arrival order,
     stopped half way and resumed from its checkpoint."""
     changes = read_table(spark, data_dir, "record_changes")
@@ -484,7 +484,7 @@ def replica_microbatch_replay(spark: SparkSession, data_dir: str, batch_changes:
 # --- enrichment --------------------------------------------------------------------
 
 def brand_lookup_cached(spark: SparkSession, data_dir: str, ttl_s: float = 60.0, max_rows: int = 5000,
-                        files_per_trigger: int = 2) -> DataFrame:
+                        files_per_trigger: int = 4) -> DataFrame:
     """The brand lookup join on a dimension cached for ``ttl_s`` seconds
     (dimensions above ``max_rows`` are read afresh every batch)."""
     run = run_dir(spark, "brand_lookup_cached")
