@@ -33,6 +33,11 @@ STREAM_CASES = [
     (streams.topic_tail, monitoring.TOPIC_TAIL_SQL),
     (streams.changelog_preview, changes.CHANGELOG_PREVIEW_SQL),
     (streams.topic_value_write, monitoring.TOPIC_VALUE_WRITE_SQL),
+    (streams.telemetry_quarantine, telemetry.TELEMETRY_QUARANTINE_SQL),
+    (streams.telemetry_json_decode, telemetry.TELEMETRY_JSON_DECODE_SQL),
+    (streams.shopping_line_rejects, shopping.SHOPPING_LINE_REJECTS_SQL),
+    (streams.shopper_console_render, shopping.SHOPPER_CONSOLE_RENDER_SQL),
+    (streams.monitoring_record_render, monitoring.MONITORING_RECORD_RENDER_SQL),
 ]
 
 
@@ -47,6 +52,9 @@ def test_station_stream_equals_batch(spark, odd_dir):
     a = streams.station_report_load(spark, odd_dir)
     b = monitoring.station_report_load(spark, odd_dir)
     assert sorted(a.collect()) == sorted(b.collect())
+    c = streams.station_report_rejects(spark, odd_dir)
+    d = monitoring.station_report_rejects(spark, odd_dir)
+    assert sorted(c.collect()) == sorted(d.collect())
 
 
 def test_preview_has_processing_time(spark, small_dir):

@@ -19,6 +19,7 @@ from tidewater.functions import telemetry as T
 from tidewater.operators import changelog as C
 from tidewater.operators import generators
 from tidewater.operators.ordered import with_row_index
+from tidewater.plans import monitoring, shopping, telemetry
 from tidewater.plans.monitoring import frequent_values, unwrapped_messages
 from tidewater.plans.topics import echo_lines
 from tidewater.session import run_dir
@@ -555,3 +556,61 @@ def topic_value_write(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FileTopic(spark, f"{run}/topic")
     topic.publish_values(msgs.where(F.col("value").isNotNull()))
     return topic.read().groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+
+
+# --- rejects and renderings written to their own sinks --------------------------
+
+def _set_aside(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write rows to their own table below the shared folder and read it back."""
+    path = f"{run_dir(spark, name)}/table"
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that are not JSON objects, written to a quarantine table."""
+    return _set_aside(spark, "telemetry_quarantine", telemetry.telemetry_quarantine(spark, data_dir))
+
+
+def telemetry_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed telemetry rows; messages that do not decode are written to a
+    quarantine table with partition and offset first."""
+    _set_aside(spark, "telemetry_json_decode_rejects", telemetry.telemetry_quarantine(spark, data_dir))
+    return telemetry.telemetry_json_decode(spark, data_dir)
+
+
+def shopping_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed shopping lines written to their own table."""
+    return _set_aside(spark, "shopping_line_rejects", shopping.shopping_line_rejects(spark, data_dir))
+
+
+def station_report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station reports with problems written to their own table."""
+    return _set_aside(spark, "station_report_rejects", monitoring.station_report_rejects(spark, data_dir))
+
+
+def shopper_console_render(spark: SparkSession, data_dir: str, files_per_trigger: int = 4) -> DataFrame:
+    """Every valid shopping line printed as labelled text by a stream."""
+    from tidewater.functions import delimited as D
+    run = run_dir(spark, "shopper_console_render")
+    topic = _topic_from_table(spark, data_dir, "shopping_lines", run)
+    parsed = D.parse_lines(topic.read_stream(max_files_per_trigger=files_per_trigger),
+                           keep=["kafka_partition", "msg_offset"])
+    rendered = parsed.where(F.col("error").isNull()).select(
+        *MESSAGE_KEY, D.render_shopper(F.col("name"), F.col("sexy"), F.col("shoppingTime")).alias("text"))
+    table = AppendTable(spark, f"{run}/printed", MESSAGE_KEY)
+    jobs.run(rendered, f"{run}/cp", jobs.results_handler(table, text="text"))
+    return _read(spark, table, "kafka_partition INT, msg_offset BIGINT, text STRING")
+
+
+def monitoring_record_render(spark: SparkSession, data_dir: str, files_per_trigger: int = 4) -> DataFrame:
+    """Unwrapped monitoring records printed as labelled text by a stream."""
+    run = run_dir(spark, "monitoring_record_render")
+    topic = _topic_from_table(spark, data_dir, "monitoring_msgs", run)
+    u = E.unwrap(without_control(topic.read_stream(max_files_per_trigger=files_per_trigger)),
+                 keep=["kafka_partition", "msg_offset"])
+    rendered = u.where(F.col("ok")).select(
+        *MESSAGE_KEY, E.render_record(*[F.col(f) for f in E.MONITORING_FIELDS]).alias("text"))
+    table = AppendTable(spark, f"{run}/printed", MESSAGE_KEY)
+    jobs.run(rendered, f"{run}/cp", jobs.results_handler(table, text="text"))
+    return _read(spark, table, "kafka_partition INT, msg_offset BIGINT, text STRING")
