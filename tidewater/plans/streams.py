@@ -364,15 +364,30 @@ def station_report_load(spark: SparkSession, data_dir: str, files_per_trigger: i
 STATUS_DDL = "vin STRING, brand_name STRING, f1 STRING, f2 INT, ts BIGINT, num BIGINT"
 
 
+def _two_phase_topic(spark: SparkSession, data_dir: str, name: str, run: str) -> tuple[FileTopic, DataFrame, object]:
+    """A file topic holding the table's messages before the median message
+    time; returns the topic, the rows and the cut for the second phase."""
+    rows = spread(read_table(spark, data_dir, name))
+    mid = rows.agg(F.percentile_approx(F.unix_micros("msg_ts"), 0.5, 1000)).first()[0]
+    cut = F.timestamp_micros(F.lit(mid if mid is not None else 0))
+    topic = FileTopic(spark, f"{run}/topic")
+    topic.publish(rows.where(F.col("msg_ts") < cut))
+    return topic, rows, cut
+
+
 def vehicle_status_upsert(spark: SparkSession, data_dir: str, files_per_trigger: int = 4) -> DataFrame:
     """Each vehicle's latest status and brand in a table keyed by vin,
-    maintained by a stream of telemetry; bad messages set aside."""
+    maintained by a stream of telemetry; bad messages set aside.  The
+    stream stops after the first half of the messages and resumes from its
+    checkpoint for the rest."""
     run = run_dir(spark, "vehicle_status_upsert")
-    topic = _topic_from_table(spark, data_dir, "telemetry_msgs", run)
+    topic, rows, cut = _two_phase_topic(spark, data_dir, "telemetry_msgs", run)
     table = KeyedTable(spark, f"{run}/status", jobs.status_reducer)
     rejects = AppendTable(spark, f"{run}/rejects", MESSAGE_KEY)
     handler = jobs.status_upsert_handler(table, lambda: read_table(spark, data_dir, "vin_brands"), rejects)
     jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp", handler)
+    topic.publish(rows.where(F.col("msg_ts") >= cut))
+    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp", handler)
     return _read(spark, table, STATUS_DDL)
 
 

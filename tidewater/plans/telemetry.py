@@ -17,6 +17,7 @@ from tidewater.functions.time import hour_start
 from tidewater.operators import sketches
 from tidewater.operators.latest import latest_by_key
 from tidewater.operators.lookup import lookup_join
+from tidewater.operators.ordered import previous_value
 from tidewater.sources.dimensions import read_ranges
 from tidewater.sources.topics import MESSAGE_KEY, distinct_messages, read_table, spread
 
@@ -211,6 +212,24 @@ def sensor_quantiles_by_status_approx(spark: SparkSession, data_dir: str) -> Dat
     return agg.select("f1", "readings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
 
 
+def telemetry_status_transitions(spark: SparkSession, data_dir: str, width_ms: int = 1000) -> DataFrame:
+    """Per vin, how often each status word follows another, in event-time
+    order (ts, then num with NULLs first, message time and position);
+    messages without a vin or ts are left out.
+
+    The previous message of a vin is found with a bucketed scan over ts:
+    one window group holds one vin's messages of ``width_ms`` milliseconds,
+    so a vin sending a large share of all messages is still spread over
+    many tasks."""
+    d = decoded_objects(spark, data_dir).where(F.col("vin").isNotNull() & F.col("ts").isNotNull())
+    d = d.select("vin", "ts", "num", "msg_ts", *MESSAGE_KEY,
+                 F.struct(F.col("statusKeyValueMap.f1").alias("f1")).alias("status"))
+    scanned = previous_value(d, ["vin"], ["ts", "num", "msg_ts", *MESSAGE_KEY], "status", "prev", width=width_ms)
+    pairs = scanned.where(F.col("prev").isNotNull()).select(
+        "vin", F.col("prev.f1").alias("from_f1"), F.col("status.f1").alias("to_f1"))
+    return pairs.groupBy("vin", "from_f1", "to_f1").agg(F.count(F.lit(1)).alias("transitions"))
+
+
 def retry_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values sent more than once at different offsets of one partition."""
     msgs = distinct_messages(read_table(spark, data_dir, "telemetry_msgs").select(*MESSAGE_KEY, "value"))
@@ -378,3 +397,13 @@ GROUP BY kafka_partition, value HAVING count(*) >= 2
 """
 
 BRAND_DIMENSION_READ_SQL = "SELECT id, vin, brand_name FROM vin_brands"
+
+TELEMETRY_STATUS_TRANSITIONS_SQL = f"""
+WITH {TELEMETRY_DECODED_SQL},
+s AS (
+  SELECT vin, f1, lag(f1) OVER w AS from_f1, row_number() OVER w AS rn FROM decoded
+  WHERE vin IS NOT NULL AND ts IS NOT NULL
+  WINDOW w AS (PARTITION BY vin ORDER BY ts ASC NULLS FIRST, num ASC NULLS FIRST, msg_ts ASC NULLS FIRST,
+               kafka_partition ASC NULLS FIRST, msg_offset ASC NULLS FIRST))
+SELECT vin, from_f1, f1 AS to_f1, count(*) AS transitions FROM s WHERE rn > 1 GROUP BY vin, from_f1, f1
+"""
