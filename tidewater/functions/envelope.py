@@ -97,8 +97,9 @@ def _station_double(f: Column) -> tuple[Column, Column]:
 def _station_timestamp(f: Column) -> tuple[Column, Column]:
     text = F.when(J.json_type(f) == "STRING", F.try_variant_get(f, "$", "string"))
     g = [F.regexp_extract(text, DATETIME_PATTERN, i).cast("int") for i in range(1, 7)]
+    # make_timestamp reads second 60 as the next minute; a real time stops at 59.
     ts = F.when(
-        text.rlike(DATETIME_PATTERN),
+        text.rlike(DATETIME_PATTERN) & (g[5] <= 59),
         F.try_make_timestamp(g[0], g[1], g[2], g[3], g[4], g[5].cast("decimal(16,6)"), F.lit("UTC")),
     )
     return ts, ts.isNotNull()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +26,11 @@ def processing_time() -> Column:
     """The time a row is processed: one clock reading per query (one per
     micro-batch in a stream)."""
     return F.current_timestamp()
+
+
+def utc_instant(text: str) -> Column:
+    """A literal instant from ``yyyy-MM-dd HH:mm:ss`` text read as UTC,
+    whatever the session time zone."""
+    t = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
+    micros = int(t.timestamp()) * 1_000_000
+    return F.timestamp_micros(F.lit(micros))

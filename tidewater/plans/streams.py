@@ -18,6 +18,7 @@ from tidewater.functions import envelope as E
 from tidewater.functions import telemetry as T
 from tidewater.operators import changelog as C
 from tidewater.operators import generators
+from tidewater.functions.time import utc_instant
 from tidewater.operators.ordered import with_row_index
 from tidewater.plans import monitoring, shopping, telemetry
 from tidewater.plans.monitoring import frequent_values, unwrapped_messages
@@ -78,7 +79,7 @@ def shopper_window_restart(spark: SparkSession, data_dir: str, cut: str = "2026-
     """The windowed threshold job stopped once the lines before ``cut`` are
     processed and restarted from its checkpoint for the rest."""
     run = run_dir(spark, "shopper_window_restart")
-    cut_ts = F.to_timestamp(F.lit(cut))
+    cut_ts = utc_instant(cut)
     topic = _topic_from_table(spark, data_dir, "shopping_lines", run, where=F.col("msg_ts") < cut_ts)
     results = AppendTable(spark, f"{run}/results", ["window_start", "name"])
     checkpoint = f"{run}/cp-windows"
@@ -234,7 +235,7 @@ def topic_resume_after_stop(spark: SparkSession, data_dir: str, cut: str = "2026
     """Read until ``cut``, stop, restart from the stored position; each
     message is read by exactly one of the two runs."""
     run = run_dir(spark, "topic_resume_after_stop")
-    cut_ts = F.to_timestamp(F.lit(cut))
+    cut_ts = utc_instant(cut)
     rows = read_table(spark, data_dir, topic_name)
     topic = FileTopic(spark, f"{run}/topic")
     topic.publish(rows.where(F.col("msg_ts") < cut_ts))

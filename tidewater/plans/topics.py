@@ -62,7 +62,7 @@ def counter_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = read_table(spark, data_dir, "counter_msgs")
     digits = F.regexp_extract("value", COUNTER_PATTERN, 1)
     ok = F.col("value").rlike(COUNTER_PATTERN)
-    n = F.when(ok & (F.length(F.regexp_replace(digits, "^0+(?=[0-9])", "")) <= 18), digits.cast("bigint"))
+    n = F.when(ok, digits.try_cast("bigint"))
     nums = msgs.select(n.alias("n")).where(F.col("n").isNotNull()).distinct()
     scanned = next_value(nums, "n", "next_n")
     gaps = scanned.where(F.col("next_n") - F.col("n") > 1)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.time import utc_instant
 from tidewater.sources.topics import TOPIC_COLUMNS, TOPIC_SCHEMA
 
 
@@ -67,7 +68,7 @@ class FileTopic:
         marker = self.spark.range(1).select(
             F.lit(END_PARTITION).cast("int").alias("kafka_partition"),
             F.lit(-1).cast("bigint").alias("msg_offset"),
-            F.lit(END_TIME).cast("timestamp").alias("msg_ts"),
+            utc_instant(END_TIME).alias("msg_ts"),
             F.lit(None).cast("string").alias("value"))
         self.publish(marker)
 
