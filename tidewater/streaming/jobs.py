@@ -30,18 +30,37 @@ from tidewater.streaming.sinks import AppendTable, KeyedTable
 from tidewater.streaming.topics import without_control
 
 
+AUTO = -1
+
+
 def start(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
           available_now: bool = True, processing_time_s: str | None = None,
-          output_mode: str = "append") -> StreamingQuery:
+          output_mode: str = "append", partitions: int | None = AUTO) -> StreamingQuery:
     """Start ``df`` with a ``foreachBatch`` handler.  ``available_now`` reads
     what is available and stops; otherwise the query runs on a
-    processing-time trigger."""
+    processing-time trigger.
+
+    ``partitions`` sets the shuffle partitions of the query, which also fix
+    its number of state partitions for the life of the checkpoint: by
+    default the cluster's parallelism, so every core holds a share of the
+    state; None keeps the session setting.  The query copies the session
+    settings when it starts, so the session itself is left as it was."""
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time_s:
         writer = writer.trigger(processingTime=processing_time_s)
-    return writer.start()
+    spark = df.sparkSession
+    if partitions is None:
+        return writer.start()
+    n = spark.sparkContext.defaultParallelism if partitions == AUTO else partitions
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def run(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], **kw) -> StreamingQuery:
