@@ -319,13 +319,17 @@ def append_replay_safe(spark: SparkSession, data_dir: str, batch_rows: int = 100
 
 def monitoring_envelope_load(spark: SparkSession, data_dir: str, files_per_trigger: int = 4) -> DataFrame:
     """Readable envelopes appended to a table (printed as labelled text);
-    unreadable ones set aside with partition and offset."""
+    unreadable ones set aside with partition and offset.  The stream stops
+    half way and resumes from its checkpoint; the restart adds no rows
+    twice."""
     run = run_dir(spark, "monitoring_envelope_load")
-    topic = _topic_from_table(spark, data_dir, "monitoring_msgs", run)
+    topic, rows, cut = _two_phase_topic(spark, data_dir, "monitoring_msgs", run)
     table = AppendTable(spark, f"{run}/table", MESSAGE_KEY)
     rejects = AppendTable(spark, f"{run}/rejects", MESSAGE_KEY)
-    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp",
-             jobs.envelope_load_handler(table, rejects))
+    handler = jobs.envelope_load_handler(table, rejects)
+    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp", handler)
+    topic.publish(rows.where(F.col("msg_ts") >= cut))
+    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp", handler)
     return _read(spark, table, "kafka_partition INT, msg_offset BIGINT, " +
                  ", ".join(f"{f} STRING" for f in E.MONITORING_FIELDS))
 
@@ -350,13 +354,16 @@ STATION_DDL = "kafka_partition INT, msg_offset BIGINT, " + ", ".join(f"{c} {t.up
 
 
 def station_report_load(spark: SparkSession, data_dir: str, files_per_trigger: int = 4) -> DataFrame:
-    """Typed station reports appended to a table; bad ones set aside."""
+    """Typed station reports appended to a table; bad ones set aside.  The
+    stream stops half way and resumes from its checkpoint."""
     run = run_dir(spark, "station_report_load")
-    topic = _topic_from_table(spark, data_dir, "station_reports", run)
+    topic, rows, cut = _two_phase_topic(spark, data_dir, "station_reports", run)
     table = AppendTable(spark, f"{run}/table", MESSAGE_KEY)
     rejects = AppendTable(spark, f"{run}/rejects", MESSAGE_KEY)
-    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp",
-             jobs.station_load_handler(table, rejects))
+    handler = jobs.station_load_handler(table, rejects)
+    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp", handler)
+    topic.publish(rows.where(F.col("msg_ts") >= cut))
+    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp", handler)
     return _read(spark, table, STATION_DDL)
 
 
@@ -402,10 +409,18 @@ def status_upsert_by_key(spark: SparkSession, data_dir: str, files_per_trigger:
     topic = _topic_from_table(spark, data_dir, "telemetry_msgs", run)
     table = KeyedTable(spark, f"{run}/status", jobs.flat_status_reducer)
 
+    kept = f"{run}/first-batch"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(jobs.flat_status(batch), batch_id)
+        rows = jobs.flat_status(batch)
+        table.merge(rows, batch_id)
+        if batch_id == 0:
+            rows.write.mode("overwrite").parquet(kept)
 
     jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp", handle)
+    if table.applied():
+        # Merge the first batch again, as a redelivery would: nothing changes.
+        table.merge(spark.read.parquet(kept), 0, source="redelivery")
     return _read(spark, table, FLAT_DDL)
 
 
