@@ -32,13 +32,6 @@ def parse(value: Column) -> Column:
     return F.try_parse_json(value)
 
 
-def looks_like(value: Column, opener: str, closer: str) -> Column:
-    """True when the text, without surrounding white space, is bracketed by
-    ``opener`` and ``closer``.  Guards against trailing text after a value."""
-    t = F.trim(value, F.lit(_WS))
-    return t.startswith(opener) & t.endswith(closer)
-
-
 def json_type(v: Column) -> Column:
     """Spark type name of a VARIANT: STRING, BIGINT, DOUBLE, DECIMAL(p,s),
     BOOLEAN, VOID (JSON null), OBJECT<...> or ARRAY<...>; NULL when absent."""

@@ -120,7 +120,7 @@ def insert_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Equivalent SQL for DuckDB (tables registered as views under their names), used as a check.
 
 CHANGES_NORMALIZED_SQL = """
 ch AS (

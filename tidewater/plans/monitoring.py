@@ -107,7 +107,7 @@ def station_report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Equivalent SQL for DuckDB (tables registered as views under their names), used as a check.
 
 def _field_text(path: str) -> str:
     return (f"CASE json_type(value, '{path}') WHEN 'VARCHAR' THEN json_extract_string(value, '{path}') "

@@ -115,7 +115,7 @@ def echo_lines(msgs: DataFrame, prefix: str = "says ") -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Equivalent SQL for DuckDB (tables registered as views under their names), used as a check.
 
 TOPIC_VALUE_READ_SQL = "SELECT DISTINCT kafka_partition, msg_offset, msg_ts, value FROM counter_msgs"
 
