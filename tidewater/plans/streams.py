@@ -10,6 +10,7 @@ unchanged on a Kafka source (:func:`tidewater.sources.topics.read_kafka`).
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -274,7 +275,8 @@ def telemetry_stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Telemetry as a continuous typed table with event and processing time."""
     run = run_dir(spark, "telemetry_stream_preview")
     topic = _topic_from_table(spark, data_dir, "telemetry_msgs", run)
-    preview = jobs.preview_stream(topic.read_stream()).withColumn(
+    view = f"telemetry_{uuid.uuid4().hex[:8]}"
+    preview = jobs.preview_stream(topic.read_stream(), view).withColumn(
         "text", F.concat_ws(" ", F.col("kafka_partition").cast("string"), F.col("msg_offset").cast("string"),
                             F.col("vin"), F.col("rowtime").cast("string")))
     table = AppendTable(spark, f"{run}/rows", MESSAGE_KEY)

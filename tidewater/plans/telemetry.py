@@ -9,7 +9,7 @@ messages, so per-vin work uses aggregates with a map-side step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import telemetry as T
@@ -32,18 +32,29 @@ def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.decode(msgs, keep=["kafka_partition", "msg_offset", "msg_ts"])
 
 
-def decoded_objects(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
-    """Messages whose value is a JSON object, decoded; one per message
-    unless ``distinct`` is False (for results that copies cannot change,
-    such as the latest row per key, which saves a shuffle)."""
+def decoded_objects(spark: SparkSession, data_dir: str, *columns: str | Column, distinct: bool = True) -> DataFrame:
+    """Messages whose value is a JSON object, decoded, with the message key
+    and the given ``columns`` (default: every decoded column and msg_ts).
+
+    One row per message unless ``distinct`` is False (for results that
+    copies cannot change, such as the latest row per key, which saves a
+    shuffle).  Copies are removed after narrowing to ``columns``: the
+    optimizer cannot prune columns below a ``distinct``, so the shuffle
+    carries only what the query reads."""
     d = decoded_messages(spark, data_dir).where(F.col("kind") == "object").drop("kind")
+    if columns:
+        d = d.select(*MESSAGE_KEY, *columns)
     return distinct_messages(d) if distinct else d
 
 
+def _status(field: str) -> Column:
+    return F.col(f"statusKeyValueMap.{field}").alias(field)
+
+
 def telemetry_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed telemetry rows; undecodable messages are left to
     :func:`telemetry_quarantine`."""
-    return decoded_objects(spark, data_dir).select(*MESSAGE_KEY, *T.DECODED_COLUMNS)
+    return decoded_objects(spark, data_dir, *T.DECODED_COLUMNS)
 
 
 def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +68,8 @@ def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_fields_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status struct fields as top-level columns."""
-    d = decoded_objects(spark, data_dir)
-    return d.select(*MESSAGE_KEY, "vin", *[F.col(f"statusKeyValueMap.{f}").alias(f) for f in ("f1", "f2", "f3")])
+    d = decoded_objects(spark, data_dir, "vin", _status("f1"), _status("f2"), _status("f3"))
+    return d.select(*MESSAGE_KEY, "vin", "f1", "f2", "f3")
 
 
 def _flat_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +114,7 @@ def brand_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decoded message joined to every dimension row with its vin."""
-    msgs = decoded_objects(spark, data_dir).select(*MESSAGE_KEY, "vin")
+    msgs = decoded_objects(spark, data_dir, "vin")
     dim = read_table(spark, data_dir, "vin_brands").select("vin", "id", "brand_name")
     return lookup_join(msgs, dim, ["vin"]).select(*MESSAGE_KEY, "vin", "id", "brand_name")
 
@@ -127,7 +138,7 @@ def ambiguous_brand_vins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_telemetry_vins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vins that send telemetry but have no dimension row."""
-    d = decoded_objects(spark, data_dir).where(F.col("vin").isNotNull())
+    d = decoded_objects(spark, data_dir, "vin", "ts").where(F.col("vin").isNotNull())
     per_vin = d.groupBy("vin").agg(
         F.count(F.lit(1)).alias("messages"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     dim_vins = read_table(spark, data_dir, "vin_brands").select("vin").where(F.col("vin").isNotNull())
@@ -136,10 +147,10 @@ def unmatched_telemetry_vins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vin_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per vin (NULL vin as one group), with event-time range."""
-    d = decoded_objects(spark, data_dir)
+    d = decoded_objects(spark, data_dir, "vin", "ts", F.col("statusKeyValueMap").isNotNull().alias("has_status"))
     return d.groupBy("vin").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count("statusKeyValueMap").alias("with_status"),
+        F.count(F.when(F.col("has_status"), True)).alias("with_status"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
@@ -147,21 +158,21 @@ def vin_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broker_time_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message time beside event time, and the delay between them."""
-    d = decoded_objects(spark, data_dir).where(F.col("ts").isNotNull())
+    d = decoded_objects(spark, data_dir, "vin", "ts", "msg_ts").where(F.col("ts").isNotNull())
     return d.select(*MESSAGE_KEY, "vin", "ts", "msg_ts",
                     (F.unix_millis("msg_ts") - F.col("ts")).alias("delay_ms"))
 
 
 def telemetry_rowtime_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-second event time of each message."""
-    d = decoded_objects(spark, data_dir).where(F.col("ts").isNotNull())
+    d = decoded_objects(spark, data_dir, "ts").where(F.col("ts").isNotNull())
     return d.select(*MESSAGE_KEY, "ts", T.rowtime_seconds(F.col("ts")).alias("rowtime"))
 
 
 def late_telemetry_report(spark: SparkSession, data_dir: str, late_after_ms: int = 60_000) -> DataFrame:
     """Per hour of message time: messages, how many arrived later than
     ``late_after_ms`` after their event time, and the greatest delay."""
-    d = decoded_objects(spark, data_dir).where(F.col("ts").isNotNull())
+    d = decoded_objects(spark, data_dir, "ts", "msg_ts").where(F.col("ts").isNotNull())
     delay = F.unix_millis("msg_ts") - F.col("ts")
     return d.groupBy(hour_start(F.col("msg_ts")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("messages"),
@@ -172,9 +183,9 @@ def late_telemetry_report(spark: SparkSession, data_dir: str, late_after_ms: int
 
 def vin_sensor_window_stats(spark: SparkSession, data_dir: str, width: str = "10 minutes") -> DataFrame:
     """Per vin and tumbling window of event time: f3 summary."""
-    d = decoded_objects(spark, data_dir).where(F.col("vin").isNotNull() & F.col("ts").isNotNull())
-    d = d.select("vin", T.millis_to_timestamp(F.col("ts")).alias("event_time"),
-                 F.col("statusKeyValueMap.f3").alias("f3"))
+    d = decoded_objects(spark, data_dir, "vin", "ts", _status("f3"))
+    d = d.where(F.col("vin").isNotNull() & F.col("ts").isNotNull())
+    d = d.select("vin", T.millis_to_timestamp(F.col("ts")).alias("event_time"), "f3")
     agg = d.groupBy("vin", F.window("event_time", width).alias("w")).agg(
         F.count(F.lit(1)).alias("messages"), F.count("f3").alias("readings"),
         F.avg("f3").alias("avg_f3"), F.min("f3").alias("min_f3"), F.max("f3").alias("max_f3"))
@@ -184,7 +195,7 @@ def vin_sensor_window_stats(spark: SparkSession, data_dir: str, width: str = "10
 
 def hourly_distinct_vins_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of event time: exact messages and estimated distinct vins."""
-    d = decoded_objects(spark, data_dir).where(F.col("vin").isNotNull() & F.col("ts").isNotNull())
+    d = decoded_objects(spark, data_dir, "vin", "ts").where(F.col("vin").isNotNull() & F.col("ts").isNotNull())
     hour = hour_start(T.millis_to_timestamp(F.col("ts")))
     return d.groupBy(hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("messages"), sketches.approx_distinct(F.col("vin")).alias("vins"))
@@ -196,7 +207,7 @@ def heavy_hitter_vins_approx(spark: SparkSession, data_dir: str, phi: float = 0.
     Per-vin counts are aggregated map-side before the shuffle, so they cost
     one row per vin and task; with exact counts every vin above ``phi`` is
     reported and none below it."""
-    d = decoded_objects(spark, data_dir).where(F.col("vin").isNotNull())
+    d = decoded_objects(spark, data_dir, "vin").where(F.col("vin").isNotNull())
     counts = d.groupBy("vin").agg(F.count(F.lit(1)).alias("messages"))
     total = d.count()
     return counts.where(F.col("messages") > F.lit(phi * total))
@@ -204,9 +215,7 @@ def heavy_hitter_vins_approx(spark: SparkSession, data_dir: str, phi: float = 0.
 
 def sensor_quantiles_by_status_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per status word: readings and approximate median and 95th percentile of f3."""
-    d = decoded_objects(spark, data_dir).select(F.col("statusKeyValueMap.f1").alias("f1"),
-                                                F.col("statusKeyValueMap.f3").alias("f3"))
-    d = d.where(F.col("f3").isNotNull())
+    d = decoded_objects(spark, data_dir, _status("f1"), _status("f3")).where(F.col("f3").isNotNull())
     agg = d.groupBy("f1").agg(F.count(F.lit(1)).alias("readings"),
                               sketches.approx_quantiles(F.col("f3"), [0.5, 0.95]).alias("q"))
     return agg.select("f1", "readings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
@@ -221,9 +230,9 @@ def telemetry_status_transitions(spark: SparkSession, data_dir: str, width_ms: i
     one window group holds one vin's messages of ``width_ms`` milliseconds,
     so a vin sending a large share of all messages is still spread over
     many tasks."""
-    d = decoded_objects(spark, data_dir).where(F.col("vin").isNotNull() & F.col("ts").isNotNull())
-    d = d.select("vin", "ts", "num", "msg_ts", *MESSAGE_KEY,
-                 F.struct(F.col("statusKeyValueMap.f1").alias("f1")).alias("status"))
+    d = decoded_objects(spark, data_dir, "vin", "ts", "num", "msg_ts",
+                        F.struct(F.col("statusKeyValueMap.f1").alias("f1")).alias("status"))
+    d = d.where(F.col("vin").isNotNull() & F.col("ts").isNotNull())
     scanned = previous_value(d, ["vin"], ["ts", "num", "msg_ts", *MESSAGE_KEY], "status", "prev", width=width_ms)
     pairs = scanned.where(F.col("prev").isNotNull()).select(
         "vin", F.col("prev.f1").alias("from_f1"), F.col("status.f1").alias("to_f1"))
@@ -242,7 +251,7 @@ def retry_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded rows encoded back to compact JSON, keys in alphabetical order."""
-    d = decoded_objects(spark, data_dir)
+    d = decoded_objects(spark, data_dir, *T.DECODED_COLUMNS)
     return d.select(*MESSAGE_KEY, T.encode(F.col("num"), F.col("ts"), F.col("vin"),
                                            F.col("statusKeyValueMap")).alias("json"))
 

@@ -100,6 +100,16 @@ def read_kafka(spark: SparkSession, topic: str, client_options: Mapping[str, str
     return from_kafka_rows(reader.load())
 
 
+def write_kafka(values: DataFrame, topic: str, client_options: Mapping[str, str], value: str = "value") -> None:
+    """Publish a column as keyless Kafka messages (batch write).  Set
+    ``enable.idempotence`` in the client options so producer retries do not
+    duplicate messages."""
+    writer = values.select(F.col(value).cast("string").alias("value")).write.format("kafka").option("topic", topic)
+    for k, v in kafka_options(client_options).items():
+        writer = writer.option(k, v)
+    writer.save()
+
+
 def read_topic(spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """A topic dump stored as a table, as topic rows.
 

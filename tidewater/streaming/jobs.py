@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions import delimited as D
 from tidewater.functions import envelope as E
 from tidewater.functions import telemetry as T
-from tidewater.functions.time import processing_time
 from tidewater.operators import changelog as C
 from tidewater.operators.latest import latest_by_key
 from tidewater.operators.lookup import lookup_join
@@ -288,9 +287,19 @@ def station_load_handler(table: AppendTable, rejects: AppendTable):
     return handle
 
 
-def preview_stream(source: DataFrame) -> DataFrame:
+PREVIEW_SQL = """
+SELECT kafka_partition, msg_offset, num, ts, vin, statusKeyValueMap,
+       CASE WHEN ts BETWEEN -62135596800000 AND 253402300799999
+            THEN timestamp_seconds((ts - pmod(ts, 1000)) div 1000) END AS rowtime,
+       current_timestamp() AS pts
+FROM {view}
+"""
+
+
+def preview_stream(source: DataFrame, view: str) -> DataFrame:
     """Telemetry as a typed table with whole-second event time and the
-    processing time of its micro-batch."""
+    processing time of its micro-batch, as a continuous SQL query over the
+    decoded stream registered as the temporary view ``view``."""
     d = T.decode(without_control(source), keep=list(MESSAGE_KEY)).where(F.col("kind") == "object")
-    return d.select(*MESSAGE_KEY, *T.DECODED_COLUMNS, T.rowtime_seconds(F.col("ts")).alias("rowtime"),
-                    processing_time().alias("pts"))
+    d.createOrReplaceTempView(view)
+    return source.sparkSession.sql(PREVIEW_SQL.format(view=view))
