@@ -319,7 +319,7 @@ def append_replay_safe(spark: SparkSession, data_dir: str, batch_rows: int = 100
     return _read(spark, table, TOPIC_ROW_DDL)
 
 
-def monitoring_envelope_load(spark: SparkSession, data_dir: str, files_per_trigger: int = 4) -> DataFrame:
+def monitoring_envelope_load(spark: SparkSession, data_dir: str, files_per_trigger: int = 8) -> DataFrame:
     """Readable envelopes appended to a table (printed as labelled text);
     unreadable ones set aside with partition and offset.  The stream stops
     half way and resumes from its checkpoint; the restart adds no rows
@@ -355,7 +355,7 @@ def fan_out_two_sinks(spark: SparkSession, data_dir: str, files_per_trigger: int
 STATION_DDL = "kafka_partition INT, msg_offset BIGINT, " + ", ".join(f"{c} {t.upper()}" for c, t in E.STATION_COLUMNS)
 
 
-def station_report_load(spark: SparkSession, data_dir: str, files_per_trigger: int = 4) -> DataFrame:
+def station_report_load(spark: SparkSession, data_dir: str, files_per_trigger: int = 8) -> DataFrame:
     """Typed station reports appended to a table; bad ones set aside.  The
     stream stops half way and resumes from its checkpoint."""
     run = run_dir(spark, "station_report_load")
@@ -385,7 +385,7 @@ def _two_phase_topic(spark: SparkSession, data_dir: str, name: str, run: str) ->
     return topic, rows, cut
 
 
-def vehicle_status_upsert(spark: SparkSession, data_dir: str, files_per_trigger: int = 4) -> DataFrame:
+def vehicle_status_upsert(spark: SparkSession, data_dir: str, files_per_trigger: int = 8) -> DataFrame:
     """Each vehicle's latest status and brand in a table keyed by vin,
     maintained by a stream of telemetry; bad messages set aside.  The
     stream stops after the first half of the messages and resumes from its

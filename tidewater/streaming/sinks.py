@@ -94,9 +94,14 @@ class AppendTable(_Logged):
         self.retries = retries
         self.backoff_s = backoff_s
 
-    def read(self) -> DataFrame | None:
+    def read(self, schema=None) -> DataFrame | None:
+        """The table, or None before the first batch.  A known ``schema``
+        spares reading every folder's footers."""
         folders = [d for _, d in self.applied()]
-        return self.spark.read.parquet(*folders) if folders else None
+        if not folders:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*folders)
 
     def append(self, batch: DataFrame, batch_id: int, source: str = "") -> None:
         """Add the batch's rows whose key is new; skip an applied batch of
@@ -105,7 +110,7 @@ class AppendTable(_Logged):
         if self.is_applied(batch_id, source):
             return
         rows = batch.dropDuplicates(self.key)
-        current = self.read()
+        current = self.read(rows.schema)
         if current is not None:
             rows = rows.join(current.select(*self.seen_key).distinct(), self.seen_key, "left_anti")
         folder = f"{self.path}/data/batch={batch_id}-{uuid.uuid4().hex[:8]}"
@@ -123,9 +128,12 @@ class KeyedTable(_Logged):
         self.retries = retries
         self.backoff_s = backoff_s
 
-    def read(self) -> DataFrame | None:
+    def read(self, schema=None) -> DataFrame | None:
         applied = self.applied()
-        return self.spark.read.parquet(applied[-1][1]) if applied else None
+        if not applied:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(applied[-1][1])
 
     def merge(self, batch: DataFrame, batch_id: int, source: str = "") -> None:
         """Merge a batch with the reducer into a new version and log it;
