@@ -161,3 +161,21 @@ def test_window_demos_run(spark, small_dir):
     assert sums and sum(r.total for r in sums) <= exact
     drops = streams.late_line_drop(spark, small_dir, slices=4).collect()
     assert drops and all(r.dropped_rows >= 0 for r in drops)
+
+
+def test_station_daily_levels_brute_force(spark, data_dir):
+    loaded = monitoring.station_report_load(spark, data_dir).collect()
+    want = {}
+    for r in loaded:
+        if r.point_code is None or r.entry_time is None:
+            continue
+        k = (r.point_code, r.entry_time.date())
+        want.setdefault(k, []).append(r)
+    got = {(r.point_code, r.day): r for r in monitoring.station_report_daily_levels(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    for k, rows in want.items():
+        levels = [r.assessment_level for r in rows if r.assessment_level is not None]
+        g = got[k]
+        assert g.reports == len(rows) and g.black_reports == sum(1 for r in rows if r.is_black == 1)
+        assert (g.min_level, g.max_level) == ((min(levels), max(levels)) if levels else (None, None))
+        assert (g.avg_level is None and not levels) or abs(g.avg_level - sum(levels) / len(levels)) < 1e-9

@@ -100,6 +100,21 @@ def station_report_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select(*MESSAGE_KEY, *[c for c, _ in E.STATION_COLUMNS])
 
 
+def station_report_daily_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monitoring point and UTC day of entry time: loaded reports, the
+    least, greatest and mean assessment level, and reports marked black.
+    Reports without an entry time or point code are left out."""
+    d = decoded_station_reports(spark, data_dir).where(F.col("ok"))
+    d = d.where(F.col("point_code").isNotNull() & F.col("entry_time").isNotNull())
+    return d.groupBy("point_code", utc_date(F.col("entry_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.min("assessment_level").alias("min_level"),
+        F.max("assessment_level").alias("max_level"),
+        F.avg("assessment_level").alias("avg_level"),
+        F.count(F.when(F.col("is_black") == 1, True)).alias("black_reports"),
+    )
+
+
 def station_report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station reports with a bad envelope or fields failing their type."""
     d = decoded_station_reports(spark, data_dir)
