@@ -54,7 +54,7 @@ def change_op_daily_counts(spark: SparkSession, data_dir: str, late_after_s: int
 def replica_state(spark: SparkSession, data_dir: str, up_to_seq: int | None = None) -> DataFrame:
     """Keyed state after the changes (up to ``up_to_seq``): one row per id
     ever touched, with its last seq and a deleted marker."""
-    ch = changes(spark, data_dir)
+    ch = read_table(spark, data_dir, "record_changes")
     if up_to_seq is not None:
         ch = ch.where(F.col("seq") <= up_to_seq)
     return C.merge_state(None, ch)
