@@ -112,12 +112,33 @@ class AppendTable(_Logged):
         rows = batch.dropDuplicates(self.key)
         current = self.read(rows.schema)
         if current is not None:
+            current = self._within_batch_range(current, rows)
             rows = rows.join(current.select(*self.seen_key).distinct(), self.seen_key, "left_anti")
         folder = f"{self.path}/data/batch={batch_id}-{uuid.uuid4().hex[:8]}"
         self._retry(lambda: rows.write.mode("overwrite").parquet(folder), self.retries, self.backoff_s)
         self._record(batch_id, folder, source)
 
 
+    _RANGED = ("tinyint", "smallint", "int", "bigint", "timestamp", "date")
+
+    def _within_batch_range(self, current: DataFrame, rows: DataFrame) -> DataFrame:
+        """Stored rows that can share a key with the batch: those inside the
+        batch's [min, max] of each numeric key column.  The filter reaches
+        the Parquet scan, where file and row-group statistics skip earlier
+        batches of an ordered stream (one small aggregate job)."""
+        ranged = [c for c, t in rows.dtypes if c in self.seen_key and t in self._RANGED]
+        if not ranged:
+            return current
+        bounds = rows.agg(*[F.min(c).alias(f"lo_{c}") for c in ranged],
+                          *[F.max(c).alias(f"hi_{c}") for c in ranged]).first()
+        for c in ranged:
+            lo, hi = bounds[f"lo_{c}"], bounds[f"hi_{c}"]
+            if lo is None:
+                continue
+            current = current.where(F.col(c).between(F.lit(lo), F.lit(hi)))
+        return current
+
+
 class KeyedTable(_Logged):
     """A table with one row per key, replaced as a whole version per batch."""
 
