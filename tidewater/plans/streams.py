@@ -427,10 +427,13 @@ def status_upsert_by_key(spark: SparkSession, data_dir: str, files_per_trigger:
 
 
 def _batches_on_disk(df: DataFrame, batch_rows: int, path: str) -> int:
-    """Write rows, numbered in their current order, into folders of
-    ``batch_rows`` consecutive rows; returns the number of batches."""
-    indexed = with_row_index(df, "_row")
-    indexed.withColumn("batch", F.expr(f"_row div {int(batch_rows)}")).write.partitionBy("batch").parquet(path)
+    """Write rows, numbered in their current order, with the number of the
+    batch of ``batch_rows`` consecutive rows they fall in; returns the
+    number of batches.  Files are range-partitioned and sorted by batch, so
+    reading one batch is a filter that Parquet statistics resolve to a few
+    row groups, however many batches there are."""
+    indexed = with_row_index(df, "_row").withColumn("batch", F.expr(f"_row div {int(batch_rows)}"))
+    indexed.repartitionByRange("batch").sortWithinPartitions("batch", "_row").write.parquet(path)
     n = df.sparkSession.read.parquet(path).agg(F.max("batch")).first()[0]
     return 0 if n is None else int(n) + 1
 
