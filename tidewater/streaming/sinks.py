@@ -148,11 +148,15 @@ class KeyedTable(_Logged):
         self.reducer = reducer
         self.retries = retries
         self.backoff_s = backoff_s
+        self._schema = None
 
     def read(self, schema=None) -> DataFrame | None:
+        """The current version, or None before the first batch.  The writer
+        remembers the schema it last wrote and skips footer reads."""
         applied = self.applied()
         if not applied:
             return None
+        schema = schema or self._schema
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(applied[-1][1])
 
@@ -165,3 +169,4 @@ class KeyedTable(_Logged):
         folder = f"{self.path}/v/batch={batch_id}-{uuid.uuid4().hex[:8]}"
         self._retry(lambda: merged.write.mode("overwrite").parquet(folder), self.retries, self.backoff_s)
         self._record(batch_id, folder, source)
+        self._schema = merged.schema
