@@ -15,11 +15,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions import delimited as D
 from tidewater.functions import envelope as E
 from tidewater.functions import telemetry as T
+from tidewater.functions.time import utc_instant
 from tidewater.operators import changelog as C
 from tidewater.operators import generators
-from tidewater.functions.time import utc_instant
 from tidewater.operators.ordered import with_row_index
 from tidewater.plans import monitoring, shopping, telemetry
 from tidewater.plans.monitoring import frequent_values, unwrapped_messages
@@ -98,9 +99,9 @@ def shopper_window_restart(spark: SparkSession, data_dir: str, cut: str = "2026-
 
 
 def _window_sums_stream(source: DataFrame, time_col: str, width: str, lateness: str, keys: list[str]) -> DataFrame:
-    from tidewater.functions import delimited as D
-    parsed = D.parse_lines(source, keep=["kafka_partition", "msg_offset", time_col] if time_col != "msg_ts"
-                           else ["kafka_partition", "msg_offset", "msg_ts"])
+    """Sums and counts of valid lines per window and ``keys``; copies are
+    dropped while within the watermark."""
+    parsed = D.parse_lines(source, keep=[*MESSAGE_KEY, time_col])
     stamped = parsed.withWatermark(time_col, lateness).dropDuplicatesWithinWatermark(MESSAGE_KEY)
     agg = stamped.groupBy(F.window(time_col, width).alias("w"), *keys).agg(
         F.sum(F.col("shoppingTime").cast("bigint")).alias("total"), F.count("shoppingTime").alias("lines"))
@@ -151,7 +152,6 @@ def arrival_watermark_windows(spark: SparkSession, data_dir: str, width: str = "
     arrival time close.  A window closes when a later message arrives after
     its end; at the end of input the job waits for the last window to end
     and sends the end-of-input message, which arrives after it."""
-    from tidewater.functions import delimited as D
     run = run_dir(spark, "arrival_watermark_windows")
     topic = _publish_in_slices(spark, read_table(spark, data_dir, "shopping_lines"), "msg_ts", slices, f"{run}/topic")
     results = AppendTable(spark, f"{run}/results", ["window_start", "name", "sexy"])
@@ -627,7 +627,6 @@ def station_report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shopper_console_render(spark: SparkSession, data_dir: str, files_per_trigger: int = 4) -> DataFrame:
     """Every valid shopping line printed as labelled text by a stream."""
-    from tidewater.functions import delimited as D
     run = run_dir(spark, "shopper_console_render")
     topic = _topic_from_table(spark, data_dir, "shopping_lines", run)
     parsed = D.parse_lines(topic.read_stream(max_files_per_trigger=files_per_trigger),
