@@ -240,10 +240,20 @@ def telemetry_status_transitions(spark: SparkSession, data_dir: str, width_ms: i
 
 
 def retry_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values sent more than once at different offsets of one partition."""
-    msgs = distinct_messages(read_table(spark, data_dir, "telemetry_msgs").select(*MESSAGE_KEY, "value"))
-    msgs = msgs.where(F.col("value").isNotNull() & (F.col("value") != ""))
-    agg = msgs.groupBy("kafka_partition", "value").agg(
+    """Values sent more than once at different offsets of one partition.
+
+    Values can be kilobytes long, and finding repeats means grouping all of
+    them.  The first pass groups 64-bit hashes of the values instead; only
+    messages whose (partition, hash) occurs at two or more offsets - the
+    rare candidates - are then grouped by their full text, which makes the
+    answer exact even if two values share a hash."""
+    msgs = read_table(spark, data_dir, "telemetry_msgs").select(*MESSAGE_KEY, "value")
+    msgs = msgs.where(F.col("value").isNotNull() & (F.col("value") != "")).withColumn("h", F.xxhash64("value"))
+    hashed = distinct_messages(msgs.select(*MESSAGE_KEY, "h"))
+    candidates = hashed.groupBy("kafka_partition", "h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    repeated = lookup_join(msgs, candidates.select("kafka_partition", "h"), ["kafka_partition", "h"], how="left_semi")
+    exact = distinct_messages(repeated.select(*MESSAGE_KEY, "value"))
+    agg = exact.groupBy("kafka_partition", "value").agg(
         F.count(F.lit(1)).alias("offsets"), F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"))
     return agg.where(F.col("offsets") >= 2)
