@@ -88,13 +88,20 @@ def from_kafka_rows(df: DataFrame) -> DataFrame:
 
 
 def read_kafka(spark: SparkSession, topic: str, client_options: Mapping[str, str],
-               starting: str = "earliest", streaming: bool = True) -> DataFrame:
+               starting: str = "earliest", streaming: bool = True, min_partitions: int | None = None,
+               max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Read a Kafka topic as topic rows.
 
     ``starting`` is used on a fresh start only; a streaming query resumes
-    from the offsets in its checkpoint."""
+    from the offsets in its checkpoint.  A topic has few partitions (six
+    here), so offset ranges are split into at least ``min_partitions``
+    tasks (default: the cluster's parallelism) and decoding uses every
+    core.  ``max_offsets_per_trigger`` bounds a micro-batch."""
     reader = spark.readStream if streaming else spark.read
     reader = reader.format("kafka").option("subscribe", topic).option("startingOffsets", starting)
+    reader = reader.option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
+    if streaming and max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in kafka_options(client_options).items():
         reader = reader.option(k, v)
     return from_kafka_rows(reader.load())
