@@ -118,3 +118,18 @@ def test_append_fails_after_retries(spark):
     with pytest.raises(Exception):
         table.append(bad, 0)
     assert not table.is_applied(0)
+
+
+@pytest.mark.parametrize("compact_every", [1, 2, 3, 100])
+def test_merge_on_read_equals_one_pass(spark, odd_dir, compact_every):
+    raw = spark.read.parquet(f"{odd_dir}/record_changes.parquet")
+    run = run_dir(spark, "test_merge_on_read")
+    table = jobs.replica_table(spark, f"{run}/replica", compact_every=compact_every)
+    for k in range(5):
+        table.merge(raw.where(F.pmod(F.col("seq"), F.lit(5)) == k), k)
+    table.merge(raw.where(F.pmod(F.col("seq"), F.lit(5)) == 2), 2, source="redelivery")
+    from tidewater.operators import changelog as C
+    want = sorted(C.merge_state(None, raw).collect())
+    assert sorted(table.read().collect()) == want
+    again = jobs.replica_table(spark, f"{run}/replica", compact_every=compact_every)
+    assert sorted(again.read().collect()) == want

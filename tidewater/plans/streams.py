@@ -392,7 +392,7 @@ def vehicle_status_upsert(spark: SparkSession, data_dir: str, files_per_trigger:
     checkpoint for the rest."""
     run = run_dir(spark, "vehicle_status_upsert")
     topic, rows, cut = _two_phase_topic(spark, data_dir, "telemetry_msgs", run)
-    table = KeyedTable(spark, f"{run}/status", jobs.status_reducer)
+    table = jobs.status_table(spark, f"{run}/status")
     rejects = AppendTable(spark, f"{run}/rejects", MESSAGE_KEY)
     handler = jobs.status_upsert_handler(table, lambda: read_table(spark, data_dir, "vin_brands"), rejects)
     jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp", handler)
@@ -409,7 +409,7 @@ def status_upsert_by_key(spark: SparkSession, data_dir: str, files_per_trigger:
     vin, keeping the row with the greatest order values."""
     run = run_dir(spark, "status_upsert_by_key")
     topic = _topic_from_table(spark, data_dir, "telemetry_msgs", run)
-    table = KeyedTable(spark, f"{run}/status", jobs.flat_status_reducer)
+    table = jobs.flat_status_table(spark, f"{run}/status")
 
     kept = f"{run}/first-batch"
 
@@ -448,7 +448,7 @@ def status_upsert_batch_replay(spark: SparkSession, data_dir: str, batch_rows: i
     run = run_dir(spark, "status_upsert_batch_replay")
     path = f"{run}/batches"
     n = _batches_on_disk(read_table(spark, data_dir, "telemetry_msgs"), batch_rows, path)
-    table = KeyedTable(spark, f"{run}/status", jobs.status_reducer)
+    table = jobs.status_table(spark, f"{run}/status")
 
     def dim() -> DataFrame:
         return read_table(spark, data_dir, "vin_brands")

@@ -143,6 +143,11 @@ def status_reducer(current: DataFrame | None, batch_rows: DataFrame) -> DataFram
     return latest_by_key(rows, ["vin"], LATEST_ORDER, [c for c in STATUS_COLUMNS if c != "vin"])
 
 
+def status_combine(rows: DataFrame) -> DataFrame:
+    """Latest row per vin over a union of reduced status rows."""
+    return status_reducer(None, rows)
+
+
 def enrich_status(batch: DataFrame, dimension: DataFrame) -> DataFrame:
     """Decode a batch, keep the latest message per vin within it and look
     up its brand (highest dimension id) as the dimension stands now."""
@@ -172,6 +177,10 @@ def flat_status_reducer(current: DataFrame | None, batch_rows: DataFrame) -> Dat
     return latest_by_key(rows, ["vin"], LATEST_ORDER, [c for c in FLAT_COLUMNS if c != "vin"])
 
 
+def flat_status_combine(rows: DataFrame) -> DataFrame:
+    return flat_status_reducer(None, rows)
+
+
 def telemetry_rejects(batch: DataFrame) -> DataFrame:
     bad = T.decode(without_control(batch).withColumn("raw", F.col("value")),
                    keep=["kafka_partition", "msg_offset", "msg_ts", "raw"])
@@ -248,9 +257,20 @@ def replica_handler(table: KeyedTable):
     return handle
 
 
-def replica_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Keyed replica state: one row per id ever touched, deleted markers kept."""
-    return KeyedTable(spark, path, C.merge_state)
+def replica_table(spark: SparkSession, path: str, compact_every: int = 8) -> KeyedTable:
+    """Keyed replica state: one row per id ever touched, deleted markers
+    kept; merged on read, so a batch costs what the batch holds."""
+    return KeyedTable(spark, path, C.merge_state, combine=C.combine_states, compact_every=compact_every)
+
+
+def status_table(spark: SparkSession, path: str, compact_every: int = 8) -> KeyedTable:
+    """Keyed status table (latest enriched row per vin), merged on read."""
+    return KeyedTable(spark, path, status_reducer, combine=status_combine, compact_every=compact_every)
+
+
+def flat_status_table(spark: SparkSession, path: str, compact_every: int = 8) -> KeyedTable:
+    """Keyed flattened status table (latest row per vin), merged on read."""
+    return KeyedTable(spark, path, flat_status_reducer, combine=flat_status_combine, compact_every=compact_every)
 
 
 # --- envelopes ------------------------------------------------------------------

@@ -9,9 +9,11 @@ the log entry is written by one Spark job commit, so readers see a batch
 either whole or not at all.
 
 ``AppendTable`` adds rows whose key the table does not hold yet.
-``KeyedTable`` keeps one row per key and merges each batch with a reducer;
-every reducer used here is associative and idempotent, so applying a batch
-twice gives the same table.
+``KeyedTable`` keeps one row per key and merges each batch with a reducer,
+either by writing a new version or, for large tables, by appending deltas
+that readers combine (merge on read) with periodic compaction; every
+reducer used here is associative and idempotent, so applying a batch twice
+gives the same table.
 
 On a database, the same protocol is a staging table plus one transaction
 that merges it and records the batch id (see :mod:`tidewater.streaming.jdbc`).
@@ -27,7 +29,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "source STRING, batch_id BIGINT, data STRING, committed_at TIMESTAMP"
+LOG_SCHEMA = "source STRING, batch_id BIGINT, data STRING, committed_at TIMESTAMP, kind STRING"
 
 
 class _Logged:
@@ -40,33 +42,34 @@ class _Logged:
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_batches"
-        self._log: list[tuple[str, int, str]] | None = None
+        self._log: list[tuple[str, int, str, str]] | None = None
 
-    def _entries(self) -> list[tuple[str, int, str]]:
+    def _entries(self) -> list[tuple[str, int, str, str]]:
         if self._log is None:
             try:
                 df = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
                 rows = sorted(df.collect(), key=lambda r: (r.committed_at, r.batch_id))
-                self._log = [(r.source or "", r.batch_id, r.data) for r in rows]
+                self._log = [(r.source or "", r.batch_id, r.data, r.kind or "base") for r in rows]
             except AnalysisException:
                 self._log = []
         return self._log
 
     def applied(self) -> list[tuple[int, str]]:
         """(batch id, data folder) of every applied batch, in commit order."""
-        return [(b, d) for _, b, d in self._entries()]
+        return [(b, d) for _, b, d, _ in self._entries()]
 
     def is_applied(self, batch_id: int, source: str = "") -> bool:
         """Whether batch ``batch_id`` of stream ``source`` is in the log.
         Batch ids count per stream, so several streams (or runs with fresh
         checkpoints) feeding one table name themselves apart."""
-        return any(s == source and b == batch_id for s, b, _ in self._entries())
+        return any(s == source and b == batch_id for s, b, _, _ in self._entries())
 
-    def _record(self, batch_id: int, data: str, source: str = "") -> None:
-        entry = self.spark.createDataFrame([(source, batch_id, data)], "source STRING, batch_id BIGINT, data STRING")
-        entry.select("source", "batch_id", "data", F.current_timestamp().alias("committed_at")).coalesce(1) \
-            .write.mode("append").json(self.log_path)
-        self._entries().append((source, batch_id, data))
+    def _record(self, batch_id: int, data: str, source: str = "", kind: str = "base") -> None:
+        entry = self.spark.createDataFrame([(source, batch_id, data, kind)],
+                                           "source STRING, batch_id BIGINT, data STRING, kind STRING")
+        entry.select("source", "batch_id", "data", F.current_timestamp().alias("committed_at"), "kind") \
+            .coalesce(1).write.mode("append").json(self.log_path)
+        self._entries().append((source, batch_id, data, kind))
 
     @staticmethod
     def _retry(action: Callable[[], None], retries: int, backoff_s: float) -> None:
@@ -140,33 +143,67 @@ class AppendTable(_Logged):
 
 
 class KeyedTable(_Logged):
-    """A table with one row per key, replaced as a whole version per batch."""
+    """A table with one row per key, merged batch by batch with a reducer.
+
+    Without ``combine`` each batch writes a whole new version (the reducer
+    applied to the current version and the batch): simple, O(table) per
+    batch, fine for small keyed targets.
+
+    With ``combine`` (a function reducing a union of reduced rows, which
+    the associativity of the reducers allows) the table is merged on read:
+    each batch is reduced on its own and appended as a delta, O(batch);
+    readers combine the last full version with the deltas after it; every
+    ``compact_every`` batches the deltas are folded into a new full
+    version, which bounds the work of a read."""
 
     def __init__(self, spark: SparkSession, path: str, reducer: Callable[[DataFrame | None, DataFrame], DataFrame],
-                 retries: int = 5, backoff_s: float = 0.2):
+                 retries: int = 5, backoff_s: float = 0.2,
+                 combine: Callable[[DataFrame], DataFrame] | None = None, compact_every: int = 8):
         super().__init__(spark, path)
         self.reducer = reducer
         self.retries = retries
         self.backoff_s = backoff_s
+        self.combine = combine
+        self.compact_every = compact_every
         self._schema = None
 
+    def _since_base(self) -> list[str]:
+        folders = []
+        for _, _, data, kind in self._entries():
+            folders = [data] if kind == "base" else folders + [data]
+        return folders
+
     def read(self, schema=None) -> DataFrame | None:
-        """The current version, or None before the first batch.  The writer
+        """The current table, or None before the first batch.  The writer
         remembers the schema it last wrote and skips footer reads."""
-        applied = self.applied()
-        if not applied:
+        if not self._entries():
             return None
         schema = schema or self._schema
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(applied[-1][1])
+        if self.combine is None:
+            return reader.parquet(self.applied()[-1][1])
+        folders = self._since_base()
+        rows = reader.parquet(*folders)
+        return rows if len(folders) == 1 else self.combine(rows)
+
+    def _write(self, rows: DataFrame, batch_id: int, source: str, kind: str) -> None:
+        folder = f"{self.path}/v/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+        self._retry(lambda: rows.write.mode("overwrite").parquet(folder), self.retries, self.backoff_s)
+        self._record(batch_id, folder, source, kind)
+        self._schema = rows.schema
 
     def merge(self, batch: DataFrame, batch_id: int, source: str = "") -> None:
-        """Merge a batch with the reducer into a new version and log it;
-        skip an applied batch of the same source."""
+        """Merge a batch; skip an applied batch of the same source."""
         if self.is_applied(batch_id, source):
             return
-        merged = self.reducer(self.read(), batch)
-        folder = f"{self.path}/v/batch={batch_id}-{uuid.uuid4().hex[:8]}"
-        self._retry(lambda: merged.write.mode("overwrite").parquet(folder), self.retries, self.backoff_s)
-        self._record(batch_id, folder, source)
-        self._schema = merged.schema
+        if self.combine is None:
+            self._write(self.reducer(self.read(), batch), batch_id, source, "base")
+            return
+        delta = self.reducer(None, batch)
+        pending = self._since_base()
+        if pending and len(pending) + 1 >= self.compact_every:
+            schema = self._schema or delta.schema
+            everything = self.spark.read.schema(schema).parquet(*pending).unionByName(delta)
+            self._write(self.combine(everything), batch_id, source, "base")
+        else:
+            self._write(delta, batch_id, source, "delta" if pending else "base")
