@@ -25,7 +25,7 @@ from tidewater.operators.ordered import with_row_index
 from tidewater.plans import monitoring, shopping, telemetry
 from tidewater.plans.monitoring import frequent_values, unwrapped_messages
 from tidewater.plans.topics import echo_lines
-from tidewater.session import run_dir
+from tidewater.session import parallelism, run_dir
 from tidewater.sources.topics import MESSAGE_KEY, distinct_messages, read_table, spread
 from tidewater.streaming import jobs
 from tidewater.streaming.console import print_rows
@@ -185,7 +185,7 @@ def _seconds(interval: str) -> float:
 
 
 def _files_per_slice(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+    return parallelism(spark)
 
 
 def _publish_in_slices(spark: SparkSession, rows: DataFrame, time_col: str, slices: int, path: str) -> FileTopic:
@@ -264,7 +264,7 @@ def topic_echo_prefix(spark: SparkSession, data_dir: str, prefix: str = "says ",
     """Messages spread evenly over tasks and printed behind a prefix."""
     run = run_dir(spark, "topic_echo_prefix")
     topic = _topic_from_table(spark, data_dir, topic_name, run)
-    n = partitions or spark.sparkContext.defaultParallelism
+    n = partitions or parallelism(spark)
     lines = echo_lines(without_control(topic.read_stream()).repartition(n), prefix)
     table = AppendTable(spark, f"{run}/lines", MESSAGE_KEY)
     jobs.run(lines, f"{run}/cp", jobs.results_handler(table, text="line"))

@@ -28,6 +28,19 @@ def build_session(app: str = "tidewater", master: str | None = None, **conf: str
     return builder.getOrCreate()
 
 
+FALLBACK_PARALLELISM = 8
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Cores the cluster offers, from ``spark.default.parallelism`` or the
+    scheduler; a session without a local SparkContext (Spark Connect) reads
+    the setting or falls back to a fixed number."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.default.parallelism", str(FALLBACK_PARALLELISM)))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -36,7 +49,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        try:
+            path = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            path = None
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")

@@ -17,6 +17,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import parallelism
+
 TOPIC_SCHEMA = "kafka_partition INT, msg_offset BIGINT, msg_ts TIMESTAMP, value STRING"
 TOPIC_COLUMNS = ["kafka_partition", "msg_offset", "msg_ts", "value"]
 MESSAGE_KEY = ["kafka_partition", "msg_offset"]
@@ -39,11 +41,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A large input already has more file splits than cores and is returned
     as is; a small file (one Parquet row group is one task) is dealt
     round-robin so that parsing uses every core."""
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    want = min_partitions or parallelism(df.sparkSession)
+    try:
+        have = df.rdd.getNumPartitions()
+    except Exception:
         return df
-    return df.repartition(want)
+    return df if have >= want else df.repartition(want)
 
 
 def distinct_messages(df: DataFrame, key: Iterable[str] = MESSAGE_KEY) -> DataFrame:
@@ -99,7 +102,7 @@ def read_kafka(spark: SparkSession, topic: str, client_options: Mapping[str, str
     core.  ``max_offsets_per_trigger`` bounds a micro-batch."""
     reader = spark.readStream if streaming else spark.read
     reader = reader.format("kafka").option("subscribe", topic).option("startingOffsets", starting)
-    reader = reader.option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
+    reader = reader.option("minPartitions", str(min_partitions or parallelism(spark)))
     if streaming and max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in kafka_options(client_options).items():

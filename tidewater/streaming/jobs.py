@@ -23,6 +23,7 @@ from tidewater.functions import telemetry as T
 from tidewater.operators import changelog as C
 from tidewater.operators.latest import latest_by_key
 from tidewater.operators.lookup import lookup_join
+from tidewater.session import parallelism
 from tidewater.sources.topics import MESSAGE_KEY
 from tidewater.streaming.console import print_rows
 from tidewater.streaming.sinks import AppendTable, KeyedTable
@@ -52,7 +53,7 @@ def start(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], No
     spark = df.sparkSession
     if partitions is None:
         return writer.start()
-    n = spark.sparkContext.defaultParallelism if partitions == AUTO else partitions
+    n = parallelism(spark) if partitions == AUTO else partitions
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
     spark.conf.set(key, str(n))
