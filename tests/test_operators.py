@@ -46,11 +46,15 @@ def test_previous_value_matches_brute_force(spark):
 
 
 def test_next_value_matches_brute_force(spark):
-    values = sorted(set(random.Random(5).randrange(0, 10_000) for _ in range(300)))
-    df = spark.createDataFrame([(v,) for v in values], "n bigint")
-    got = {r.n: r.nx for r in next_value(df, "n", "nx", width=128).collect()}
-    for a, b in zip(values, values[1:] + [None]):
-        assert got[a] == b
+    rnd = random.Random(5)
+    dense = set(rnd.randrange(0, 10_000) for _ in range(300))
+    sparse = set(rnd.randrange(-(2 ** 62), 2 ** 62) for _ in range(200))
+    for values, width in ((dense, 128), (sparse, 1 << 16), (dense | sparse, 1 << 16)):
+        values = sorted(values)
+        df = spark.createDataFrame([(v,) for v in values], "n bigint")
+        got = {r.n: r.nx for r in next_value(df, "n", "nx", width=width).collect()}
+        for a, b in zip(values, values[1:] + [None]):
+            assert got[a] == b
 
 
 def test_exact_kth_smallest(spark):

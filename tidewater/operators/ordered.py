@@ -57,17 +57,28 @@ def previous_value(df: DataFrame, group: Sequence[str], order: Sequence[str], va
     return joined.withColumn(out, result).drop("_bucket", "_inner", "_first", "_carry")
 
 
-def next_value(df: DataFrame, order: str, out: str, width: int = DEFAULT_WIDTH) -> DataFrame:
+def next_value(df: DataFrame, order: str, out: str, width: int = DEFAULT_WIDTH,
+               _rows_from_width: int | None = None) -> DataFrame:
     """Add ``out``: the least ``order`` value greater than this row's, over
-    the whole frame (``order`` distinct); NULL for the greatest."""
-    b = df.withColumn("_bucket", _bucket(order, width))
-    w = Window.partitionBy("_bucket").orderBy(order)
-    inner = b.withColumn("_inner", F.lead(order).over(w))
-    summary = b.groupBy("_bucket").agg(F.min(order).alias("_bmin"))
-    # The summary has one row per non-empty bucket: small enough for one task.
-    carry = summary.select("_bucket", F.lead("_bmin").over(Window.orderBy("_bucket")).alias("_carry"))
-    joined = inner.join(carry, on="_bucket", how="left")
-    return joined.withColumn(out, F.coalesce("_inner", "_carry")).drop("_bucket", "_inner", "_carry")
+    the whole frame (``order`` distinct, 64-bit); NULL for the greatest.
+
+    Rows are bucketed by ``order div width`` and scanned within buckets; the
+    next value after a bucket is the least value of the next non-empty
+    bucket, found by the same scan over the per-bucket minima with buckets
+    ``2**16`` times wider.  Each level divides the 64-bit range again, so
+    after three levels at most 2**16 bucket minima remain, and only those
+    are ordered in a single task."""
+    if _rows_from_width is not None and _rows_from_width >= 1 << 48:
+        # At most 2**64 / 2**48 rows: one task can order them.
+        return df.withColumn(out, F.lead(order).over(Window.orderBy(order)))
+    level = width.bit_length()
+    bucket, inner_c, bmin, carry_c = (f"_bucket{level}", f"_inner{level}", f"_bmin{level}", f"_carry{level}")
+    b = df.withColumn(bucket, _bucket(order, width))
+    inner = b.withColumn(inner_c, F.lead(order).over(Window.partitionBy(bucket).orderBy(order)))
+    summary = b.groupBy(bucket).agg(F.min(order).alias(bmin))
+    scanned = next_value(summary, bmin, carry_c, min(width * DEFAULT_WIDTH, 1 << 62), _rows_from_width=width)
+    joined = inner.join(scanned.select(bucket, carry_c), on=bucket, how="left")
+    return joined.withColumn(out, F.coalesce(inner_c, carry_c)).drop(bucket, inner_c, carry_c)
 
 
 def with_row_index(df: DataFrame, out: str = "row_index") -> DataFrame:
