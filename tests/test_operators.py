@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import changelog as C
@@ -14,12 +15,12 @@ from tidewater.operators.ordered import (exact_kth_smallest, next_value, previou
 from tidewater.plans.topics import rebalance_exact
 
 
-def _random_rows(seed=7, n=400):
+def _random_rows(seed=7, n=400, span=5000):
     rnd = random.Random(seed)
     rows, used = [], set()
     for _ in range(n):
         g = rnd.choice([0, 0, 0, 1, 2])          # group 0 is hot
-        o = rnd.randrange(0, 5000)
+        o = rnd.randrange(0, span)
         if (g, o) in used:
             continue
         used.add((g, o))
@@ -27,19 +28,21 @@ def _random_rows(seed=7, n=400):
     return rows
 
 
-def test_prior_max_matches_brute_force(spark):
-    rows = _random_rows()
+@pytest.mark.parametrize("span,width", [(5000, 64), (2 ** 62, 1 << 16)])
+def test_prior_max_matches_brute_force(spark, span, width):
+    rows = _random_rows(span=span)
     df = spark.createDataFrame(rows, "g int, o bigint, v int")
-    got = {(r.g, r.o): r.pm for r in prior_max(df, ["g"], "o", "v", "pm", width=64).collect()}
+    got = {(r.g, r.o): r.pm for r in prior_max(df, ["g"], "o", "v", "pm", width=width).collect()}
     for g, o, _ in rows:
         earlier = [v for g2, o2, v in rows if g2 == g and o2 < o and v is not None]
         assert got[(g, o)] == (max(earlier) if earlier else None)
 
 
-def test_previous_value_matches_brute_force(spark):
-    rows = _random_rows(seed=3)
+@pytest.mark.parametrize("span,width", [(5000, 50), (2 ** 62, 1 << 16)])
+def test_previous_value_matches_brute_force(spark, span, width):
+    rows = _random_rows(seed=3, span=span)
     df = spark.createDataFrame(rows, "g int, o bigint, v int")
-    got = {(r.g, r.o): r.pv for r in previous_value(df, ["g"], ["o"], "v", "pv", width=50).collect()}
+    got = {(r.g, r.o): r.pv for r in previous_value(df, ["g"], ["o"], "v", "pv", width=width).collect()}
     for g, o, _ in rows:
         earlier = sorted((o2, v) for g2, o2, v in rows if g2 == g and o2 < o)
         assert got[(g, o)] == (earlier[-1][1] if earlier else None)

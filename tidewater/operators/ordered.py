@@ -5,8 +5,10 @@ task; one with no key at all runs on one task for the whole table.  The
 scans here cut each key's order range into fixed-width buckets
 (``order div width``), so a window group never holds more than ``width``
 distinct order values.  Each bucket then takes a carry-in from the buckets
-before it, computed on a per-bucket summary whose size is the number of
-non-empty buckets, not the number of rows.
+before it, computed by the same scan over the per-bucket summaries with
+buckets 2**16 times wider; after three levels a key has at most 2**16
+summaries left for the 64-bit range, so even sparse order values never
+gather in one task.
 """
 
 from __future__ import annotations
@@ -24,37 +26,66 @@ def _bucket(order: str, width: int):
     return F.expr(f"`{order}` div {int(width)}")
 
 
+def _names(width: int, *names: str) -> tuple[str, ...]:
+    level = width.bit_length()
+    return tuple(f"_{n}{level}" for n in names)
+
+
+def _wider(width: int) -> int:
+    return min(width * DEFAULT_WIDTH, 1 << 62)
+
+
+def _bounded(rows_from_width: int | None) -> bool:
+    """Rows that are per-bucket summaries of buckets at least 2**48 wide
+    number at most 2**16 per group: one task can order them."""
+    return rows_from_width is not None and rows_from_width >= 1 << 48
+
+
 def prior_max(df: DataFrame, group: Sequence[str], order: str, value: str, out: str,
-              width: int = DEFAULT_WIDTH) -> DataFrame:
+              width: int = DEFAULT_WIDTH, _rows_from_width: int | None = None) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows of the same group with a
     lower ``order`` (NULL for the first).  ``order`` must be unique within a
-    group."""
+    group.
+
+    The carry into a bucket (the maximum over all earlier buckets) is the
+    same scan over the per-bucket summaries with buckets 2**16 times wider,
+    so no window ever holds more than a bucket's rows."""
     group = list(group)
-    b = df.withColumn("_bucket", _bucket(order, width))
-    w = Window.partitionBy(*group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    inner = b.withColumn("_inner", F.max(value).over(w))
-    summary = b.groupBy(*group, "_bucket").agg(F.max(value).alias("_bmax"))
-    wb = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*group, "_bucket", F.max("_bmax").over(wb).alias("_carry"))
-    joined = inner.join(carry, on=[*group, "_bucket"], how="left")
-    return joined.withColumn(out, F.greatest("_inner", "_carry")).drop("_bucket", "_inner", "_carry")
+    frame = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    if _bounded(_rows_from_width):
+        return df.withColumn(out, F.max(value).over(frame))
+    bucket, inner_c, bmax, bord, carry_c = _names(width, "bucket", "inner", "bmax", "bord", "carry")
+    b = df.withColumn(bucket, _bucket(order, width))
+    w = Window.partitionBy(*group, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = b.withColumn(inner_c, F.max(value).over(w))
+    summary = b.groupBy(*group, bucket).agg(F.max(value).alias(bmax), F.max(order).alias(bord))
+    scanned = prior_max(summary, group, bord, bmax, carry_c, _wider(width), _rows_from_width=width)
+    joined = inner.join(scanned.select(*group, bucket, carry_c), on=[*group, bucket], how="left")
+    return joined.withColumn(out, F.greatest(inner_c, carry_c)).drop(bucket, inner_c, carry_c)
 
 
 def previous_value(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str,
-                   width: int = DEFAULT_WIDTH) -> DataFrame:
+                   width: int = DEFAULT_WIDTH, _rows_from_width: int | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the row just before in the same group, by
     ``order`` (a numeric first column, then tie breakers); NULL for the
-    first row of a group."""
+    first row of a group.
+
+    The carry into a bucket (the last value of the previous non-empty
+    bucket) is the same scan over the per-bucket summaries with buckets
+    2**16 times wider, so no window ever holds more than a bucket's rows."""
     group, order = list(group), list(order)
-    b = df.withColumn("_bucket", _bucket(order[0], width))
-    w = Window.partitionBy(*group, "_bucket").orderBy(*order)
-    inner = b.withColumn("_inner", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
-    summary = b.groupBy(*group, "_bucket").agg(F.max_by(F.col(value), F.struct(*order)).alias("_last"))
-    wb = Window.partitionBy(*group).orderBy("_bucket")
-    carry = summary.select(*group, "_bucket", F.lag("_last").over(wb).alias("_carry"))
-    joined = inner.join(carry, on=[*group, "_bucket"], how="left")
-    result = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_inner"))
-    return joined.withColumn(out, result).drop("_bucket", "_inner", "_first", "_carry")
+    if _bounded(_rows_from_width):
+        return df.withColumn(out, F.lag(value).over(Window.partitionBy(*group).orderBy(*order)))
+    bucket, inner_c, first_c, last_c, bord, carry_c = _names(width, "bucket", "inner", "first", "last", "bord", "carry")
+    b = df.withColumn(bucket, _bucket(order[0], width))
+    w = Window.partitionBy(*group, bucket).orderBy(*order)
+    inner = b.withColumn(inner_c, F.lag(value).over(w)).withColumn(first_c, F.row_number().over(w) == 1)
+    summary = b.groupBy(*group, bucket).agg(F.max_by(F.col(value), F.struct(*order)).alias(last_c),
+                                            F.max(order[0]).alias(bord))
+    scanned = previous_value(summary, group, [bord], last_c, carry_c, _wider(width), _rows_from_width=width)
+    joined = inner.join(scanned.select(*group, bucket, carry_c), on=[*group, bucket], how="left")
+    result = F.when(F.col(first_c), F.col(carry_c)).otherwise(F.col(inner_c))
+    return joined.withColumn(out, result).drop(bucket, inner_c, first_c, carry_c)
 
 
 def next_value(df: DataFrame, order: str, out: str, width: int = DEFAULT_WIDTH,
@@ -68,15 +99,13 @@ def next_value(df: DataFrame, order: str, out: str, width: int = DEFAULT_WIDTH,
     ``2**16`` times wider.  Each level divides the 64-bit range again, so
     after three levels at most 2**16 bucket minima remain, and only those
     are ordered in a single task."""
-    if _rows_from_width is not None and _rows_from_width >= 1 << 48:
-        # At most 2**64 / 2**48 rows: one task can order them.
+    if _bounded(_rows_from_width):
         return df.withColumn(out, F.lead(order).over(Window.orderBy(order)))
-    level = width.bit_length()
-    bucket, inner_c, bmin, carry_c = (f"_bucket{level}", f"_inner{level}", f"_bmin{level}", f"_carry{level}")
+    bucket, inner_c, bmin, carry_c = _names(width, "bucket", "inner", "bmin", "carry")
     b = df.withColumn(bucket, _bucket(order, width))
     inner = b.withColumn(inner_c, F.lead(order).over(Window.partitionBy(bucket).orderBy(order)))
     summary = b.groupBy(bucket).agg(F.min(order).alias(bmin))
-    scanned = next_value(summary, bmin, carry_c, min(width * DEFAULT_WIDTH, 1 << 62), _rows_from_width=width)
+    scanned = next_value(summary, bmin, carry_c, _wider(width), _rows_from_width=width)
     joined = inner.join(scanned.select(bucket, carry_c), on=bucket, how="left")
     return joined.withColumn(out, F.coalesce(inner_c, carry_c)).drop(bucket, inner_c, carry_c)
 
