@@ -29,10 +29,19 @@ def measured_bytes(df: DataFrame) -> int:
     return int(total or 0)
 
 
+def fits_broadcast(dim: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> bool:
+    """Whether the dimension's measured size is under the broadcast limit."""
+    return measured_bytes(dim) <= broadcast_limit
+
+
 def lookup_join(events: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left",
-                broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+                broadcast_limit: int = DEFAULT_BROADCAST_LIMIT, broadcast: bool | None = None) -> DataFrame:
     """Join events to every matching dimension row (``how`` defaults to left:
-    unmatched events are kept with NULL dimension columns)."""
-    if measured_bytes(dim) <= broadcast_limit:
+    unmatched events are kept with NULL dimension columns).  ``broadcast``
+    is a decision already taken with :func:`fits_broadcast` for this
+    dimension; by default the dimension is measured now."""
+    if broadcast is None:
+        broadcast = fits_broadcast(dim, broadcast_limit)
+    if broadcast:
         dim = F.broadcast(dim)
     return events.join(dim, on=list(on), how=how)

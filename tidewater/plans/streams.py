@@ -21,6 +21,7 @@ from tidewater.functions import telemetry as T
 from tidewater.functions.time import utc_instant
 from tidewater.operators import changelog as C
 from tidewater.operators import generators
+from tidewater.operators.lookup import fits_broadcast
 from tidewater.operators.ordered import with_row_index
 from tidewater.plans import monitoring, shopping, telemetry
 from tidewater.plans.monitoring import frequent_values, unwrapped_messages
@@ -450,15 +451,15 @@ def status_upsert_batch_replay(spark: SparkSession, data_dir: str, batch_rows: i
     n = _batches_on_disk(read_table(spark, data_dir, "telemetry_msgs"), batch_rows, path)
     table = jobs.status_table(spark, f"{run}/status")
 
-    def dim() -> DataFrame:
-        return read_table(spark, data_dir, "vin_brands")
-
+    dim = read_table(spark, data_dir, "vin_brands")
+    # The dimension does not change during the replay: size it once.
+    small = fits_broadcast(jobs.brands_by_vin(dim))
     for b in range(n):
-        table.merge(jobs.enrich_status(_batch(spark, path, b), dim()), b)
+        table.merge(jobs.enrich_status(_batch(spark, path, b), dim, small), b)
     if n:
         # Merge one batch a second time, as a redelivery would.
         again = n // 2
-        table.merge(jobs.enrich_status(_batch(spark, path, again), dim()), again, source="redelivery")
+        table.merge(jobs.enrich_status(_batch(spark, path, again), dim, small), again, source="redelivery")
     return _read(spark, table, STATUS_DDL)
 
 

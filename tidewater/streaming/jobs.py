@@ -149,16 +149,21 @@ def status_combine(rows: DataFrame) -> DataFrame:
     return status_reducer(None, rows)
 
 
-def enrich_status(batch: DataFrame, dimension: DataFrame) -> DataFrame:
+def enrich_status(batch: DataFrame, dimension: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Decode a batch, keep the latest message per vin within it and look
-    up its brand (highest dimension id) as the dimension stands now."""
+    up its brand (highest dimension id) as the dimension stands now.
+    ``broadcast`` passes on a size decision already taken for the brands."""
     d = T.decode(without_control(batch), keep=["kafka_partition", "msg_offset", "msg_ts"])
     d = d.where((F.col("kind") == "object") & F.col("vin").isNotNull()).select(
         *MESSAGE_KEY, "msg_ts", "num", "ts", "vin",
         F.col("statusKeyValueMap.f1").alias("f1"), F.col("statusKeyValueMap.f2").alias("f2"))
     latest = latest_by_key(d, ["vin"], LATEST_ORDER, ["f1", "f2", "ts", "num", "msg_ts", "kafka_partition", "msg_offset"])
-    brands = latest_by_key(dimension.where(F.col("vin").isNotNull()), ["vin"], ["id"], ["brand_name"])
-    return lookup_join(latest, brands, ["vin"]).select(*STATUS_COLUMNS)
+    return lookup_join(latest, brands_by_vin(dimension), ["vin"], broadcast=broadcast).select(*STATUS_COLUMNS)
+
+
+def brands_by_vin(dimension: DataFrame) -> DataFrame:
+    """One brand per vin: that of the dimension row with the highest id."""
+    return latest_by_key(dimension.where(F.col("vin").isNotNull()), ["vin"], ["id"], ["brand_name"])
 
 
 FLAT_COLUMNS = ["vin", "f1", "f2", "f3", "ts", "num", "msg_ts", "kafka_partition", "msg_offset"]
