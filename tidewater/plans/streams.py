@@ -196,6 +196,7 @@ def _publish_in_slices(spark: SparkSession, rows: DataFrame, time_col: str, slic
     bounds = rows.agg(F.min(time_col), F.max(time_col)).first()
     lo, hi = bounds[0], bounds[1]
     if lo is None:
+        topic.publish(rows)          # nothing to publish, but the topic exists
         return topic
     step = (hi - lo) / slices
     n = _files_per_slice(spark)
