@@ -80,3 +80,19 @@ def test_kth_smallest_with_repeats(spark):
     df = spark.createDataFrame([(v,) for v in values], "x bigint")
     assert [exact_kth_smallest(df, "x", k) for k in range(1, 8)] == sorted(values)
     assert exact_kth_smallest(df, "x", 8) is None
+
+
+def test_kafka_rows_become_topic_rows(spark):
+    import datetime as dt
+
+    from tidewater.functions import telemetry as T
+    from tidewater.sources.topics import TOPIC_COLUMNS, from_kafka_rows
+    # Rows shaped like Spark's Kafka source; the message is made up for the test.
+    kafka = spark.createDataFrame(
+        [(None, bytearray(b'{"vin":"V1","ts":5}'), "telemetry", 3, 42, dt.datetime(2026, 3, 2), 0),
+         (None, None, "telemetry", 3, 43, dt.datetime(2026, 3, 2), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    rows = from_kafka_rows(kafka)
+    assert rows.columns == TOPIC_COLUMNS
+    decoded = {r.msg_offset: (r.kind, r.vin, r.ts) for r in T.decode(rows).collect()}
+    assert decoded == {42: ("object", "V1", 5), 43: ("null_value", None, None)}
