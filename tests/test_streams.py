@@ -133,3 +133,20 @@ def test_merge_on_read_equals_one_pass(spark, odd_dir, compact_every):
     assert sorted(table.read().collect()) == want
     again = jobs.replica_table(spark, f"{run}/replica", compact_every=compact_every)
     assert sorted(again.read().collect()) == want
+
+
+def test_fail_on_bad_stops_the_stream(spark):
+    # Made-up envelopes: one readable, one truncated.
+    rows = spark.createDataFrame(
+        [(0, 0, '{"value":[{"name":"a"}]}'), (0, 1, '{"value":[{"na')],
+        "kafka_partition int, msg_offset bigint, value string").withColumn("msg_ts", F.current_timestamp())
+    run = run_dir(spark, "test_fail_on_bad")
+    topic = FileTopic(spark, f"{run}/topic")
+    topic.publish(rows)
+    table = AppendTable(spark, f"{run}/table", ["kafka_partition", "msg_offset"])
+    rejects = AppendTable(spark, f"{run}/rejects", ["kafka_partition", "msg_offset"])
+    with pytest.raises(Exception) as err:
+        jobs.run(topic.read_stream(), f"{run}/cp",
+                 jobs.envelope_load_handler(table, rejects, console=False, fail_on_bad=True))
+    assert "offset 1" in str(err.value)
+    assert table.read() is None

@@ -70,6 +70,18 @@ def run(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None
     return q
 
 
+class BadRecords(Exception):
+    """Raised by a handler told to fail on undecodable messages."""
+
+
+def fail_if_any(bad: DataFrame, what: str) -> None:
+    """Stop the stream when ``bad`` holds a row, naming one of them."""
+    first = bad.limit(1).collect()
+    if first:
+        r = first[0]
+        raise BadRecords(f"{what}: message at partition {r['kafka_partition']}, offset {r['msg_offset']}")
+
+
 # --- topic readers ---------------------------------------------------------
 
 def record_messages(table: AppendTable, extra: dict | None = None, text: str | None = None,
@@ -195,14 +207,17 @@ def telemetry_rejects(batch: DataFrame) -> DataFrame:
 
 
 def status_upsert_handler(table: KeyedTable, dimension_loader: Callable[[], DataFrame],
-                          rejects: AppendTable | None = None):
+                          rejects: AppendTable | None = None, fail_on_bad: bool = False):
     """foreachBatch handler of the status upsert: bad messages to
-    ``rejects``, enriched latest rows merged into ``table``.  The dimension
-    is loaded per batch, so a batch sees the dimension as it stands when
-    the batch runs and later changes never revise earlier rows."""
+    ``rejects`` (or, with ``fail_on_bad``, the stream stops at the first
+    one), enriched latest rows merged into ``table``.  The dimension is
+    loaded per batch, so a batch sees the dimension as it stands when the
+    batch runs and later changes never revise earlier rows."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            if fail_on_bad:
+                fail_if_any(telemetry_rejects(batch), "undecodable telemetry")
             if rejects is not None:
                 rejects.append(telemetry_rejects(batch), batch_id)
             table.merge(enrich_status(batch, dimension_loader()), batch_id)
@@ -282,13 +297,16 @@ def flat_status_table(spark: SparkSession, path: str, compact_every: int = 8) ->
 # --- envelopes ------------------------------------------------------------------
 
 def envelope_load_handler(table: AppendTable, rejects: AppendTable, console: bool = True,
-                          printed: AppendTable | None = None):
+                          printed: AppendTable | None = None, fail_on_bad: bool = False):
     """foreachBatch handler: readable envelopes to ``table`` (printed as
-    labelled text), unreadable ones to ``rejects``.  The batch is computed
-    once and shared by both sinks."""
+    labelled text), unreadable ones to ``rejects`` (or, with
+    ``fail_on_bad``, the stream stops at the first one, loading nothing of
+    the batch).  The batch is computed once and shared by both sinks."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         u = E.unwrap(without_control(batch), keep=["kafka_partition", "msg_offset", "msg_ts"]).persist()
         try:
+            if fail_on_bad:
+                fail_if_any(u.where(~F.col("ok")), "unreadable envelope")
             good = u.where(F.col("ok")).select(*MESSAGE_KEY, *E.MONITORING_FIELDS)
             table.append(good, batch_id)
             rejects.append(u.where(~F.col("ok")).select(*MESSAGE_KEY, "msg_ts", "reason"), batch_id)
