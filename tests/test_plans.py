@@ -15,7 +15,7 @@ BATCH = [f for m in (telemetry, shopping, monitoring, changes, topics)
          and n not in {"frequent_values", "median_seq", "insert_by_position", "monitoring_generate",
                        "counter_generate", "messages_rebalance"}]
 
-# The gap report orders at most 2**16 bucket minima (of buckets 2**48 wide)
+# The gap report orders at most 2**22 bucket minima (of buckets 2**42 wide)
 # in a single task.
 SINGLE_PARTITION_OK = {"counter_gap_report"}
 

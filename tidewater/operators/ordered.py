@@ -6,7 +6,7 @@ scans here cut each key's order range into fixed-width buckets
 (``order div width``), so a window group never holds more than ``width``
 distinct order values.  Each bucket then takes a carry-in from the buckets
 before it, computed by the same scan over the per-bucket summaries with
-buckets 2**16 times wider; after three levels a key has at most 2**16
+buckets 2**21 times wider; after two levels a key has at most 2**22
 summaries left for the 64-bit range, so even sparse order values never
 gather in one task.
 """
@@ -18,7 +18,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-DEFAULT_WIDTH = 1 << 16
+# Order values per window group at each level, and the point where the
+# remaining per-bucket summaries are few enough (at most 2**22 per group
+# over the 64-bit range) to order in one task.
+DEFAULT_WIDTH = 1 << 21
+BOUNDED_FROM_WIDTH = 1 << 42
 
 
 def _bucket(order: str, width: int):
@@ -36,9 +40,9 @@ def _wider(width: int) -> int:
 
 
 def _bounded(rows_from_width: int | None) -> bool:
-    """Rows that are per-bucket summaries of buckets at least 2**48 wide
-    number at most 2**16 per group: one task can order them."""
-    return rows_from_width is not None and rows_from_width >= 1 << 48
+    """Rows that are per-bucket summaries of buckets at least 2**42 wide
+    number at most 2**22 per group: one task can order them."""
+    return rows_from_width is not None and rows_from_width >= BOUNDED_FROM_WIDTH
 
 
 def prior_max(df: DataFrame, group: Sequence[str], order: str, value: str, out: str,
@@ -48,7 +52,7 @@ def prior_max(df: DataFrame, group: Sequence[str], order: str, value: str, out:
     group.
 
     The carry into a bucket (the maximum over all earlier buckets) is the
-    same scan over the per-bucket summaries with buckets 2**16 times wider,
+    same scan over the per-bucket summaries with buckets 2**21 times wider,
     so no window ever holds more than a bucket's rows."""
     group = list(group)
     frame = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -72,7 +76,7 @@ def previous_value(df: DataFrame, group: Sequence[str], order: Sequence[str], va
 
     The carry into a bucket (the last value of the previous non-empty
     bucket) is the same scan over the per-bucket summaries with buckets
-    2**16 times wider, so no window ever holds more than a bucket's rows."""
+    2**21 times wider, so no window ever holds more than a bucket's rows."""
     group, order = list(group), list(order)
     if _bounded(_rows_from_width):
         return df.withColumn(out, F.lag(value).over(Window.partitionBy(*group).orderBy(*order)))
@@ -96,10 +100,11 @@ def next_value(df: DataFrame, order: str, out: str, width: int = DEFAULT_WIDTH,
     Rows are bucketed by ``order div width`` and scanned within buckets; the
     next value after a bucket is the least value of the next non-empty
     bucket, found by the same scan over the per-bucket minima with buckets
-    ``2**16`` times wider.  Each level divides the 64-bit range again, so
-    after three levels at most 2**16 bucket minima remain, and only those
-    are ordered in a single task."""
+    ``2**21`` times wider.  Each level divides the 64-bit range again, so
+    after two levels at most 2**22 bucket minima remain, and only those are
+    ordered in a single task."""
     if _bounded(_rows_from_width):
+        # A bounded number of bucket minima: one task orders them.
         return df.withColumn(out, F.lead(order).over(Window.orderBy(order)))
     bucket, inner_c, bmin, carry_c = _names(width, "bucket", "inner", "bmin", "carry")
     b = df.withColumn(bucket, _bucket(order, width))
