@@ -126,3 +126,31 @@ def test_station_report_types(spark):
     assert str(r.entry_time) == "2022-08-29 10:00:00" and r.update_time is None and r.rksj is None
     assert list(r.problems) == ["code_manual_type", "longitude", "rksj", "update_time"]
     assert list(out[1].problems) == ["bad_envelope"] and list(out[2].problems) == ["bad_envelope"]
+
+
+def test_telemetry_number_boundaries(spark):
+    # Made-up messages probing integer and type boundaries.
+    values = [
+        '{"vin":"a","ts":-1,"num":9223372036854775807,"statusKeyValueMap":{"f2":2147483647,"f3":-0.0}}',
+        '{"vin":"b","ts":9223372036854775808,"statusKeyValueMap":{"f2":2147483648,"f3":1e308}}',
+        '{"vin":"c","ts":1.5e3,"statusKeyValueMap":{"f2":-2147483648,"f3":true,"f1":{"x":1}}}',
+        '{"vin":true,"statusKeyValueMap":{"f1":["stop"],"f2":null}}',
+    ]
+    out = {r.msg_offset: r for r in T.decode(_topic(spark, values)).collect()}
+    assert (out[0].ts, out[0].num, out[0].statusKeyValueMap.f2) == (-1, 9223372036854775807, 2147483647)
+    assert (out[1].ts, out[1].statusKeyValueMap.f2, out[1].statusKeyValueMap.f3) == (None, None, 1e308)
+    assert (out[2].ts, out[2].statusKeyValueMap.f2, out[2].statusKeyValueMap.f3) == (None, -2147483648, None)
+    assert out[2].statusKeyValueMap.f1 is None
+    assert out[3].vin is None and out[3].statusKeyValueMap.asDict() == {"f1": None, "f2": None, "f3": None}
+    rt = T.decode(_topic(spark, values)).select(T.rowtime_seconds(F.col("ts")).cast("string")).collect()
+    assert rt[0][0] == "1969-12-31 23:59:59" and rt[1][0] is None
+
+
+def test_shopping_lines_with_unusual_text(spark):
+    # Made-up lines: Chinese name, tab in the gender, only commas, sign only.
+    values = ["小雨_1,female,3", "a,\tfemale,4", ",,,", "a,b,+", "a,b,-0", "a,b,9" + "0" * 12]
+    out = D.parse_lines(_topic(spark, values)).orderBy("msg_offset").collect()
+    got = [(r.name, r.sexy, r.shoppingTime, r.error) for r in out]
+    assert got == [("小雨_1", "female", 3, None), ("a", "\tfemale", 4, None),
+                   (None, None, None, "not_integer"), (None, None, None, "not_integer"),
+                   ("a", "b", 0, None), (None, None, None, "out_of_range")]
