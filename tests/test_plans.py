@@ -29,3 +29,12 @@ def test_plan_stays_on_the_jvm(spark, small_dir, query):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     if query.__name__ not in SINGLE_PARTITION_OK:
         assert "SinglePartition" not in plan
+
+
+def test_filters_and_columns_reach_the_scan(spark, small_dir):
+    as_of = changes.replica_as_of_seq(spark, small_dir, seq=2000)
+    plan = as_of._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(seq), LessThanOrEqual(seq,2000)]" in plan
+    joined = telemetry.brand_lookup_join(spark, small_dir)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<kafka_partition:int,msg_offset:bigint,value:string>" in plan
