@@ -33,12 +33,14 @@ def words(text: Column, separator: str = SPACE) -> Column:
 
 
 def windows(items: Column, width: int) -> Column:
-    """A 64-bit hash for each run of ``width`` consecutive items.
-
-    Items are picked one by one: ``slice`` copies the whole array each time."""
-    runs = F.transform(F.sequence(F.lit(0), F.size(items) - width),
-                       lambda i: F.xxhash64(*[F.get(items, i + k) for k in range(width)]))
-    return F.when(F.size(items) >= width, runs).otherwise(F.array().cast("array<bigint>"))
+    """A 64-bit hash for each run of ``width`` consecutive items.  Items are picked
+    one by one, as ``slice`` copies the whole array each time."""
+    def hashes(x: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(0), F.size(x) - width),
+                           lambda i: F.xxhash64(*[F.get(x, i + k) for k in range(width)]))
+        return F.when(F.size(x) >= width, runs).otherwise(F.array().cast("array<bigint>"))
+
+    return let(items, hashes)
 
 
 def covered(starts: Column, width: int) -> Column:
