@@ -107,7 +107,10 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, text.encode().split())) if self.by_word else self._encode(text)
 
 
-encoder = lru_cache(1)(Encoder)
+@lru_cache(1)
+def encoder(path: str) -> Encoder:
+    """The tokenizer's encoder, made once per worker."""
+    return Encoder(path)
 
 
 def vocabulary_bits(tokenizer_file: str, end_id: int = END_ID) -> int:
