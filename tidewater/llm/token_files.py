@@ -26,6 +26,7 @@ import json
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -47,7 +48,9 @@ END_ID = 2
 #: Encoded words that a worker remembers, about 150 bytes each.
 WORD_MEMORY = 1_000_000
 #: Texts whose encodings show whether a tokenizer works word by word.
-PROBES = ("of the, of.", "The  THE\n\nthe", "a, b. c,\td.", "the end.\x0b\x0cOf")
+PROBES = ("of the, of. né, né", "The  THE\n\nthe", "a, b. c,\td.", "the end.\x0b\x0cOf")
+#: Words in small letters, which most tokenizers hand to their model as they are.
+PLAIN_PROBES = ("the", "of", "tokenization", "qxzvjk")
 
 FILES = pa.schema([("path", pa.string()), ("first", pa.int64()), ("documents", pa.int64()), ("ids", pa.int64())])
 FILES_DDL = "path string, first long, documents long, ids long"
@@ -81,19 +84,28 @@ class Encoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model, self.plain = self.tokenizer.model, False
         self.by_word = all(self._encode(p) == b"".join(map(self._word, p.encode().split())) for p in PROBES)
+        self.plain = self.by_word and all(self._encode(w) == self._merge(w) for w in PLAIN_PROBES)
         self.clear()
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _merge(self, word: str) -> bytes:
+        """The model's ids, without the steps before it."""
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
 
     def _word(self, word: bytes) -> bytes:
         """A capital and one comma or full stop after letters are encoded
         apart, so that fewer different words reach the tokenizer."""
-        if len(word) > 1 and word[-1:] in b",." and word[:-1].isalpha():
+        if len(word) > 1 and word[-1:] in b",." and word[:-1].decode().isalpha():
             return self[word[:-1]] + self[word[-1:]]
         lower = word.lower() if word.isascii() else word
-        return self[lower] if lower != word else self._encode(word.decode())
+        if lower != word:
+            return self[lower]
+        plain = self.plain and word.isalpha()
+        return (self._merge if plain else self._encode)(word.decode())
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self._word(word)
