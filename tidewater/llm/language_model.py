@@ -22,11 +22,14 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -40,13 +43,15 @@ FOLDS, HELD_OUT_FOLD = 5, 1
 #: Words that make up at least this share of all tokens go to every task.
 #: There can't be more than a million of them.
 COMMON_SHARE = 1e-6
-COMMON_LENGTH = 64
 #: Added to each piece's expected count.
 PIECE_PRIOR = 0.1
-END = 0
 
-SCORED = pa.schema([("word", pa.string()), ("trained", pa.int64()), ("seen", pa.int64()), ("score", pa.float64())])
-SCORED_DDL = "word string, trained long, seen long, score double"
+SCORED = pa.schema([("token", pa.int64()), ("trained", pa.int64()), ("seen", pa.int64()), ("score", pa.float64())])
+SCORED_DDL = "token long, trained long, seen long, score double"
+SUMS = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("words", pa.int64()),
+                  ("known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
+SUMS_DDL = ("row long, doc_id long, held_out boolean, words long, known long, base double, score double, "
+            "rare array<long>")
 EXPECTED = pa.schema([("piece", pa.int64()), ("expected", pa.float64())])
 
 
@@ -86,6 +91,23 @@ class Lattice:
                 found.append((start, start + 1, sum(logs[i] for i in spelt), spelt))
         return found
 
+    def log_probability(self, text: str, weights: dict[str, float], logs: list[float]) -> float:
+        """The forward recursion over all cuts of ``text``.  ``weights`` has
+        each piece's log probability, and minus infinity for a mere beginning."""
+        length = len(text)
+        reached = [0.0] + [-math.inf] * length
+        for start in range(length):
+            here = reached[start]
+            if weights.get(text[start], -math.inf) == -math.inf:
+                reached[start + 1] = _add(reached[start + 1], here + sum(logs[self.bytes[b]] for b in text[start].encode()))
+            for end in range(start + 1, length + 1):
+                weight = weights.get(text[start:end])
+                if weight is None:
+                    break
+                if weight != -math.inf:
+                    reached[end] = _add(reached[end], here + weight)
+        return reached[-1]
+
 
 def _add(a: float, b: float) -> float:
     """log(exp(a) + exp(b))."""
@@ -144,28 +166,47 @@ def fit_pieces(vocabulary: DataFrame, ends: int, piece_file: str) -> tuple[list[
 
 
 def score_words(vocabulary: DataFrame, logs: list[float], piece_file: str) -> DataFrame:
-    """``vocabulary`` with each word's log10 probability."""
+    """Each word's hash, counts and log10 probability."""
     shared = vocabulary.sparkSession.sparkContext.broadcast(logs)  # one number per piece
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, logs = lattice(piece_file), shared.value
+        weights = {text: logs[piece] if piece >= 0 else -math.inf for text, piece in own.pieces.items()}
         for part in parts:
-            texts = [SPACE_MARK + word for word in part["word"].to_pylist()]
-            scores = [forward(own.arcs(t, logs), len(t))[-1] / math.log(10) for t in texts]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())], schema=SCORED)
+            known = part["word"].to_pylist()
+            tokens = np.fromiter((xxhash.xxh3_64_intdigest(w.encode()) for w in known), np.uint64, len(known)).view(np.int64)
+            scores = [own.log_probability(SPACE_MARK + w, weights, logs) / math.log(10) for w in known]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(tokens), part["trained"], part["seen"], pa.array(scores, pa.float64())], schema=SCORED)
 
     return vocabulary.select("word", "trained", "seen").mapInArrow(score, SCORED_DDL)
 
 
-def _tokens(text: Column) -> Column:
-    """A hash for each word, then ``END``."""
-    return F.concat(F.transform(words(fold_case(text)), lambda w: F.xxhash64(w)), F.array(F.lit(END).cast("bigint")))
+def _looked_up(common: tuple[np.ndarray, ...]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that sums the scores of common words and lists the others."""
+    keys, known, base, score = common
+
+    def task(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        for part in parts:
+            tokens = [text.as_py().lower().split() for text in part["text"]]
+            sizes = np.array([len(t) for t in tokens], np.int64)
+            token = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(tokens)), np.uint64, sizes.sum()).view(np.int64)
+            owner = np.repeat(np.arange(len(tokens)), sizes)
+            at = np.minimum(np.searchsorted(keys, token), len(keys) - 1)
+            hit = keys[at] == token
+
+            def sums(values: np.ndarray) -> np.ndarray:
+                return np.bincount(owner[hit], values[at[hit]], len(tokens))
 
+            ends = np.concatenate([[0], np.cumsum(np.bincount(owner[~hit], minlength=len(tokens)))])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row + np.arange(len(tokens))), part["doc_id"], part["held_out"], pa.array(sizes),
+                pa.array(sums(known).astype(np.int64)), pa.array(sums(base)), pa.array(sums(score)),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(token[~hit]))], schema=SUMS)
+            row += len(tokens)
 
-def _sums(tokens: DataFrame) -> DataFrame:
-    return tokens.groupBy("doc_id", "text_hash", "held_out").agg(
-        F.count("*").alias("n"), F.count_if(F.col("trained") > 0).alias("known"),
-        F.count_if(F.col("token") == END).alias("copies"), F.sum("base").alias("base"), F.sum("score").alias("score"))
+    return task
 
 
 def score_documents(docs: DataFrame, held_out: Column, piece_file: str) -> DataFrame:
@@ -182,27 +223,27 @@ def score_documents(docs: DataFrame, held_out: Column, piece_file: str) -> DataF
     ends = rows.where(~F.col("held_out")).count()
     total = vocabulary.agg(F.sum("trained"), F.count_if(F.col("trained") > 0), F.sum("seen")).first()
     train_tokens, distinct, seen = (total[0] or 0) + ends, total[1] + (ends > 0), total[2] or 0
+    unit = train_tokens + 0.5 * (distinct + 1)
 
     logs, end_log = fit_pieces(vocabulary, ends, piece_file)
     score_words(vocabulary, logs, piece_file).write.parquet(f"{folder}/scores")
-    base = F.log10((F.col("trained") + 0.5) / F.lit(train_tokens + 0.5 * (distinct + 1)))
     scores = spark.read.schema(SCORED_DDL).parquet(f"{folder}/scores").select(
-        F.xxhash64("word").alias("token"), "trained", base.alias("base"), "score",
-        ((F.col("seen") >= COMMON_SHARE * seen) & (F.octet_length("word") <= COMMON_LENGTH)).alias("common"))
-    end = spark.range(1).select(F.lit(END).cast("bigint").alias("token"), F.lit(ends).cast("bigint").alias("trained")).select(
-        "token", "trained", base.alias("base"), F.lit(end_log / math.log(10)).alias("score"))
-    common = F.broadcast(scores.where("common").drop("common").union(end))
-
-    tokens = rows.select("doc_id", F.xxhash64("text").alias("text_hash"), "held_out",
-                         F.explode(_tokens(F.col("text"))).alias("token"))
-    rare = tokens.join(common, "token", "left_anti").join(scores.where("not common").drop("common"), "token")
-    parts = _sums(tokens.join(common, "token")).union(_sums(rare))
-    sums = parts.groupBy("doc_id", "text_hash", "held_out").agg(*[F.sum(c).alias(c) for c in parts.columns[3:]])
-    share = {c: F.col(c) / F.col("copies") for c in ("n", "known", "base", "score")}  # equal rows were summed
-    return sums.select(
-        "doc_id", "held_out", share["n"].cast("bigint").alias("n_tokens"), share["known"].cast("bigint").alias("n_known"),
-        F.lit(train_tokens).cast("bigint").alias("train_tokens"), share["base"].alias("base_score"), share["score"].alias("score"),
-        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).drop("_copy")
+        "token", (F.col("trained") > 0).cast("long").alias("known"), F.log10((F.col("trained") + 0.5) / F.lit(unit)).alias("base"),
+        "score", (F.col("seen") >= COMMON_SHARE * seen).alias("common"))
+    common = scores.where("common").drop("common").toArrow().sort_by("token")  # at most a million rows of 32 bytes
+    arrays = tuple(np.append(common[c].to_numpy(), common[c].type.to_pandas_dtype()(0)) for c in common.column_names)
+    arrays[0][-1] = np.iinfo(np.int64).max
+
+    texts = rows.select("doc_id", "held_out", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    texts.mapInArrow(_looked_up(arrays), SUMS_DDL).write.parquet(f"{folder}/sums")
+    sums = spark.read.schema(SUMS_DDL).parquet(f"{folder}/sums")
+    rare = (sums.select("row", F.explode("rare").alias("token")).join(scores.where("not common"), "token")
+            .groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")]))
+    both = {c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0)) for c in ("known", "base", "score")}
+    return sums.drop("rare").join(rare, "row", "left").select(
+        "doc_id", "held_out", (F.col("words") + 1).alias("n_tokens"), (both["known"] + int(ends > 0)).alias("n_known"),
+        F.lit(train_tokens).cast("bigint").alias("train_tokens"), (both["base"] + math.log10((ends + 0.5) / unit)).alias("base_score"),
+        (both["score"] + end_log / math.log(10)).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str, piece_file: str | None = None) -> DataFrame:
