@@ -75,9 +75,9 @@ def _with_hits_by_table(docs: DataFrame, windows: DataFrame, count: int, widths:
         return F.filter(same, lambda h: h["items"].isNotNull()).cast(HITS)
 
     # The optimizer puts the table into the one place that names it, so no row carries it.
-    hits = let(F.col("_table"), lambda table: let(
+    hits = let(F.col("__table"), lambda table: let(
         normal_words(F.col("text")), lambda w: F.array_sort(F.concat(*[found(w, table, width) for width in widths]))))
-    return docs.withColumn("_table", _table(windows, slots)).withColumn("_hits", hits).drop("_table")
+    return docs.withColumn("__table", _table(windows, slots)).withColumn("__hits", hits).drop("__table")
 
 
 def _with_hits_by_join(docs: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
@@ -89,21 +89,21 @@ def _with_hits_by_join(docs: DataFrame, windows: DataFrame, widths: list[int]) -
             i.alias("start"), F.lit(width).alias("width"), F.xxhash64(*_run(F.col("w"), i, width)).alias("hash"),
             F.xxhash64(F.lit("check"), *_run(F.col("w"), i, width)).alias("check")))
 
-    rows = docs.withColumn("_text", F.md5("text"))
-    texts = rows.select("_text", "text").distinct().select("_text", normal_words(F.col("text")).alias("w"))
+    rows = docs.withColumn("__text", F.md5("text"))
+    texts = rows.select("__text", "text").distinct().select("__text", normal_words(F.col("text")).alias("w"))
     known = windows.select("width", "hash", F.xxhash64(F.lit("check"), "words").alias("check"), "items")
-    hits = (texts.select("_text", F.inline(F.concat(*map(runs, widths)))).join(known, ["width", "hash", "check"])
-            .groupBy("_text").agg(F.array_sort(F.collect_list(F.struct("start", "width", "items"))).alias("_hits")))
-    return rows.join(hits, "_text", "left").withColumn("_hits", F.coalesce("_hits", F.array().cast(HITS))).drop("_text")
+    hits = (texts.select("__text", F.inline(F.concat(*map(runs, widths)))).join(known, ["width", "hash", "check"])
+            .groupBy("__text").agg(F.array_sort(F.collect_list(F.struct("start", "width", "items"))).alias("__hits")))
+    return rows.join(hits, "__text", "left").withColumn("__hits", F.coalesce("__hits", F.array().cast(HITS))).drop("__text")
 
 
 def with_hits(docs: DataFrame, benchmark: DataFrame, table_windows: int = TABLE_WINDOWS) -> DataFrame:
-    """``docs`` with ``_hits``: the windows of benchmark items in each text,
+    """``docs`` with ``__hits``: the windows of benchmark items in each text,
     by first word, with their width and items."""
     windows = benchmark_windows(benchmark)
     sizes = {r["width"]: r["count"] for r in windows.groupBy("width").count().collect()}
     if not sizes:
-        return docs.withColumn("_hits", F.array().cast(HITS))
+        return docs.withColumn("__hits", F.array().cast(HITS))
     if sum(sizes.values()) > table_windows:
         return _with_hits_by_join(docs, windows, sorted(sizes))
     return _with_hits_by_table(docs, windows, sum(sizes.values()), sorted(sizes))
@@ -125,7 +125,7 @@ def spans(hits: Column) -> Column:
 
 def remove_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark window."""
-    return with_hits(docs, benchmark).where(F.size("_hits") == 0).drop("_hits")
+    return with_hits(docs, benchmark).where(F.size("__hits") == 0).drop("__hits")
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -134,22 +134,22 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     gap = r"\x00-/:-@\[-`{-\x7F"  # as NOT_WORD, but capitals are words here
     pieces = F.regexp_extract_all("text", F.lit(f"[{gap}]*[^{gap}]+"), F.lit(0))
     tail = F.regexp_extract("text", f"[{gap}]*$", 0)
-    clean = let(pieces, lambda p: let(spans(F.col("_hits")), lambda s: F.array_join(F.transform(
+    clean = let(pieces, lambda p: let(spans(F.col("__hits")), lambda s: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(p) - 1),
                        F.flatten(F.transform(s, lambda x: F.sequence(x["start"], x["end"] - 1)))),
         lambda k: F.get(p, k)), "")))
     return with_hits(docs, benchmark).withColumn(
-        "text", F.when(F.size("_hits") > 0, F.concat(clean, tail)).otherwise(F.col("text"))).drop("_hits")
+        "text", F.when(F.size("__hits") > 0, F.concat(clean, tail)).otherwise(F.col("text"))).drop("__hits")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words, words inside benchmark windows, and the items
     they come from."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    hit = let(spans(F.col("_hits")), lambda s: F.aggregate(s, F.lit(0), lambda n, x: n + x["end"] - x["start"]))
-    items = F.array_sort(F.array_distinct(F.flatten(F.transform("_hits", lambda h: h["items"]))))
+    hit = let(spans(F.col("__hits")), lambda s: F.aggregate(s, F.lit(0), lambda n, x: n + x["end"] - x["start"]))
+    items = F.array_sort(F.array_distinct(F.flatten(F.transform("__hits", lambda h: h["items"]))))
     return with_hits(documents(spark, data_dir), benchmark).select(
         "doc_id", F.size(normal_words(F.col("text"))).cast("bigint").alias("n_words"),
         hit.cast("bigint").alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
         F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
-        (F.size("_hits") > 0).alias("contaminated"), spans(F.col("_hits")).alias("spans"))
+        (F.size("__hits") > 0).alias("contaminated"), spans(F.col("__hits")).alias("spans"))

@@ -73,35 +73,35 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[Path, fl
     one row per leaf.  Where a leaf's budget ends is found by summing
     tokens over ranges of its order and then sorting one range of it."""
     key = ["doc_id"]
-    names = [f"_{name}" for name in levels]
-    rows = docs.withColumns({f"_{n}": F.coalesce(c.cast("string"), F.lit("(none)")) for n, c in levels.items()})
-    counted = rows.select(*names, *key, F.size(words(F.col("text"))).cast("bigint").alias("_tokens"))
-    supply = {tuple(r[n] for n in names): r["t"] for r in counted.groupBy(*names).agg(F.sum("_tokens").alias("t")).collect()}
+    names = [f"__level_{name}" for name in levels]
+    rows = docs.withColumns({f"__level_{n}": F.coalesce(c.cast("string"), F.lit("(none)")) for n, c in levels.items()})
+    counted = rows.select(*names, *key, F.size(words(F.col("text"))).cast("bigint").alias("__tokens"))
+    supply = {tuple(r[n] for n in names): r["t"] for r in counted.groupBy(*names).agg(F.sum("__tokens").alias("t")).collect()}
     total = sum(supply.values()) if total_tokens is None else total_tokens
     budgets = share_budget(total, {leaf: t * max_epochs for leaf, t in supply.items()}, weights) if supply else {}
     spark = docs.sparkSession
     plan = spark.createDataFrame(
         [(*leaf, int(tokens // max(supply[leaf], 1)), float(tokens % max(supply[leaf], 1))) for leaf, tokens in budgets.items()],
-        ", ".join(f"{n} string" for n in names) + ", _epochs int, _rest double")
+        ", ".join(f"{n} string" for n in names) + ", __epochs int, __rest double")
 
     width = 2**62 // RANGES
-    placed = (counted.join(F.broadcast(plan), names).where("_rest > 0")
-              .withColumn("_place", _place(F.col("_epochs"), seed, key))
-              .withColumn("_range", (F.col("_place") / width).cast("int")))
-    upto = Window.partitionBy(*names).orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
-    ranges = (placed.groupBy(*names, "_range", "_rest").agg(F.sum("_tokens").alias("t"))
-              .withColumn("_before", F.sum("t").over(upto) - F.col("t"))
-              .where("_before <= _rest and _before + t > _rest").select(*names, "_range", "_before"))
-    in_range = Window.partitionBy(*names).orderBy("_place").rangeBetween(Window.unboundedPreceding, 0)
-    cuts = (placed.join(F.broadcast(ranges), [*names, "_range"])
-            .withColumn("_sum", F.col("_before") + F.sum("_tokens").over(in_range))
-            .where("_sum > _rest").groupBy(*names).agg(F.min("_place").alias("_cut")))
+    placed = (counted.join(F.broadcast(plan), names).where("__rest > 0")
+              .withColumn("__place", _place(F.col("__epochs"), seed, key))
+              .withColumn("__range", (F.col("__place") / width).cast("int")))
+    upto = Window.partitionBy(*names).orderBy("__range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = (placed.groupBy(*names, "__range", "__rest").agg(F.sum("__tokens").alias("t"))
+              .withColumn("__before", F.sum("t").over(upto) - F.col("t"))
+              .where("__before <= __rest and __before + t > __rest").select(*names, "__range", "__before"))
+    in_range = Window.partitionBy(*names).orderBy("__place").rangeBetween(Window.unboundedPreceding, 0)
+    cuts = (placed.join(F.broadcast(ranges), [*names, "__range"])
+            .withColumn("__sum", F.col("__before") + F.sum("__tokens").over(in_range))
+            .where("__sum > __rest").groupBy(*names).agg(F.min("__place").alias("__cut")))
     plan = plan.join(cuts, names, "left")
 
-    taken = F.col("_epochs") + F.when(
-        (F.col("_rest") > 0) & (_place(F.col("_epochs"), seed, key) < F.coalesce("_cut", F.lit(2**62))), 1).otherwise(0)
-    return (rows.join(F.broadcast(plan), names).withColumn("_taken", taken).where("_taken > 0")
-            .select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("_taken") - 1)).alias("epoch")))
+    taken = F.col("__epochs") + F.when(
+        (F.col("__rest") > 0) & (_place(F.col("__epochs"), seed, key) < F.coalesce("__cut", F.lit(2**62))), 1).otherwise(0)
+    return (rows.join(F.broadcast(plan), names).withColumn("__taken", taken).where("__taken > 0")
+            .select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("__taken") - 1)).alias("epoch")))
 
 
 def document_levels() -> dict[str, Column]:

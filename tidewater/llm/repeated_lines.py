@@ -48,7 +48,7 @@ def repeats(docs: DataFrame) -> DataFrame:
     firsts = (rows.groupBy("col").agg(F.min(place).alias("first"), F.max(place).alias("last"))
               .where("first < last").select("col", "first"))
     return (rows.join(firsts, "col").where(place > F.col("first")).distinct()
-            .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("pos")).alias("removed")))
+            .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("pos")).alias("__removed")))
 
 
 def _without(text: Column, removed: Column) -> Column:
@@ -66,10 +66,10 @@ def _without(text: Column, removed: Column) -> Column:
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with later occurrences of repeated windows taken out of the
     text, and ``removed_lines``, how many lines went."""
-    found = repeats(docs).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "removed")
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("removed")))
-    lines = F.when(F.col("removed").isNull(), F.lit(0)).otherwise(covered(F.col("removed"), WINDOW))
+    found = repeats(docs).select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), "__removed")
+    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash")), "left")
+    text = F.when(F.col("__removed").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("__removed")))
+    lines = F.when(F.col("__removed").isNull(), F.lit(0)).otherwise(covered(F.col("__removed"), WINDOW))
     return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns], lines.alias("removed_lines"))
 
 

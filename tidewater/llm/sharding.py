@@ -43,16 +43,16 @@ def with_slots(df: DataFrame, shard: str, key: str, slot: str = "slot") -> DataF
 
     Rows are numbered within hash parts of a shard; the parts' counts, a
     small table, say where each part starts.  No task holds a shard."""
-    part = F.pmod(F.xxhash64(F.col(key), F.lit("slot")), F.lit(SLOT_PARTS)).alias("_part")
+    part = F.pmod(F.xxhash64(F.col(key), F.lit("slot")), F.lit(SLOT_PARTS)).alias("__part")
     rows = df.select("*", part)
-    before = Window.partitionBy(shard).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (df.select(shard, part).groupBy(shard, "_part").count()
-              .select(shard, "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
-    within = Window.partitionBy(shard, "_part").orderBy(key)
-    return (rows.withColumn("_row", F.row_number().over(within))
-            .join(starts, [shard, "_part"])
-            .withColumn(slot, F.col("_start") + F.col("_row") - 1)
-            .drop("_part", "_row", "_start"))
+    before = Window.partitionBy(shard).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (df.select(shard, part).groupBy(shard, "__part").count()
+              .select(shard, "__part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__start")))
+    within = Window.partitionBy(shard, "__part").orderBy(key)
+    return (rows.withColumn("__row", F.row_number().over(within))
+            .join(starts, [shard, "__part"])
+            .withColumn(slot, F.col("__start") + F.col("__row") - 1)
+            .drop("__part", "__row", "__start"))
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ goes to each task, which merges its pieces of the runs with a loser tree,
 so the index as a whole is in order: a URL's captures are neighbours, in
 time order.
 
-NULL html is an empty payload.  A NULL or broken URL sorts under its own
+NULL html is an empty payload; a NULL id or time stays empty.  A NULL or broken URL sorts under its own
 text.  Rows that repeat the smallest id of a payload are all responses.  An
 empty table gives no archives and an empty index.
 """
@@ -38,12 +38,12 @@ READ_BYTES = 1 << 20
 
 ARCHIVES = pa.schema([("path", pa.string()), ("records", pa.int64())])
 ENTRY = pa.schema([
-    ("url_key", pa.string()), ("captured", pa.string()), ("page_id", pa.int64()), ("path", pa.string()),
-    ("offset", pa.int64()), ("length", pa.int64()), ("record_type", pa.string()), ("payload_bytes", pa.int64()),
+    ("url_key", pa.string()), ("captured", pa.string()), ("path", pa.string()), ("offset", pa.int64()),
+    ("length", pa.int64()), ("page_id", pa.int64()), ("record_type", pa.string()), ("payload_bytes", pa.int64()),
     ("payload_digest", pa.string()), ("refers_to", pa.int64()), ("url", pa.string())])
-ENTRY_DDL = ("url_key string, captured string, page_id long, path string, offset long, length long, record_type string, "
+ENTRY_DDL = ("url_key string, captured string, path string, offset long, length long, page_id long, record_type string, "
              "payload_bytes long, payload_digest string, refers_to long, url string")
-ORDER = ["url_key", "captured", "page_id", "path", "offset"]
+ORDER = ["url_key", "captured", "path", "offset"]
 
 
 def digest(payload: bytes) -> str:
@@ -67,7 +67,7 @@ def record(page_id: int, url: str | None, captured: str, payload: bytes, refers_
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     header = [
-        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
         f"WARC-Date: {captured}", f"WARC-Payload-Digest: sha1:{digest(payload)}"]
     if url is not None:
         header.append("WARC-Target-URI: " + quote(url, safe="%!#$&'()*+,/:;=?@[]~"))
@@ -115,13 +115,14 @@ def entries(path: str) -> list[tuple]:
             raise ValueError(f"{path}: the payload at {offset} doesn't match its digest")
         refers = warc.get("WARC-Refers-To")
         url = warc.get("WARC-Target-URI", "")
-        run.append((url_key(url), warc["WARC-Date"], _page(warc["WARC-Record-ID"]), path, offset, length, kind,
+        run.append((url_key(url), warc["WARC-Date"], path, offset, length, _page(warc["WARC-Record-ID"]), kind,
                     int(_headers(http)["Content-Length"]), sha1, refers and _page(refers), url))
     return sorted(run, key=lambda e: e[:len(ORDER)])
 
 
-def _page(record_id: str) -> int:
-    return int(record_id.strip("<>").rpartition(":")[2])
+def _page(record_id: str) -> int | None:
+    number = record_id.strip("<>").rpartition(":")[2]
+    return int(number) if number else None
 
 
 def merge_runs(runs: list[Iterator[tuple]], width: int = len(ORDER)) -> Iterator[tuple]:
@@ -163,7 +164,7 @@ def write_archives(pages: DataFrame, folder: str, captured: Column, revisit_byte
     """Write ``pages`` (page_id, url, html) as archives in ``folder`` and
     return the list of archives, which is stored beside them."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", F.date_format(captured, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured"),
+    rows = pages.select("page_id", "url", F.coalesce(F.date_format(captured, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit("")).alias("captured"),
                         payload.alias("payload"), F.sha1(payload).alias("sha1"))
     firsts = rows.groupBy("sha1").agg(F.min("page_id").alias("first"))
     refers = F.when((F.octet_length("payload") >= revisit_bytes) & (F.col("first") < F.col("page_id")), F.col("first"))
@@ -196,7 +197,7 @@ def capture_index(archives: DataFrame) -> DataFrame:
         """The rows come run by run and, within a run, in order."""
         runs: dict[str, list[tuple]] = {}
         for row in _rows(parts):
-            runs.setdefault(row[3], []).append(row)
+            runs.setdefault(row[2], []).append(row)
         yield from batches(merge_runs([iter(run) for run in runs.values()]), ENTRY)
 
     folder = run_dir(archives.sparkSession, "capture-runs")
