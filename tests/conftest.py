@@ -30,10 +30,10 @@ def spark() -> SparkSession:
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.adaptive.enabled", "true"))
+               .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.variant.allowDuplicateKeys", "true")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidewater-tests-")))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidewater-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

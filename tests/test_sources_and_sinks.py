@@ -10,7 +10,9 @@ from tidewater.operators.ordered import exact_kth_smallest
 from tidewater.session import run_dir
 from tidewater.sources.dimensions import id_ranges, read_ranges
 from tidewater.sources.topics import kafka_options, spread
+from tidewater.streaming import jobs
 from tidewater.streaming.jobs import DimensionCache
+from tidewater.streaming.sinks import AppendTable, KeyedTable
 from tidewater.streaming.topics import FileTopic, without_control
 
 
@@ -96,3 +98,35 @@ def test_kafka_rows_become_topic_rows(spark):
     assert rows.columns == TOPIC_COLUMNS
     decoded = {r.msg_offset: (r.kind, r.vin, r.ts) for r in T.decode(rows).collect()}
     assert decoded == {42: ("object", "V1", 5), 43: ("null_value", None, None)}
+
+
+def test_offsets_go_on_across_publishes_and_fresh_checkpoints_load_everything(spark):
+    run = run_dir(spark, "test_fresh_checkpoint")
+    topic = FileTopic(spark, f"{run}/topic")
+    table = AppendTable(spark, f"{run}/table", ["kafka_partition", "msg_offset"])
+    for turn in range(2):
+        topic.publish_values(spark.range(turn * 10, turn * 10 + 10), "id", partitions=2)
+        jobs.run(topic.read_stream(), f"{run}/checkpoint-{turn}", jobs.results_handler(table, console=False))
+    assert topic.read().select("kafka_partition", "msg_offset").distinct().count() == 20
+    assert sorted(int(r.value) for r in table.read().collect()) == list(range(20))
+
+
+def test_table_follows_the_log_and_not_the_clock(spark):
+    run = run_dir(spark, "test_log_order")
+
+    def largest(current, batch):
+        rows = batch if current is None else current.unionByName(batch)
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    table = KeyedTable(spark, run, largest, combine=lambda rows: largest(None, rows), compact_every=3)
+    for batch in range(4):
+        table.merge(spark.range(1).select(F.col("id").alias("k"), F.lit(batch).alias("v")), batch)
+    # As if each writer's clock had been behind the one before.
+    log = [r.asDict() for r in spark.read.json(table.log_path).collect()]
+    for entry in log:
+        entry["committed_at"] = f"2026-01-0{9 - entry['seq']}T00:00:00.000Z"
+    spark.createDataFrame(log).write.json(f"{run}/late")
+    again = KeyedTable(spark, run, largest, combine=lambda rows: largest(None, rows))
+    again.log_path = f"{run}/late"
+    assert [b for b, _ in again.applied()] == [0, 1, 2, 3]
+    assert [tuple(r) for r in again.read().collect()] == [(0, 3)]

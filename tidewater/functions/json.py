@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 # JSON white space: space, tab, line feed, carriage return.
 _WS = " \t\n\r"
+_MARK = "~end~"
 
 
 def select_once(df, keep: list[str], cols: dict[str, Column]):
@@ -28,8 +29,18 @@ def select_once(df, keep: list[str], cols: dict[str, Column]):
 
 
 def parse(value: Column) -> Column:
-    """VARIANT of a JSON text, NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(value)
+    """VARIANT of a JSON text, NULL when the text is NULL or not valid JSON.
+
+    The parser stops after the first value and ignores what follows, so the
+    text is parsed as the first of two array elements; the second, a marker,
+    is in its place only if the text is one whole value.  Objects with a
+    repeated key need ``spark.sql.variant.allowDuplicateKeys``."""
+    def first(pair: Column) -> Column:
+        whole = F.try_variant_get(pair, "$[1]", "string") == _MARK
+        return F.when(whole & F.try_variant_get(pair, "$[2]", "variant").isNull(), F.variant_get(pair, "$[0]", "variant"))
+
+    # Within the lambda the parsed text is a variable, so it is parsed once.
+    return F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_MARK}"]')))), first)[0]
 
 
 def json_type(v: Column) -> Column:
@@ -93,13 +104,11 @@ def message_kind(value: Column, v: Column) -> Column:
     'not_object' or 'object'.
 
     A valid JSON text that starts with a brace is an object, so the check
-    needs no walk over the parsed value; the closing brace guards against
-    text trailing a valid object."""
+    needs no walk over the parsed value."""
     t = F.trim(value, F.lit(_WS))
     return (
         F.when(value.isNull(), F.lit("null_value"))
         .when(v.isNull(), F.lit("not_json"))
-        .when(t.startswith("{") & t.endswith("}"), F.lit("object"))
-        .when(t.startswith("{"), F.lit("not_json"))
+        .when(t.startswith("{"), F.lit("object"))
         .otherwise(F.lit("not_object"))
     )

@@ -64,7 +64,7 @@ def monitoring_record_render(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitoring_type_window_counts(spark: SparkSession, data_dir: str, width: str = "60 minutes") -> DataFrame:
     """Records per water source and manual type in windows of entry time."""
     r = readable_records(spark, data_dir).where(F.col("entry_time").rlike(r"^[0-9]+\z"))
-    millis = F.when(F.length("entry_time") <= 18, F.col("entry_time").cast("bigint"))
+    millis = F.col("entry_time").try_cast("bigint")
     r = r.select(millis_to_timestamp(millis).alias("t"), "name", "name_manual_type").where(F.col("t").isNotNull())
     agg = r.groupBy(F.window("t", width).alias("w"), "name", "name_manual_type").agg(
         F.count(F.lit(1)).alias("records"))

@@ -295,7 +295,7 @@ def changelog_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     feed.publish(read_table(spark, data_dir, "record_changes"))
     src = feed.read_stream()
     row = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
-    rows = src.withWatermark("source_ts", "365 days").dropDuplicatesWithinWatermark(["seq"]).select(
+    rows = src.select(
         "seq", "op", *[row[f].alias(f) for f in C.ROW_FIELDS], "source_ts")
     rows = rows.withColumn("text_line", F.format_string("%s %s %s", F.col("seq"), F.col("op"), F.col("id")))
     table = AppendTable(spark, f"{run}/rows", ["seq"])
@@ -317,7 +317,7 @@ def append_replay_safe(spark: SparkSession, data_dir: str, batch_rows: int = 100
     if applied:
         # Deliver the first batch again, as a restart after a failure would.
         first_id, first_folder = applied[0]
-        table.append(spark.read.parquet(first_folder), first_id)
+        table.append(spark.read.parquet(first_folder), first_id, table.sources()[0])
     return _read(spark, table, TOPIC_ROW_DDL)
 
 

@@ -29,7 +29,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "source STRING, batch_id BIGINT, data STRING, committed_at TIMESTAMP, kind STRING"
+LOG_SCHEMA = "source STRING, batch_id BIGINT, data STRING, committed_at TIMESTAMP, kind STRING, seq BIGINT"
+
+
+def stream_name(spark: SparkSession) -> str:
+    """The id of the streaming query that runs this thread, else ''.
+
+    The id is kept in the query's checkpoint: a restarted stream has the
+    same one, and a stream with a fresh checkpoint, whose batch ids start
+    again at 0, has another."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
 
 
 class _Logged:
@@ -48,7 +57,7 @@ class _Logged:
         if self._log is None:
             try:
                 df = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
-                rows = sorted(df.collect(), key=lambda r: (r.committed_at, r.batch_id))
+                rows = sorted(df.collect(), key=lambda r: r.seq)  # clocks can step back between writers
                 self._log = [(r.source or "", r.batch_id, r.data, r.kind or "base") for r in rows]
             except AnalysisException:
                 self._log = []
@@ -58,16 +67,19 @@ class _Logged:
         """(batch id, data folder) of every applied batch, in commit order."""
         return [(b, d) for _, b, d, _ in self._entries()]
 
+    def sources(self) -> list[str]:
+        """The stream of every applied batch, in commit order."""
+        return [s for s, *_ in self._entries()]
+
     def is_applied(self, batch_id: int, source: str = "") -> bool:
         """Whether batch ``batch_id`` of stream ``source`` is in the log.
-        Batch ids count per stream, so several streams (or runs with fresh
-        checkpoints) feeding one table name themselves apart."""
+        Batch ids count per stream, so each stream has a name of its own."""
         return any(s == source and b == batch_id for s, b, _, _ in self._entries())
 
     def _record(self, batch_id: int, data: str, source: str = "", kind: str = "base") -> None:
-        entry = self.spark.createDataFrame([(source, batch_id, data, kind)],
-                                           "source STRING, batch_id BIGINT, data STRING, kind STRING")
-        entry.select("source", "batch_id", "data", F.current_timestamp().alias("committed_at"), "kind") \
+        entry = self.spark.createDataFrame([(source, batch_id, data, kind, len(self._entries()))],
+                                           "source STRING, batch_id BIGINT, data STRING, kind STRING, seq BIGINT")
+        entry.select("source", "batch_id", "data", F.current_timestamp().alias("committed_at"), "kind", "seq") \
             .coalesce(1).write.mode("append").json(self.log_path)
         self._entries().append((source, batch_id, data, kind))
 
@@ -108,8 +120,9 @@ class AppendTable(_Logged):
 
     def append(self, batch: DataFrame, batch_id: int, source: str = "") -> None:
         """Add the batch's rows whose key is new; skip an applied batch of
-        the same source.  A failed write is retried ``retries`` times, then
-        the job fails."""
+        the same source, by default the running stream.  A failed write is
+        retried ``retries`` times, then the job fails."""
+        source = source or stream_name(self.spark)
         if self.is_applied(batch_id, source):
             return
         rows = batch.dropDuplicates(self.key)
@@ -193,7 +206,9 @@ class KeyedTable(_Logged):
         self._schema = rows.schema
 
     def merge(self, batch: DataFrame, batch_id: int, source: str = "") -> None:
-        """Merge a batch; skip an applied batch of the same source."""
+        """Merge a batch; skip an applied batch of the same source, by
+        default the running stream."""
+        source = source or stream_name(self.spark)
         if self.is_applied(batch_id, source):
             return
         if self.combine is None:

@@ -10,6 +10,7 @@ the last file, and a reader with a fresh checkpoint replays from the start.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ class FileTopic:
         """Publish keyless messages: each row's ``value`` becomes one message.
         A message's partition is the task that writes it and its offset a
         position within that task's output, as a producer without keys
-        spreads messages."""
+        spreads messages.  Offsets go on after those published before."""
         df = values.select(F.col(value).cast("string").alias("value"))
         if partitions:
             df = df.repartition(partitions)
@@ -57,6 +58,12 @@ class FileTopic:
         rows = df.withColumn("_mid", F.monotonically_increasing_id()).select(
             pid.alias("kafka_partition"), local.alias("msg_offset"),
             F.current_timestamp().alias("msg_ts"), "value")
+        try:
+            ends = self.read().groupBy("kafka_partition").agg((F.max("msg_offset") + 1).alias("_next"))
+            rows = rows.join(F.broadcast(ends), "kafka_partition", "left").withColumn(
+                "msg_offset", F.col("msg_offset") + F.coalesce("_next", F.lit(0)))
+        except AnalysisException:
+            pass  # nothing is published yet
         self.publish(rows)
 
     def close(self) -> None:
