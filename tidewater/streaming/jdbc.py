@@ -53,38 +53,40 @@ def insert_new_sql(t: JdbcTarget) -> str:
             f"WHERE NOT EXISTS (SELECT 1 FROM {t.table} t WHERE {_on(t.key, 't', 's')})")
 
 
-def upsert_sql(t: JdbcTarget, newer: str | None = None) -> str:
-    """Insert or overwrite staged rows by key.  ``newer`` names an order
-    column: a staged row then replaces a stored one only when it is newer."""
+def _newer(order: Sequence[str], old: str, new: str) -> str:
+    """Condition that row ``new`` comes after ``old``; NULLs are lowest."""
+    column, *rest = order
+    above = f"{new}.{column} > {old}.{column} OR ({old}.{column} IS NULL AND {new}.{column} IS NOT NULL)"
+    if not rest:
+        return f"({above})"
+    same = f"({new}.{column} = {old}.{column} OR ({old}.{column} IS NULL AND {new}.{column} IS NULL))"
+    return f"({above} OR ({same} AND {_newer(rest, old, new)}))"
+
+
+def upsert_sql(t: JdbcTarget, order: Sequence[str] = ()) -> list[str]:
+    """Statements that insert or overwrite staged rows by key.  With
+    ``order``, columns of the target, a staged row replaces a stored one
+    only when it comes after it."""
+    if missing := set(order) - set(t.columns):
+        raise ValueError(f"{t.table} must keep the order columns: {sorted(missing)}")
     cols = list(t.columns)
     others = [c for c in cols if c not in t.key]
     if t.dialect == "postgresql":
         sets = ", ".join(f"{c} = EXCLUDED.{c}" for c in others)
-        guard = f" WHERE {t.table}.{newer} < EXCLUDED.{newer}" if newer else ""
-        return (f"INSERT INTO {t.table} ({', '.join(cols)}) SELECT {', '.join(cols)} FROM {t.stage} "
-                f"ON CONFLICT ({', '.join(t.key)}) DO UPDATE SET {sets}{guard}")
+        guard = f" WHERE {_newer(order, t.table, 'EXCLUDED')}" if order else ""
+        return [f"INSERT INTO {t.table} ({', '.join(cols)}) SELECT {', '.join(cols)} FROM {t.stage} "
+                f"ON CONFLICT ({', '.join(t.key)}) DO UPDATE SET {sets}{guard}"]
     if t.dialect == "mysql":
-        if newer:
-            # Assignments run left to right on the updated row, so the order
-            # column goes last and the others compare with its stored value.
-            ordered = [c for c in others if c != newer] + [newer]
-            sets = ", ".join(f"{c} = IF(VALUES({newer}) > {newer}, VALUES({c}), {c})" for c in ordered)
-        else:
-            sets = ", ".join(f"{c} = VALUES({c})" for c in others)
-        return (f"INSERT INTO {t.table} ({', '.join(cols)}) SELECT {', '.join(cols)} FROM {t.stage} "
-                f"ON DUPLICATE KEY UPDATE {sets}")
-    guard = f" AND t.{newer} < s.{newer}" if newer else ""
+        # The condition of a joined update is tested before any column changes.
+        sets = ", ".join(f"t.{c} = s.{c}" for c in others)
+        guard = f" WHERE {_newer(order, 't', 's')}" if order else ""
+        return [f"UPDATE {t.table} t JOIN {t.stage} s ON {_on(t.key, 't', 's')} SET {sets}{guard}", insert_new_sql(t)]
+    guard = f" AND {_newer(order, 't', 's')}" if order else ""
     sets = ", ".join(f"{c} = s.{c}" for c in others)
     values = ", ".join(f"s.{c}" for c in cols)
-    return (f"MERGE INTO {t.table} t USING {t.stage} s ON {_on(t.key, 't', 's')} "
+    return [f"MERGE INTO {t.table} t USING {t.stage} s ON {_on(t.key, 't', 's')} "
             f"WHEN MATCHED{guard} THEN UPDATE SET {sets} "
-            f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({values})")
-
-
-def delete_sql(t: JdbcTarget, flag: str = "deleted") -> str:
-    """Remove target rows whose staged change deletes them."""
-    return (f"DELETE FROM {t.table} WHERE EXISTS (SELECT 1 FROM {t.stage} s "
-            f"WHERE {_on(t.key, t.table, 's')} AND s.{flag} = 1)")
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({values})"]
 
 
 def log_sql(t: JdbcTarget) -> tuple[str, str]:
@@ -131,15 +133,20 @@ class JdbcSink:
 
     def upsert(self, rows: DataFrame, batch_id: int, order: Sequence[str]) -> None:
         """The latest row per key (by ``order``, NULLs lowest) overwrites the
-        stored one; ``order[0]`` is kept in the target to refuse older rows."""
+        stored one if it comes after it; the target keeps all of ``order``."""
+        statements = upsert_sql(self.target, order)
         latest = latest_by_key(rows, list(self.target.key), list(order),
                                [c for c in self.target.columns if c not in self.target.key])
         self._stage(latest.select(*self.target.columns))
-        self._transaction(batch_id, [upsert_sql(self.target, newer=order[0])])
+        self._transaction(batch_id, statements)
 
     def apply_changes(self, state_rows: DataFrame, batch_id: int) -> None:
-        """Keyed change state (see ``tidewater.operators.changelog``): rows
-        with ``deleted`` set are removed, the others upserted if newer than
-        the stored ``last_seq``."""
-        self._stage(state_rows.selectExpr(*self.target.columns, "CAST(deleted AS INT) AS deleted"))
-        self._transaction(batch_id, [delete_sql(self.target), upsert_sql(self.target, newer="last_seq")])
+        """Keyed change state (see ``tidewater.operators.changelog``), merged
+        by ``last_seq``.  The target keeps ``last_seq`` and ``deleted``: a
+        deleted key stays as a marked row, so that an older change can't
+        bring it back, and readers take the rows where ``deleted`` is 0."""
+        if "deleted" not in self.target.columns:
+            raise ValueError(f"{self.target.table} must keep the column deleted")
+        statements = upsert_sql(self.target, ["last_seq"])
+        self._stage(state_rows.withColumn("deleted", state_rows["deleted"].cast("int")).select(*self.target.columns))
+        self._transaction(batch_id, statements)
