@@ -8,7 +8,7 @@ in a batch log; a batch already in the log is skipped, so a redelivered or
 retried batch changes nothing.
 
 Statements are built per dialect: ANSI ``MERGE`` (Derby, SQL Server,
-Oracle, DB2), PostgreSQL ``ON CONFLICT`` and MySQL ``ON DUPLICATE KEY``.
+Oracle, DB2), PostgreSQL ``ON CONFLICT`` and a MySQL joined ``UPDATE``.
 The transaction runs on a DB-API style connection from a caller-supplied
 factory.
 """
