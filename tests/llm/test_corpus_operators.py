@@ -4,6 +4,7 @@ Python.  All rows are made up for these tests."""
 from __future__ import annotations
 
 import math
+import os
 import random
 from itertools import combinations
 
@@ -115,27 +116,28 @@ def test_archives_round_trip(spark):
 
 
 def test_lattice_sums_over_all_cuts():
-    import os
-
     lattice = language_model.Lattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    logs, text = lattice.first.tolist(), "▁then漢"
-    weights = {t: logs[p] if p >= 0 else -math.inf for t, p in lattice.pieces.items()}
-    total = 0.0
-    for cuts in range(2 ** (len(text) - 1)):
-        ends = [i + 1 for i in range(len(text) - 1) if cuts >> i & 1] + [len(text)]
-        parts = [text[a:b] for a, b in zip([0, *ends], ends)]
-        known = [weights.get(p, -math.inf) for p in parts]
-        known = [sum(logs[lattice.bytes[b]] for b in p.encode()) if len(p) == 1 and k == -math.inf else k
-                 for p, k in zip(parts, known)]
-        total += math.exp(sum(known))
-    assert math.isclose(lattice.log_probability(text, weights, logs), math.log(total))
-    assert math.isclose(np.exp(logs).sum(), 1)
+    logs, words, counts = lattice.first, ["▁then漢", "▁", "▁a\x00😀", "▁there", "漢"], np.array([1, 5, 2, 3, 0])
+    totals, expected = [], np.zeros(len(logs))
+    for word, count in zip(words, counts, strict=True):
+        paths = []
+        for cuts in range(2 ** (len(word) - 1)):
+            ends = [i + 1 for i in range(len(word) - 1) if cuts >> i & 1] + [len(word)]
+            parts = [word[a:b] for a, b in zip([0, *ends], ends)]
+            if all(p in lattice.pieces or len(p) == 1 for p in parts):
+                used = [i for p in parts for i in ([lattice.pieces[p]] if p in lattice.pieces else lattice.spelling(ord(p)))]
+                paths.append((math.exp(logs[used].sum()), used))
+        totals.append(sum(p for p, _ in paths))
+        for p, used in paths:
+            np.add.at(expected, used, count * p / totals[-1])
+    uses = np.zeros(len(logs))
+    assert np.allclose(lattice.log_probabilities(words, logs, uses, counts), np.log(totals))
+    assert np.allclose(uses, expected) and math.isclose(np.exp(logs).sum(), 1)
+    assert len(lattice.log_probabilities([], logs)) == 0
 
 
 def test_scores_follow_the_training_text(spark):
     docs = table(spark, [*TEXTS, *["the cat sat on the mat"] * 40])
-    import os
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") % 5 == 1, path).collect()}
     assert len(rows) == len(TEXTS) + 40 and rows[0].n_tokens == rows[1].n_tokens == 1

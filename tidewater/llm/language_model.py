@@ -45,6 +45,9 @@ FOLDS, HELD_OUT_FOLD = 5, 1
 COMMON_SHARE = 1e-6
 #: Added to each piece's expected count.
 PIECE_PRIOR = 0.1
+CHARACTER_BITS = 21
+#: Words are scored in blocks of about this many characters.
+BLOCK_CHARACTERS = 1 << 17
 
 SCORED = pa.schema([("token", pa.int64()), ("trained", pa.int64()), ("seen", pa.int64()), ("score", pa.float64())])
 SCORED_DDL = "token long, trained long, seen long, score double"
@@ -56,82 +59,121 @@ EXPECTED = pa.schema([("piece", pa.int64()), ("expected", pa.float64())])
 
 
 class Lattice:
-    """The pieces of a vocabulary as arcs over a word."""
+    """The pieces of a vocabulary, laid over many words at once.
+
+    The beginnings of all pieces form a tree.  Its edges are sorted numbers
+    made of a node and a character, so one search follows many edges."""
 
     def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
         self.bytes = {int(model.id_to_piece(i)[3:-1], 16): i for i in ids if model.is_byte(i)}
-        plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        self.pieces: dict[str, int] = {}  # -1: only the beginning of a piece
-        for i in plain:
-            piece = model.id_to_piece(i)
-            for end in range(1, len(piece)):
-                self.pieces.setdefault(piece[:end], -1)
-            self.pieces[piece] = i
+        self.pieces = {model.id_to_piece(i): i for i in ids
+                       if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+        self.longest = max(map(len, self.pieces))
+        nodes = {"": 0}
+        for piece in self.pieces:
+            for end in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:end], len(nodes))
+        edges = sorted((nodes[text[:-1]] << CHARACTER_BITS | ord(text[-1]), node) for text, node in nodes.items() if text)
+        self.edges, self.children = np.array(edges, np.int64).T.copy()
+        self.piece_at = np.array([self.pieces.get(text, -1) for text in nodes])
         order = sorted(ids, key=lambda i: (i not in self.bytes.values(), model.get_score(i)), reverse=True)
         rank = np.empty(len(order))
         rank[order] = np.arange(len(order))
         self.first = np.log(1 / (rank + 10)) - np.log(np.sum(1 / (rank + 10)))
 
-    def arcs(self, text: str, logs: list[float]) -> list[tuple[int, int, float, tuple[int, ...]]]:
-        """(start, end, log probability, pieces) by start."""
-        found, pieces = [], self.pieces
-        for start in range(len(text)):
-            single = False
-            for end in range(start + 1, len(text) + 1):
-                piece = pieces.get(text[start:end])
-                if piece is None:
-                    break
-                if piece >= 0:
-                    found.append((start, end, logs[piece], (piece,)))
-                    single |= end == start + 1
-            if not single:
-                spelt = tuple(self.bytes[b] for b in text[start].encode())
-                found.append((start, start + 1, sum(logs[i] for i in spelt), spelt))
-        return found
-
-    def log_probability(self, text: str, weights: dict[str, float], logs: list[float]) -> float:
-        """The forward recursion over all cuts of ``text``.  ``weights`` has
-        each piece's log probability, and minus infinity for a mere beginning."""
-        length = len(text)
-        reached = [0.0] + [-math.inf] * length
-        for start in range(length):
-            here = reached[start]
-            if weights.get(text[start], -math.inf) == -math.inf:
-                reached[start + 1] = _add(reached[start + 1], here + sum(logs[self.bytes[b]] for b in text[start].encode()))
-            for end in range(start + 1, length + 1):
-                weight = weights.get(text[start:end])
-                if weight is None:
-                    break
-                if weight != -math.inf:
-                    reached[end] = _add(reached[end], here + weight)
-        return reached[-1]
-
-
-def _add(a: float, b: float) -> float:
-    """log(exp(a) + exp(b))."""
-    if a < b:
-        a, b = b, a
-    return a if b == -math.inf else a + math.log1p(math.exp(b - a))
-
-
-def forward(arcs: list[tuple], length: int) -> list[float]:
-    """Log probability of reaching each position over all paths."""
-    reached = [0.0] + [-math.inf] * length
-    for start, end, log, _ in arcs:
-        reached[end] = _add(reached[end], reached[start] + log)
-    return reached
-
-
-def expected_uses(arcs: list[tuple], length: int) -> Iterator[tuple[tuple[int, ...], float]]:
-    """How often each arc is used, averaged over all paths."""
-    reached = forward(arcs, length)
-    onward = [-math.inf] * length + [0.0]
-    for start, end, log, _ in reversed(arcs):
-        onward[start] = _add(onward[start], onward[end] + log)
-    for start, end, log, pieces in arcs:
-        yield pieces, math.exp(reached[start] + log + onward[end] - reached[length])
+    def arcs(self, text: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, length and piece of every piece found in the code points
+        ``text``, where ``left`` characters are left of each one's word.
+        A character that is no piece gives minus itself, less one."""
+        found = []
+        at, node = np.arange(len(text)), np.zeros(len(text), np.int64)
+        for length in range(1, self.longest + 1):
+            edge = node << CHARACTER_BITS | text[at + length - 1]
+            place = np.minimum(np.searchsorted(self.edges, edge), len(self.edges) - 1)
+            known = self.edges[place] == edge
+            piece = np.where(known, self.piece_at[self.children[place]], -1)
+            if length == 1:
+                piece = np.where(piece < 0, -1 - text, piece)
+                found.append((at, np.ones_like(at), piece))
+            else:
+                found.append((at[piece >= 0], np.full(np.count_nonzero(piece >= 0), length), piece[piece >= 0]))
+            going = known & (left[at] > length)
+            at, node = at[going], self.children[place[going]]
+        starts, lengths, pieces = map(np.concatenate, zip(*found, strict=True))
+        return starts, lengths, pieces
+
+    def spelling(self, character: int) -> list[int]:
+        """The byte pieces of a character."""
+        return [self.bytes[b] for b in chr(character).encode()]
+
+    def log_probabilities(self, words: list[str], logs: np.ndarray, uses: np.ndarray | None = None,
+                          counts: np.ndarray | None = None) -> np.ndarray:
+        """Each word's log probability, summed over all its cuts.  With
+        ``uses``, adds to it how often each piece is expected in the words,
+        which occur ``counts`` times."""
+        result = np.empty(len(words))
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(sizes, kind="stable")
+        block = np.cumsum(sizes[order]) // BLOCK_CHARACTERS
+        for rows in np.split(order, np.flatnonzero(np.diff(block)) + 1):
+            if len(rows):
+                result[rows] = self._block([words[i] for i in rows], sizes[rows], logs, uses,
+                                           None if counts is None else counts[rows])
+        return result
+
+    def _block(self, words: list[str], sizes: np.ndarray, logs: np.ndarray, uses: np.ndarray | None,
+               counts: np.ndarray | None) -> np.ndarray:
+        """``log_probabilities`` of words in order of length, none empty."""
+        text = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        begins = np.cumsum(sizes) - sizes
+        starts, lengths, pieces = self.arcs(text, np.repeat(begins + sizes, sizes) - np.arange(len(text)))
+        spelt = np.flatnonzero(pieces < 0)
+        characters, which = np.unique(-1 - pieces[spelt], return_inverse=True)
+        spellings = [self.spelling(int(c)) for c in characters]
+        weights = logs[pieces.clip(0)]
+        weights[spelt] = np.array([logs[s].sum() for s in spellings])[which] if len(spelt) else 0
+
+        # Row i of ``into`` has the arcs that end with character i, the longest first.
+        into = np.full((len(text), self.longest), -np.inf)
+        into[starts + lengths - 1, self.longest - lengths] = weights
+        reached, total = np.zeros(len(text)), np.empty(len(words))  # before each character; whole words
+        groups = [(g[0], g[-1] + 1, int(sizes[g[0]])) for g in np.split(np.arange(len(words)), np.flatnonzero(np.diff(sizes)) + 1)]
+        for first, last, size in groups:
+            span = slice(begins[first], begins[first] + (last - first) * size)
+            logs_at = _forward(into[span].reshape(last - first, size, -1))
+            reached[span], total[first:last] = logs_at[:, :-1].ravel(), logs_at[:, -1]
+        if uses is None:
+            return total
+
+        # The same from the other side: row i has the arcs that start with character i.
+        out_of, onward = into, np.zeros(len(text))  # after each character
+        out_of.fill(-np.inf)
+        out_of[starts, self.longest - lengths] = weights
+        for first, last, size in groups:
+            span = slice(begins[first], begins[first] + (last - first) * size)
+            onward[span] = _forward(out_of[span].reshape(last - first, size, -1)[:, ::-1])[:, :-1][:, ::-1].ravel()
+        word = np.repeat(np.arange(len(words)), sizes)[starts]
+        expected = counts[word] * np.exp(reached[starts] + weights + onward[starts + lengths - 1] - total[word])
+        plain = pieces >= 0
+        uses += np.bincount(pieces[plain], expected[plain], len(uses))
+        for spelling, amount in zip(spellings, np.bincount(which, expected[spelt], len(spellings)), strict=True):
+            np.add.at(uses, spelling, amount)
+        return total
+
+
+def _forward(into: np.ndarray) -> np.ndarray:
+    """Log probability of reaching each position of equally long words, over
+    all paths.  ``into[w, i]`` has the arcs to position i + 1, the longest first."""
+    words, size, longest = into.shape
+    reached = np.full((words, longest + size), -np.inf)
+    reached[:, longest - 1] = 0
+    for i in range(size):
+        paths = reached[:, i:i + longest] + into[:, i]
+        best = paths.max(axis=1)
+        reached[:, longest + i] = best + np.log(np.exp(paths - best[:, None]).sum(axis=1))
+    return reached[:, longest - 1:]
 
 
 @lru_cache(1)
@@ -140,19 +182,15 @@ def lattice(path: str) -> Lattice:
     return Lattice(path)
 
 
-def fit_pieces(vocabulary: DataFrame, ends: int, piece_file: str) -> tuple[list[float], float]:
+def fit_pieces(vocabulary: DataFrame, ends: int, piece_file: str) -> tuple[np.ndarray, float]:
     """Log probabilities of the pieces and of the end, from the training
     counts of all words.  Tasks return one number per piece."""
-    first = lattice(piece_file).first.tolist()
+    first = lattice(piece_file).first
 
     def expect(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, total = lattice(piece_file), np.zeros(len(first))
         for part in parts:
-            for word, count in zip(part["word"].to_pylist(), part["trained"].to_pylist(), strict=True):
-                text = SPACE_MARK + word
-                for pieces, uses in expected_uses(own.arcs(text, first), len(text)):
-                    for piece in pieces:
-                        total[piece] += count * uses
+            own.log_probabilities([SPACE_MARK + w for w in part["word"].to_pylist()], first, total, part["trained"].to_numpy())
         yield from batches(((int(i), float(total[i])) for i in np.flatnonzero(total)), EXPECTED)
 
     counts = np.full(len(first), PIECE_PRIOR) * (ends > 0)
@@ -162,20 +200,19 @@ def fit_pieces(vocabulary: DataFrame, ends: int, piece_file: str) -> tuple[list[
     if not ends:
         return first, math.log(0.5)
     total = counts.sum() + ends
-    return np.log(counts / total).tolist(), math.log(ends / total)
+    return np.log(counts / total), math.log(ends / total)
 
 
-def score_words(vocabulary: DataFrame, logs: list[float], piece_file: str) -> DataFrame:
+def score_words(vocabulary: DataFrame, logs: np.ndarray, piece_file: str) -> DataFrame:
     """Each word's hash, counts and log10 probability."""
     shared = vocabulary.sparkSession.sparkContext.broadcast(logs)  # one number per piece
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, logs = lattice(piece_file), shared.value
-        weights = {text: logs[piece] if piece >= 0 else -math.inf for text, piece in own.pieces.items()}
         for part in parts:
             known = part["word"].to_pylist()
             tokens = np.fromiter((xxhash.xxh3_64_intdigest(w.encode()) for w in known), np.uint64, len(known)).view(np.int64)
-            scores = [own.log_probability(SPACE_MARK + w, weights, logs) / math.log(10) for w in known]
+            scores = own.log_probabilities([SPACE_MARK + w for w in known], logs) / math.log(10)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(tokens), part["trained"], part["seen"], pa.array(scores, pa.float64())], schema=SCORED)
 
