@@ -17,7 +17,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 TABLES = ["telemetry_msgs", "shopping_lines", "monitoring_msgs", "station_reports", "counter_msgs",
-          "vin_brands", "record_changes"]
+          "vin_brands", "record_changes", "brand_change_msgs"]
 
 
 def data_root() -> str:

@@ -103,6 +103,27 @@ def orphan_delete_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan.select("seq", F.col("change_op").alias("op"), "id")
 
 
+def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each record with the range of changes and times in
+    which it was valid, kept as a table below the shared folder."""
+    ch = changes(spark, data_dir)
+    before, after = F.col("before.id"), F.col("after.id")
+    removed = F.when(F.col("op").isin("u", "d") & before.isNotNull() & ~((F.col("op") == "u") & before.eqNullSafe(after)),
+                     F.struct(before.alias("id"), F.lit(False).alias("stored")))
+    stored = F.when((F.col("op") != "d") & after.isNotNull(), F.struct(after.alias("id"), F.lit(True).alias("stored")))
+    touched = ch.select("seq", F.struct("seq", "source_ts").alias("change"), "after",
+                        F.inline(F.array_compact(F.array(removed, stored))))
+    # Read backwards, the previous change of an id is its next one.
+    back = touched.withColumn("back", F.bitwise_not("seq"))
+    versions = previous_value(back, ["id"], ["back"], "change", "next").where("stored").select(
+        "id", F.col("seq").alias("from_seq"), F.col("next.seq").alias("to_seq"),
+        F.col("change.source_ts").alias("valid_from"), F.col("next.source_ts").alias("valid_to"),
+        "after.text", "after.title", "after.type")
+    table = run_dir(spark, "record_version_history")
+    versions.write.parquet(table)
+    return spark.read.schema(versions.schema).parquet(table)
+
+
 def snapshot_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot rows with columns named unlike the target's."""
     ch = changes(spark, data_dir).where(F.col("op") == "r")
@@ -215,3 +236,16 @@ SELECT after.id AS id, struct_extract(after, 'text') AS text, struct_extract(aft
        struct_extract(after, 'type') AS type
 FROM ch WHERE op = 'r'
 """
+
+RECORD_VERSION_HISTORY_SQL = """
+WITH c AS (SELECT * FROM record_changes QUALIFY row_number() OVER (PARTITION BY seq ORDER BY arrived_at) = 1),
+touched AS (
+  SELECT seq, source_ts, after.id AS id, true AS stored, after FROM c WHERE op <> 'd' AND after.id IS NOT NULL
+  UNION ALL
+  SELECT seq, source_ts, before.id, false, NULL FROM c
+  WHERE before.id IS NOT NULL AND (op = 'd' OR (op = 'u' AND before.id IS DISTINCT FROM after.id))),
+ranged AS (SELECT *, lead(seq) OVER w AS to_seq, lead(source_ts) OVER w AS valid_to FROM touched
+           WINDOW w AS (PARTITION BY id ORDER BY seq))
+SELECT id, seq AS from_seq, to_seq, source_ts AS valid_from, valid_to, after.text AS text, after.title AS title, after.type AS type
+FROM ranged WHERE stored
+"""

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import envelope as E
+from tidewater.functions import json as J
 from tidewater.functions.time import utc_date
 from tidewater.functions.telemetry import millis_to_timestamp
 from tidewater.operators import generators
+from tidewater.session import run_dir
 from tidewater.sources.topics import MESSAGE_KEY, distinct_messages, read_table, spread
 
 KEEP = ["kafka_partition", "msg_offset", "msg_ts"]
@@ -129,6 +131,29 @@ def _field_text(path: str) -> str:
             f"WHEN 'NULL' THEN NULL ELSE CAST(json_extract(value, '{path}') AS VARCHAR) END")
 
 
+def monitoring_point_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monitoring point's last known name, region and coordinates.  A
+    report that lacks a field leaves the known value as it is.  The register
+    is kept as a table below the shared folder."""
+    parsed = spread(read_table(spark, data_dir, "station_reports")).select(*KEEP, J.parse(F.col("value")).alias("_v"))
+    first = J.field(F.col("_v"), "$.value[0]")
+    known = J.is_object(F.col("_v")) & J.is_array(J.field(F.col("_v"), "$.value")) & J.is_object(first)
+    reports = distinct_messages(J.select_once(parsed, KEEP, {
+        "point_code": F.when(known, J.get_string(first, "$.point_code")),
+        **{c: J.get_string(first, f"$.{c}") for c in ("point_name", "region_code")},
+        **{c: J.get_double(first, f"$.{c}") for c in ("latitude", "longitude")}}).where("point_code IS NOT NULL"))
+    sent, place = F.struct("msg_ts", *MESSAGE_KEY), F.struct("latitude", "longitude")
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    register = reports.groupBy("point_code").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), sent)).alias(c) for c in ("point_name", "region_code")],
+        F.max_by(place, F.when(located, sent)).alias("place"),
+        F.count(F.lit(1)).alias("reports"), F.max("msg_ts").alias("last_report")).select(
+        "point_code", "point_name", "region_code", "place.latitude", "place.longitude", "reports", "last_report")
+    table = run_dir(spark, "monitoring_point_registry")
+    register.write.parquet(table)
+    return spark.read.schema(register.schema).parquet(table)
+
+
 MONITORING_UNWRAPPED_SQL = f"""
 mon AS (
   SELECT * FROM monitoring_msgs
@@ -213,3 +238,21 @@ SELECT value, count(*) AS n FROM mon WHERE value IS NOT NULL GROUP BY value
 TOPIC_TAIL_SQL = """
 SELECT DISTINCT kafka_partition, msg_offset, value FROM monitoring_msgs
 """
+
+MONITORING_POINT_REGISTRY_SQL = """
+WITH m AS (
+  SELECT kafka_partition, msg_offset, msg_ts, json_extract(value, '$.value[0]') AS r FROM station_reports
+  WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.value') = 'ARRAY'
+    AND json_type(value, '$.value[0]') = 'OBJECT' AND json_type(value, '$.value[0].point_code') = 'VARCHAR'
+  QUALIFY row_number() OVER (PARTITION BY kafka_partition, msg_offset ORDER BY msg_ts) = 1),
+f AS (
+  SELECT r->>'$.point_code' AS point_code, msg_ts, (msg_ts, kafka_partition, msg_offset) AS sent,
+    CASE WHEN json_type(r, '$.point_name') = 'VARCHAR' THEN r->>'$.point_name' END AS point_name,
+    CASE WHEN json_type(r, '$.region_code') = 'VARCHAR' THEN r->>'$.region_code' END AS region_code,
+    CASE WHEN json_type(r, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND json_type(r, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN {'a': CAST(r->>'$.latitude' AS DOUBLE), 'b': CAST(r->>'$.longitude' AS DOUBLE)} END AS place
+  FROM m)
+SELECT point_code, arg_max(point_name, sent) AS point_name, arg_max(region_code, sent) AS region_code,
+       arg_max(place, sent).a AS latitude, arg_max(place, sent).b AS longitude, count(*) AS reports, max(msg_ts) AS last_report
+FROM f GROUP BY point_code
+"""

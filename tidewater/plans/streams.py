@@ -23,7 +23,7 @@ from tidewater.operators import changelog as C
 from tidewater.operators import generators
 from tidewater.operators.lookup import fits_broadcast
 from tidewater.operators.ordered import with_row_index
-from tidewater.plans import monitoring, shopping, telemetry
+from tidewater.plans import brands, monitoring, shopping, telemetry
 from tidewater.plans.monitoring import frequent_values, unwrapped_messages
 from tidewater.plans.topics import echo_lines
 from tidewater.session import parallelism, run_dir
@@ -403,6 +403,26 @@ def vehicle_status_upsert(spark: SparkSession, data_dir: str, files_per_trigger:
     return _read(spark, table, STATUS_DDL)
 
 
+def change_message_replica(spark: SparkSession, data_dir: str, files_per_trigger: int = 8) -> DataFrame:
+    """The brand dimension kept from change messages; bad messages set
+    aside.  The stream stops half way and resumes from its checkpoint.
+
+    The changes are kept by position, as a message that arrives late may
+    take the place of one that was applied before; the replica follows from
+    them."""
+    run = run_dir(spark, "change_message_replica")
+    topic, rows, cut = _two_phase_topic(spark, data_dir, "brand_change_msgs", run)
+    changes = KeyedTable(spark, f"{run}/changes", lambda _, batch: brands.first_by_position(batch),
+                         combine=brands.first_by_position)
+    handler = jobs.kept_changes_handler(changes, AppendTable(spark, f"{run}/rejects", MESSAGE_KEY), brands.decode_changes)
+    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp", handler)
+    topic.publish(rows.where(F.col("msg_ts") >= cut))
+    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp", handler)
+    replica = f"{run}/replica"
+    brands.replica(_read(spark, changes, brands.CHANGE_DDL)).write.parquet(replica)
+    return spark.read.parquet(replica).select("id", "vin", "brand_name", "pos")
+
+
 FLAT_DDL = "vin STRING, f1 STRING, f2 INT, f3 DOUBLE, ts BIGINT, num BIGINT"
 
 

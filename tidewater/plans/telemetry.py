@@ -239,6 +239,19 @@ def telemetry_status_transitions(spark: SparkSession, data_dir: str, width_ms: i
     return pairs.groupBy("vin", "from_f1", "to_f1").agg(F.count(F.lit(1)).alias("transitions"))
 
 
+def vehicle_status_time(spark: SparkSession, data_dir: str, width_ms: int = 1000) -> DataFrame:
+    """How long each vehicle spent in each status: a message's status holds
+    until the vehicle's next message, in the order of
+    :func:`telemetry_status_transitions`; the last one holds for no time."""
+    d = decoded_objects(spark, data_dir, "vin", "ts", "num", "msg_ts", _status("f1"))
+    d = d.where(F.col("vin").isNotNull() & F.col("ts").isNotNull()).withColumn("status", F.struct("f1", "ts"))
+    scanned = previous_value(d, ["vin"], ["ts", "num", "msg_ts", *MESSAGE_KEY], "status", "prev", width=width_ms)
+    begun = F.struct("f1", F.lit(0).cast("bigint").alias("millis"))
+    ended = F.struct(F.col("prev.f1").alias("f1"), (F.col("ts") - F.col("prev.ts")).alias("millis"))
+    spans = F.array_compact(F.array(begun, F.when(F.col("prev").isNotNull(), ended)))
+    return scanned.select("vin", F.inline(spans)).groupBy("vin", "f1").agg(F.sum("millis").alias("millis"))
+
+
 def retry_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values sent more than once at different offsets of one partition.
 
@@ -426,3 +439,11 @@ s AS (
                kafka_partition ASC NULLS FIRST, msg_offset ASC NULLS FIRST))
 SELECT vin, from_f1, f1 AS to_f1, count(*) AS transitions FROM s WHERE rn > 1 GROUP BY vin, from_f1, f1
 """
+
+VEHICLE_STATUS_TIME_SQL = f"""
+WITH {TELEMETRY_DECODED_SQL},
+s AS (
+  SELECT vin, f1, lead(ts) OVER (PARTITION BY vin ORDER BY ts, num ASC NULLS FIRST, msg_ts, kafka_partition, msg_offset) - ts AS held
+  FROM decoded WHERE vin IS NOT NULL AND ts IS NOT NULL)
+SELECT vin, f1, CAST(coalesce(sum(held), 0) AS BIGINT) AS millis FROM s GROUP BY vin, f1
+"""

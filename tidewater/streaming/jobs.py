@@ -294,6 +294,19 @@ def flat_status_table(spark: SparkSession, path: str, compact_every: int = 8) ->
     return KeyedTable(spark, path, flat_status_reducer, combine=flat_status_combine, compact_every=compact_every)
 
 
+def kept_changes_handler(changes: KeyedTable, rejects: AppendTable, decode: Callable[[DataFrame], DataFrame]):
+    """foreachBatch handler: readable changes to ``changes``, others but
+    NULL to ``rejects``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = decode(without_control(batch)).persist()
+        try:
+            rejects.append(rows.where(~F.col("reason").isin("ok", "null_value")).select(*MESSAGE_KEY, "value", "reason"), batch_id)
+            changes.merge(rows.where(F.col("reason") == "ok"), batch_id)
+        finally:
+            rows.unpersist()
+    return handle
+
+
 # --- envelopes ------------------------------------------------------------------
 
 def envelope_load_handler(table: AppendTable, rejects: AppendTable, console: bool = True,
