@@ -97,6 +97,8 @@ def test_envelope_reasons_and_fields(spark):
         '{"value":[]}', '{"other":1}', '{"value":null}', '{"value":["x"]}', '[{"value":[]}]',
         '{"value":[{"remark":"he said "hi""}]}', None, "element-3",
         '{"value":[{"remark":"q\\"b\\\\n\\nl"}]}',
+        '{"value":[{"name":1.50,"entry_time":1e3,"remark":"5.0, \\"7e1","update_time":-0}], "x":[2.0,true]}',
+        json.dumps({"value": [{"remark": '\\"1.0' * 30_000, "name": 12345678901234567890123}]}),
     ]
     out = {r.msg_offset: r for r in E.unwrap(_topic(spark, values)).collect()}
     assert out[0].ok and (out[0].name, out[0].remark) == ("青溪水厂", "抽测")
@@ -104,6 +106,8 @@ def test_envelope_reasons_and_fields(spark):
     reasons = [out[i].reason for i in range(2, 10)]
     assert reasons == ["empty_array", "no_array", "no_array", "first_not_object", "not_object", "not_json",
                        "null_value", "not_json"]
+    assert (out[11].name, out[11].entry_time, out[11].remark, out[11].update_time) == ("1.50", "1e3", '5.0, "7e1', "-0")
+    assert (out[12].remark, out[12].name) == ('\\"1.0' * 30_000, "12345678901234567890123")
     assert out[10].remark == 'q"b\\n\nl'
     wrapped = E.unwrap(_topic(spark, values)).where("ok").select(
         "msg_offset", E.wrap(*[F.col(f) for f in E.MONITORING_FIELDS]).alias("j"))

@@ -160,7 +160,8 @@ def test_window_demos_run(spark, small_dir):
     exact = sum(r.total for r in shopping.shopping_tumbling_sums(spark, small_dir).collect())
     assert sums and sum(r.total for r in sums) <= exact
     drops = streams.late_line_drop(spark, small_dir, slices=4).collect()
-    assert drops and all(r.dropped_rows >= 0 for r in drops)
+    lines = spark.read.parquet(f"{small_dir}/shopping_lines.parquet").count()
+    assert sum(r.input_rows for r in drops) == lines + 1  # and the end of input
 
 
 def test_station_daily_levels_brute_force(spark, data_dir):

@@ -87,6 +87,24 @@ def test_window_threshold_fixture(spark):
     assert got == [("u1", 121, "name: u1  sexy: female  shoppingTime: 121")]
 
 
+def test_only_lines_of_closed_windows_are_late(spark):
+    # Made-up lines, one list per micro-batch.  After 130 s the window up to
+    # 120 s is closed and that up to 240 s is open.
+    batches = [[(10, "u1,female,100"), (230, "u1,female,100")], [(150, "u1,female,70"), (20, "u1,female,70")], [(500, "u2,male,1")]]
+    run = run_dir(spark, "test_late_lines")
+    topic = FileTopic(spark, f"{run}/topic")
+    table = AppendTable(spark, f"{run}/results", ["window_start", "name"])
+    dropped = 0
+    for i, lines in enumerate(batches):
+        rows = spark.createDataFrame([(i, k, s, v) for k, (s, v) in enumerate(lines)], "p int, o long, s long, value string")
+        topic.publish(rows.select(F.col("p").alias("kafka_partition"), F.col("o").alias("msg_offset"),
+                                  F.timestamp_seconds(F.col("s") + 1772409600).alias("msg_ts"), "value"))
+        stream = jobs.window_threshold_stream(topic.read_stream(), "2 minutes", 90, "0 seconds")
+        dropped += sum(d for _, _, d in jobs.run_counted(stream, f"{run}/cp", jobs.results_handler(table, console=False)))
+    assert dropped == 1
+    assert sorted(r.shoppingTime for r in table.read().collect()) == [100, 170]
+
+
 def test_sinks_ignore_a_redelivered_batch(spark):
     run = run_dir(spark, "test_sinks")
     table = AppendTable(spark, f"{run}/append", ["k"])

@@ -36,17 +36,18 @@ def unwrap(df: DataFrame, value: str = "value", keep: list[str] | None = None,
            fields: list[str] | None = None) -> DataFrame:
     """Add ``reason``, ``ok``, ``elements`` (array length) and the text of
     each field of element 0.  A JSON string gives its decoded text, a number
-    its digits, an absent or null field NULL.  Fields are NULL unless ok."""
+    its literal text, an absent or null field NULL.  Fields are NULL unless ok."""
     keep = [c for c in df.columns if c != value] if keep is None else keep
     fields = MONITORING_FIELDS if fields is None else fields
     parsed = df.select(*keep, F.col(value).alias("_value"), J.parse(F.col(value)).alias("_v"))
     v = F.col("_v")
     reason = envelope_reason(F.col("_value"), v)
     ok = reason == "ok"
-    first = J.field(v, "$.value[0]")
+    first = J.field(J.parse_literal(F.col("_value"), v), "$.value[0]")
+    texts = J.let(first, lambda r: F.struct(*[J.get_text(r, f"$.{f}").alias(f) for f in fields]))
     cols = {"reason": reason, "ok": ok,
             "elements": F.when(ok, F.array_size(F.try_variant_get(v, "$.value", "array<variant>")))}
-    cols.update({f: F.when(ok, J.get_text(first, f"$.{f}")) for f in fields})
+    cols.update({f: F.when(ok, texts[f]) for f in fields})
     return J.select_once(parsed, keep, cols)
 
 

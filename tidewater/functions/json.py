@@ -9,6 +9,8 @@ field is absent, JSON null, or of another JSON type.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def select_once(df, keep: list[str], cols: dict[str, Column]):
     return df.select(*keep, F.inline(F.array(packed)))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
 def parse(value: Column) -> Column:
     """VARIANT of a JSON text, NULL when the text is NULL or not valid JSON.
 
@@ -40,7 +47,21 @@ def parse(value: Column) -> Column:
         return F.when(whole & F.try_variant_get(pair, "$[2]", "variant").isNull(), F.variant_get(pair, "$[0]", "variant"))
 
     # Within the lambda the parsed text is a variable, so it is parsed once.
-    return F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_MARK}"]')))), first)[0]
+    return let(F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_MARK}"]'))), first)
+
+
+# A number outside of strings, and what lies between it and the one before.
+# Possessive, so that long texts need no stack.
+_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+# Numbers that VARIANT writes differently: fractions, exponents, minus zero, over 18 digits.
+_REWRITTEN = r"[0-9][.eE]|-0|[0-9]{19}"
+
+
+def parse_literal(value: Column, v: Column) -> Column:
+    """``v``, the VARIANT of the JSON text ``value``, with each number as a
+    string that holds its literal text."""
+    quoted = F.regexp_replace(value, _NUMBER, r'$1"$2"')
+    return F.when(v.isNotNull() & value.rlike(_REWRITTEN), F.try_parse_json(quoted)).otherwise(v)
 
 
 def json_type(v: Column) -> Column:

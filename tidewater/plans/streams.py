@@ -62,16 +62,24 @@ WINDOW_RESULT_DDL = "window_start TIMESTAMP, window_end TIMESTAMP, name STRING,
 
 
 def shopper_window_threshold(spark: SparkSession, data_dir: str, width: str = "2 minutes", threshold: int = 120,
-                             lateness: str = "10 minutes") -> DataFrame:
+                             slices: int = 4) -> DataFrame:
     """Female shoppers whose summed shopping time in a tumbling window of
-    message time exceeds ``threshold``; malformed lines are set aside."""
+    message time exceeds ``threshold``; malformed lines are set aside.
+
+    The lines are read in ``slices`` micro-batches in the order of time.
+    Files of two neighbouring slices may share a batch, so lines may be late
+    by one slice; the job fails if it had to drop one."""
     run = run_dir(spark, "shopper_window_threshold")
-    topic = _topic_from_table(spark, data_dir, "shopping_lines", run)
+    rows = read_table(spark, data_dir, "shopping_lines")
+    topic = _publish_in_slices(spark, rows, "msg_ts", slices, f"{run}/topic")
     topic.close()
+    first, last = rows.agg(F.min("msg_ts"), F.max("msg_ts")).first()
+    lateness = f"{int((last - first).total_seconds() / slices) + 1 if first else 0} seconds"
     results = AppendTable(spark, f"{run}/results", ["window_start", "name"])
     rejects = AppendTable(spark, f"{run}/rejects", MESSAGE_KEY)
-    jobs.run(jobs.window_threshold_stream(topic.read_stream(), width, threshold, lateness),
-             f"{run}/cp-windows", jobs.results_handler(results))
+    lines = topic.read_stream(max_files_per_trigger=_files_per_slice(spark))
+    jobs.run_without_loss(jobs.window_threshold_stream(lines, width, threshold, lateness), f"{run}/cp-windows",
+                          jobs.results_handler(results))
     jobs.run(jobs.line_rejects_stream(topic.read_stream()), f"{run}/cp-rejects",
              jobs.results_handler(rejects, console=False))
     return _read(spark, results, WINDOW_RESULT_DDL)
@@ -100,11 +108,9 @@ def shopper_window_restart(spark: SparkSession, data_dir: str, cut: str = "2026-
 
 
 def _window_sums_stream(source: DataFrame, time_col: str, width: str, lateness: str, keys: list[str]) -> DataFrame:
-    """Sums and counts of valid lines per window and ``keys``; copies are
-    dropped while within the watermark."""
+    """Sums and counts of valid lines per window and ``keys``."""
     parsed = D.parse_lines(source, keep=[*MESSAGE_KEY, time_col])
-    stamped = parsed.withWatermark(time_col, lateness).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    agg = stamped.groupBy(F.window(time_col, width).alias("w"), *keys).agg(
+    agg = jobs.in_windows(parsed, time_col, width, lateness).groupBy("w", *keys).agg(
         F.sum(F.col("shoppingTime").cast("bigint")).alias("total"), F.count("shoppingTime").alias("lines"))
     agg = agg.where(F.col("lines") > 0)
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys,
@@ -113,8 +119,8 @@ def _window_sums_stream(source: DataFrame, time_col: str, width: str, lateness:
 
 def bounded_lateness_window_sum(spark: SparkSession, data_dir: str, width: str = "2 minutes",
                                 lateness: str = "1 second", slices: int = 8) -> DataFrame:
-    """Sums per name in tumbling windows of message time; lines more than
-    ``lateness`` behind the latest time seen are dropped.  The topic is
+    """Sums per name in tumbling windows of message time; lines whose window
+    ended more than ``lateness`` before the latest time seen are dropped.  The topic is
     published in ``slices`` time slices read one per micro-batch, so the
     watermark advances as the stream goes."""
     run = run_dir(spark, "bounded_lateness_window_sum")
@@ -137,12 +143,7 @@ def late_line_drop(spark: SparkSession, data_dir: str, width: str = "2 minutes",
     sink = AppendTable(spark, f"{run}/results", ["window_start", "name", "sexy"])
     stream = _window_sums_stream(topic.read_stream(max_files_per_trigger=_files_per_slice(spark)), "msg_ts",
                                  width, lateness, ["name", "sexy"])
-    q = jobs.run(stream, f"{run}/cp", jobs.results_handler(sink, console=False))
-    rows = []
-    for p in q.recentProgress:
-        ops = p.get("stateOperators") or [{}]
-        rows.append((int(p["batchId"]), int(p["numInputRows"]),
-                     int(sum(o.get("numRowsDroppedByWatermark", 0) for o in ops))))
+    rows = jobs.run_counted(stream, f"{run}/cp", jobs.results_handler(sink, console=False))
     return spark.createDataFrame(rows, "batch_id BIGINT, input_rows BIGINT, dropped_rows BIGINT")
 
 

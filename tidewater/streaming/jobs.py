@@ -70,6 +70,29 @@ def run(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None
     return q
 
 
+class LateRows(Exception):
+    """Raised when a job that must count every row met rows of closed windows."""
+
+
+def run_counted(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], **kw) -> list[tuple[int, int, int]]:
+    """Like :func:`run`, and returns each micro-batch's id, input rows and
+    rows dropped as late.  A query remembers only its last updates, so they
+    are collected while it runs."""
+    q, seen, done = start(df, checkpoint, handler, **kw), {}, False
+    while not done:
+        done = q.awaitTermination(1)
+        for p in q.recentProgress:
+            dropped = sum(o.get("numRowsDroppedByWatermark", 0) for o in p.get("stateOperators") or [])
+            seen[int(p["batchId"])] = (int(p["batchId"]), int(p["numInputRows"]), int(dropped))
+    return sorted(seen.values())
+
+
+def run_without_loss(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], **kw) -> None:
+    """Like :func:`run`, and fails if a row was dropped as late."""
+    if late := sum(dropped for _, _, dropped in run_counted(df, checkpoint, handler, **kw)):
+        raise LateRows(f"{late} rows came after their window had closed; allow more lateness")
+
+
 class BadRecords(Exception):
     """Raised by a handler told to fail on undecodable messages."""
 
@@ -95,9 +118,9 @@ def record_messages(table: AppendTable, extra: dict | None = None, text: str | N
             rows = rows.select("*", *[c.alias(n) for n, c in extra.items()])
         rows = rows.persist()
         try:
-            table.append(rows, batch_id, source)
+            added = table.append(rows, batch_id, source)
             if console and text:
-                print_rows(rows, text)
+                print_rows(added, text)
         finally:
             rows.unpersist()
     return handle
@@ -105,20 +128,25 @@ def record_messages(table: AppendTable, extra: dict | None = None, text: str | N
 
 # --- windowed threshold ----------------------------------------------------
 
+def in_windows(lines: DataFrame, time_col: str, width: str, lateness: str) -> DataFrame:
+    """Lines with their tumbling window ``w``, copies of a message removed.
+    A line is dropped as late only if its window has closed: the window's
+    end, not the line's time, is held against the watermark."""
+    stamped = lines.withWatermark(time_col, lateness).withColumn("w", F.window(time_col, width))
+    return stamped.dropDuplicates(["w", *MESSAGE_KEY])
+
+
 def window_threshold_stream(source: DataFrame, width: str = "2 minutes", threshold: int = 120,
                             lateness: str = "0 seconds") -> DataFrame:
     """Windows and names of female shoppers whose summed shopping time in a
     tumbling window of message time exceeds ``threshold``.
 
-    Copies of a message are dropped while their time is within the
-    watermark; a copy arriving later is late for its window anyway.  Every
-    row, valid or not, reaches the watermark: the gender test and the
+    Every row, valid or not, reaches the watermark: the gender test and the
     validity test sit inside the sum, not in a filter that the optimizer
     would move below the watermark."""
     parsed = D.parse_lines(source, keep=["kafka_partition", "msg_offset", "msg_ts"])
-    stamped = parsed.withWatermark("msg_ts", lateness).dropDuplicatesWithinWatermark(MESSAGE_KEY)
     counted = F.when(F.col("sexy") == "female", F.col("shoppingTime").cast("bigint"))
-    agg = stamped.groupBy(F.window("msg_ts", width).alias("w"), "name").agg(F.sum(counted).alias("shoppingTime"))
+    agg = in_windows(parsed, "msg_ts", width, lateness).groupBy("w", "name").agg(F.sum(counted).alias("shoppingTime"))
     out = agg.where(F.col("shoppingTime") > threshold)
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "name",
                       F.lit("female").alias("sexy"), "shoppingTime",
@@ -136,9 +164,9 @@ def results_handler(table: AppendTable, text: str | None = "text", console: bool
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            table.append(batch, batch_id)
+            added = table.append(batch, batch_id)
             if console and text:
-                print_rows(batch, text)
+                print_rows(added, text)
         finally:
             batch.unpersist()
     return handle

@@ -118,13 +118,15 @@ class AppendTable(_Logged):
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*folders)
 
-    def append(self, batch: DataFrame, batch_id: int, source: str = "") -> None:
-        """Add the batch's rows whose key is new; skip an applied batch of
-        the same source, by default the running stream.  A failed write is
-        retried ``retries`` times, then the job fails."""
+    def append(self, batch: DataFrame, batch_id: int, source: str = "") -> DataFrame:
+        """Add the batch's rows whose key is new and return them; skip an
+        applied batch of the same source, by default the running stream, and
+        return what it added then.  A failed write is retried ``retries``
+        times, then the job fails."""
         source = source or stream_name(self.spark)
-        if self.is_applied(batch_id, source):
-            return
+        for known, applied, folder, _ in self._entries():
+            if (known, applied) == (source, batch_id):
+                return self.spark.read.schema(batch.schema).parquet(folder)
         rows = batch.dropDuplicates(self.key)
         current = self.read(rows.schema)
         if current is not None:
@@ -133,7 +135,7 @@ class AppendTable(_Logged):
         folder = f"{self.path}/data/batch={batch_id}-{uuid.uuid4().hex[:8]}"
         self._retry(lambda: rows.write.mode("overwrite").parquet(folder), self.retries, self.backoff_s)
         self._record(batch_id, folder, source)
-
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     _RANGED = ("tinyint", "smallint", "int", "bigint", "timestamp", "date")
 
