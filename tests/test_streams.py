@@ -87,6 +87,13 @@ def test_window_threshold_fixture(spark):
     assert got == [("u1", 121, "name: u1  sexy: female  shoppingTime: 121")]
 
 
+def test_window_threshold_in_many_batches(spark, odd_dir):
+    want = shopping.shopper_window_threshold_batch(spark, odd_dir)
+    lines = spark.read.parquet(f"{odd_dir}/shopping_lines.parquet").count()
+    got = streams.shopper_window_threshold(spark, odd_dir, batch_rows=lines // 5).select(want.columns)
+    assert sorted(got.collect()) == sorted(want.collect()) != []
+
+
 def test_only_lines_of_closed_windows_are_late(spark):
     # Made-up lines, one list per micro-batch.  After 130 s the window up to
     # 120 s is closed and that up to 240 s is open.

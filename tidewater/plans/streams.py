@@ -62,18 +62,20 @@ WINDOW_RESULT_DDL = "window_start TIMESTAMP, window_end TIMESTAMP, name STRING,
 
 
 def shopper_window_threshold(spark: SparkSession, data_dir: str, width: str = "2 minutes", threshold: int = 120,
-                             slices: int = 4) -> DataFrame:
+                             batch_rows: int = 100_000_000) -> DataFrame:
     """Female shoppers whose summed shopping time in a tumbling window of
     message time exceeds ``threshold``; malformed lines are set aside.
 
-    The lines are read in ``slices`` micro-batches in the order of time.
-    Files of two neighbouring slices may share a batch, so lines may be late
-    by one slice; the job fails if it had to drop one."""
+    The lines are read in two or more slices of time, of ``batch_rows`` on
+    average, one per micro-batch.  Files of two neighbouring slices may
+    share a batch, so lines may be late by one slice; the job fails if it
+    had to drop one."""
     run = run_dir(spark, "shopper_window_threshold")
     rows = read_table(spark, data_dir, "shopping_lines")
+    first, last, n = rows.agg(F.min("msg_ts"), F.max("msg_ts"), F.count("*")).first()
+    slices = max(2, -(-n // batch_rows))
     topic = _publish_in_slices(spark, rows, "msg_ts", slices, f"{run}/topic")
     topic.close()
-    first, last = rows.agg(F.min("msg_ts"), F.max("msg_ts")).first()
     lateness = f"{int((last - first).total_seconds() / slices) + 1 if first else 0} seconds"
     results = AppendTable(spark, f"{run}/results", ["window_start", "name"])
     rejects = AppendTable(spark, f"{run}/rejects", MESSAGE_KEY)
@@ -120,9 +122,9 @@ def _window_sums_stream(source: DataFrame, time_col: str, width: str, lateness:
 def bounded_lateness_window_sum(spark: SparkSession, data_dir: str, width: str = "2 minutes",
                                 lateness: str = "1 second", slices: int = 8) -> DataFrame:
     """Sums per name in tumbling windows of message time; lines whose window
-    ended more than ``lateness`` before the latest time seen are dropped.  The topic is
-    published in ``slices`` time slices read one per micro-batch, so the
-    watermark advances as the stream goes."""
+    ended more than ``lateness`` before the latest time seen are dropped.
+    The topic is published in ``slices`` time slices read one per
+    micro-batch, so the watermark advances as the stream goes."""
     run = run_dir(spark, "bounded_lateness_window_sum")
     topic = _publish_in_slices(spark, read_table(spark, data_dir, "shopping_lines"), "msg_ts", slices, f"{run}/topic")
     topic.close()
