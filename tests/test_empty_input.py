@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from tidewater.plans import changes, monitoring, shopping, streams, telemetry, topics
+from tidewater.plans import brands, changes, monitoring, shopping, streams, telemetry, topics
 from tidewater.session import run_dir
 
 TABLES = ["telemetry_msgs", "shopping_lines", "monitoring_msgs", "station_reports", "counter_msgs",
-          "vin_brands", "record_changes"]
+          "vin_brands", "brand_change_msgs", "record_changes"]
 
 QUERIES = [telemetry.vehicle_status_upsert, telemetry.heavy_hitter_vins_approx, telemetry.telemetry_status_transitions,
            telemetry.retry_duplicate_report, telemetry.brand_dimension_read, shopping.late_line_report,
@@ -16,7 +16,9 @@ QUERIES = [telemetry.vehicle_status_upsert, telemetry.heavy_hitter_vins_approx,
            changes.replica_as_of_seq, changes.orphan_delete_report, topics.counter_gap_report,
            topics.messages_rebalance, streams.vehicle_status_upsert, streams.record_replica_sync,
            streams.shopper_window_threshold, streams.arrival_watermark_windows, streams.append_replay_safe,
-           streams.status_upsert_batch_replay]
+           streams.status_upsert_batch_replay, streams.change_message_replica, brands.dimension_change_history,
+           changes.record_version_history, monitoring.monitoring_point_registry, shopping.shopper_visits,
+           telemetry.vehicle_status_time]
 
 
 @pytest.fixture(scope="module")
