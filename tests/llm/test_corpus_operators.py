@@ -64,6 +64,22 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert [(r.text, r.removed_lines) for r in rows] == [(a, 0), ("new\n\n\nend", 3), (None, 0), ("", 0), ("l1\nl2", 0), ("", 4)]
 
 
+def test_long_passages_go_wherever_they_begin(spark):
+    rng = random.Random(3)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    passages = [[word() for _ in range(51)] for _ in range(40)] + [["a", "b", f"c{k}"] * 17 for k in range(3)]
+    texts = [" ".join(p) for p in passages]
+    for p in passages:  # inside a line, and over a line break
+        texts += [f"{word()} start {' '.join(p)} end", f"start\n{word()} {' '.join(p[:20])}\n\t{'  '.join(p[20:])} end\nlast"]
+    rows = repeated_lines.remove_repeated_passages(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows[:len(passages)]] == texts[:len(passages)]
+    for k, row in enumerate(rows[len(passages):]):
+        left, passage = row.text.split(), passages[k // 2]
+        assert " ".join(passage) not in " ".join(left) and len(left) <= len(texts[row.doc_id].split()) - 26
+        assert left[-1] == ("last" if k % 2 else "end") and "start" in left
+        assert row.text.count("\n") == texts[row.doc_id].count("\n") - row.removed_lines
+
+
 def test_new_shard_takes_only_its_own_rows(spark):
     keys = spark.range(4000).union(spark.createDataFrame([(None,), (5,)], "id long"))
     old, new = ([1.0, 2.0, 1.0], [1.0, 2.0, 1.0, 1.0])

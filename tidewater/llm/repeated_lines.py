@@ -1,76 +1,153 @@
-"""Removal of passages that repeat across documents, by three-line windows.
-
-Each three consecutive lines with words are a window.  Where a window
-occurs again, in any document, every occurrence but the first (by document
-id, then position) is removed; overlapping windows merge, so a passage goes
-as a whole.  Lines compare with blanks trimmed.  Lines without words don't
-count and stay.
-
-Texts with fewer than three lines have no window and stay as they are, NULL
-and empty ones too.  Of documents with the same id, the one whose text
-hashes lowest counts as first; equal rows count as one document.
+"""Removal of passages that repeat across documents.
+
+Two kinds of window are compared: each three consecutive lines with words,
+and runs of 26 words, wherever in a line they begin.  Where a window occurs
+again, in any document, every occurrence but the first (by document id, then
+position) is removed; overlapping windows merge.  Lines compare with blanks
+trimmed, words without the white space between them.  Lines without words
+don't count and stay; a line that loses all its words goes.
+
+Runs of words begin where the words themselves say so: at words chosen by
+their hash, and at every word that has none of these among the 25 before it.
+So two copies of a passage of 51 words or more always have a run in common,
+and the runs inside it leave no gap.  Up to 25 words can stay at either end
+of a passage, and repeats of 26 to 50 words go if a run begins in them.
+
+NULL and empty texts stay as they are.  Of documents with the same id, the
+one whose text hashes lowest counts as first; equal rows count as one
+document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import covered, documents, let, windows
+from tidewater.llm.text import documents, let, windows, words
 
 WINDOW = 3
+#: Repeats of so many words are always found.
+PASSAGE = 51
+RUN = 26
+#: One in so many words begins a run.
+SPACING = 8
+BLANK = r"[ \t\x0b-\r]"
+WORD = r"[^ \t-\r]"
+#: Before each line, and between the words of a line.
+JOINTS = rf"(?=\n)|(?<={WORD})(?={BLANK}+{WORD})"
 
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _filled(lines: Column) -> Column:
-    """Positions of the lines with a word."""
-    marked = F.transform(lines, lambda line, i: F.when(line.rlike(r"[^ \t-\r]"), i))
-    return F.filter(marked, lambda i: i.isNotNull())
+def has_word(text: Column) -> Column:
+    return text.rlike(WORD)
+
+
+def _where(items: Column, holds: Callable[[Column], Column]) -> Column:
+    """Positions of the items for which ``holds``."""
+    return F.filter(F.transform(items, lambda x, i: F.when(holds(x), i)), lambda i: i.isNotNull())
 
 
 def _line_windows(text: Column) -> Column:
     return let(_lines(text), lambda lines: windows(
-        F.transform(_filled(lines), lambda i: F.xxhash64(F.trim(F.get(lines, i)))), WINDOW))
+        F.transform(_where(lines, has_word), lambda i: F.xxhash64(F.trim(F.get(lines, i)))), WINDOW))
+
+
+def _run_starts(items: Column) -> Column:
+    """Positions of the words that begin a run, ascending."""
+    chosen = _where(items, lambda w: F.xxhash64(w).bitwiseAND(F.lit(SPACING - 1)) == 0)
+
+    def with_gaps(starts: Column) -> Column:
+        """Each start, and the words too far behind it before the next one."""
+        def after(start: Column, k: Column) -> Column:
+            far, end = start + (PASSAGE - RUN + 1), F.coalesce(F.get(starts, k + 1), F.size(items)) - 1
+            return F.when(far <= end, F.concat(F.array(start), F.sequence(far, end))).otherwise(F.array(start))
+
+        return F.flatten(F.transform(starts, after))
+
+    return F.filter(let(F.concat(F.array(F.lit(-1)), chosen), with_gaps), lambda i: (i >= 0) & (i <= F.size(items) - RUN))
+
+
+def _windows(text: Column) -> Column:
+    """All windows with their hash; places are even for lines, odd for words."""
+    lines = F.transform(_line_windows(text), lambda h, i: F.struct((2 * i).alias("pos"), h.alias("hash")))
+    runs = let(words(text), lambda items: F.transform(_run_starts(items), lambda i: F.struct(
+        (2 * i + 1).alias("pos"), F.xxhash64(*[F.get(items, i + k) for k in range(RUN)]).alias("hash"))))
+    return F.concat(lines, runs)
 
 
 def repeats(docs: DataFrame) -> DataFrame:
-    """Per document (id and text hash) the window positions to remove.
+    """Per document (id and text hash) the places of the windows to remove.
 
     The first place of a window comes from an aggregate with a partial
     step, so a passage in a third of all documents is reduced before it
     moves; the join back is one that Spark splits when it is skewed."""
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(_line_windows(F.col("text"))))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(_windows(F.col("text"))))
     place = F.struct("doc_id", "text_hash", "pos")
-    # The extremes are equal for a window with one place, and differ otherwise.
-    firsts = (rows.groupBy("col").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first < last").select("col", "first"))
-    return (rows.join(firsts, "col").where(place > F.col("first")).distinct()
-            .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("pos")).alias("__removed")))
+    firsts = (rows.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("places"))
+              .where("places > 1").select("hash", "first"))
+    return (rows.join(firsts, "hash").where(place > F.col("first"))
+            .groupBy("doc_id", "text_hash").agg(F.collect_set("pos").alias("__removed")))
 
 
 def _without(text: Column, removed: Column) -> Column:
-    """``text`` without the lines that the windows at ``removed`` cover."""
+    """``text`` without what the windows at ``removed`` cover.
+
+    It is cut into parts of one word each; the first part of a line begins
+    with the line break, which stays if a later word of the line does."""
+
+    def rest(parts: Column, at: Column) -> Column:
+        def covered(place: Column) -> Column:
+            i = F.shiftright(place, 1)
+            of_lines = F.sequence(F.get(at.filled, i), F.coalesce(F.get(at.filled, i + WINDOW), F.size(parts)) - 1)
+            return F.when(place % 2 == 0, of_lines).otherwise(F.sequence(F.get(at.words, i), F.get(at.words, i + RUN - 1)))
+
+        def marked(gone: Column) -> Column:
+            """Kept parts as odd numbers, line breaks of removed parts as even ones, in order."""
+            kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), gone)
+            return F.sort_array(F.concat(F.transform(kept, lambda i: 2 * i + 1),
+                                         F.transform(F.array_intersect(at.lines, gone), lambda i: 2 * i)))
+
+        def joined(marks: Column) -> Column:
+            def piece(mark: Column, k: Column) -> Column:
+                after = F.get(marks, k + 1)
+                same_line = (after % 2 == 1) & ~F.get(parts, F.shiftright(after, 1)).startswith("\n")
+                return F.when(mark % 2 == 1, F.get(parts, F.shiftright(mark, 1))).when(same_line, "\n").otherwise("")
+
+            return F.substr(F.array_join(F.transform(marks, piece), ""), F.lit(2))
+
+        gone = F.array_intersect(F.flatten(F.transform(removed, covered)), at.words)
+        return let(let(gone, marked), joined)
+
+    def located(parts: Column) -> Column:
+        at = F.struct(_where(parts, lambda p: p.startswith("\n")).alias("lines"),
+                      _where(parts, lambda p: p.startswith("\n") & has_word(p)).alias("filled"),
+                      _where(parts, has_word).alias("words"))
+        return let(at, lambda at: rest(parts, at))
+
+    return let(F.split(F.concat(F.lit("\n"), text), JOINTS), located)
 
-    def rest(lines: Column) -> Column:
-        gone = let(_filled(lines), lambda filled: F.flatten(F.transform(
-            removed, lambda p: F.array(*[F.get(filled, p + k) for k in range(WINDOW)]))))
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
 
-    return let(_lines(text), rest)
+def _count_lines(text: Column) -> Column:
+    return F.size(_where(_lines(text), has_word))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with later occurrences of repeated windows taken out of the
-    text, and ``removed_lines``, how many lines went."""
+    text, and ``removed_lines``, how many lines went as a whole."""
     found = repeats(docs).select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), "__removed")
     joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash")), "left")
-    text = F.when(F.col("__removed").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("__removed")))
-    lines = F.when(F.col("__removed").isNull(), F.lit(0)).otherwise(covered(F.col("__removed"), WINDOW))
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns], lines.alias("removed_lines"))
+    # Text and lines come from one expression, so that the text is put together once.
+    left = F.when(F.col("__removed").isNotNull(), let(_without(F.col("text"), F.col("__removed")), lambda rest: F.struct(
+        rest.alias("text"), (_count_lines(F.col("text")) - _count_lines(rest)).alias("lines"))))
+    parts = joined.select(*docs.columns, F.explode(F.array(left)).alias("__left"))
+    text = F.coalesce("__left.text", "text").alias("text")
+    return parts.select(*[text if c == "text" else parts[c] for c in docs.columns],
+                        F.coalesce("__left.lines", F.lit(0)).alias("removed_lines"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
