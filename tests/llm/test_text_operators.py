@@ -113,7 +113,8 @@ def test_packing_is_exact(bits, data):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_files_round_trip(spark, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    texts = [*TEXTS, "Ünï, <|endoftext|> don't\tstop...", "Å J̌ ΑΣ,"]
+    texts = [*TEXTS, "<|ENDOFTEXT|> a<|EndOfText|>, <|endoftext|>B <|STARTOFTEXT|>.", "The END",
+             "Ünï, <|endoftext|> don't\tstop...", "Å J̌ ΑΣ,"]
     folder = run_dir(spark, "test-tokens")
     files = token_files.write_tokens(table(spark, texts), folder, path, files=3)
     tokenizer, start = Tokenizer.from_file(path), 0

@@ -85,6 +85,8 @@ class Encoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model, self.plain = self.tokenizer.model, False
+        # Added tokens count only as written: in capitals they are ordinary text.
+        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = all(self._encode(p) == b"".join(map(self._word, p.encode().split())) for p in PROBES)
         self.plain = self.by_word and all(self._encode(w) == self._merge(w) for w in PLAIN_PROBES)
         self.clear()
@@ -102,7 +104,7 @@ class Encoder(dict):
         if len(word) > 1 and word[-1:] in b",." and word[:-1].decode().isalpha():
             return self[word[:-1]] + self[word[-1:]]
         lower = word.lower() if word.isascii() else word
-        if lower != word:
+        if lower != word and not any(token in lower for token in self.added):
             return self[lower]
         plain = self.plain and word.isalpha()
         return (self._merge if plain else self._encode)(word.decode())
