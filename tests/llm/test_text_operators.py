@@ -103,6 +103,14 @@ def test_personal_spans(spark):
     assert [r.n_email for r in rows] == [0, 0, 1] and rows[0].spans == ""
 
 
+def test_announced_credentials():
+    # All credentials are made up for this test.
+    key = "0123456789abcdef" * 2 + "01234567"
+    text = f'İ token = "{key}", API_KEY: k3y-{key}. My Password:hunter2hunter; account number: 12345678 Secret: nothing here, token=short1'
+    assert [text[a:b] for a, b in personal_data.find_spans(text)["account"]] == [key, f"k3y-{key}", "hunter2hunter", "12345678"]
+    assert key not in personal_data.redact(text)
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.integers(1, 32), st.data())
 def test_packing_is_exact(bits, data):

@@ -11,7 +11,9 @@ ip       four numbers up to 255
 card     16 to 19 digits, single blanks or hyphens between, that pass Luhn
 phone    a plus sign and 8 to 15 digits with usual separators
 login    the user and password in front of a URL's host
-account  an IBAN with right check digits, or a cloud access key
+account  an IBAN with right check digits, a cloud access key, or the value that
+         a word such as token, password or account announces with = or a colon:
+         8 to 256 characters without blanks, a digit among them
 ======== ===================================================================
 
 Matches of a kind don't overlap.  A match that fails its check is dropped
@@ -47,6 +49,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"://([^\s/?#@:]+:[^\s/?#@]+)@")
 IBAN = re.compile(r"\W{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})\b")
 ACCESS_KEY = re.compile(r"A[KS]IA([A-Z0-9]{16})\b")
+ANNOUNCED = re.compile(r"""(?:token|secret|passw(?:or)?d|api[ _-]?key|account)[\w -]{0,20}?["']?\s{0,3}[=:]\s{0,3}["']?"""
+                       r"([\w+/.=~!@#$%^&*-]{7,255}[\w+/=~#$%^&*-])(?![\w+/=~#$%^&*-])", re.ASCII | re.IGNORECASE)
+CUES = ("iban", "akia", "asia", "token", "secret", "password", "passwd", "apikey", "api key", "api_key", "api-key", "account")
 NOT_DIGIT = re.compile(r"[^0-9]")
 
 
@@ -98,16 +103,19 @@ def _login(text: str, at: int) -> tuple[int, Span | None]:
 def _account(text: str, at: int) -> tuple[int, Span | None]:
     if match := ACCESS_KEY.match(text, at):
         return match.end(), match.span()
+    match = ANNOUNCED.match(text, at)
+    if match and any(c.isdigit() for c in match[1]):
+        return match.end(), match.span(1)
     match = IBAN.match(text, at + 4)
     return (match.end(), match.span(1)) if match and iban_valid(match[1]) else (at + 1, None)
 
 
 @lru_cache(1)
 def anchors() -> ahocorasick.Automaton:
-    """Anchor strings with the kinds they may start and their length."""
+    """Anchor strings, in small letters, with the kinds they may start and their length."""
     found = ahocorasick.Automaton()
     kinds = {"@": ("email",), "+": ("phone",), "://": ("login",)} | dict.fromkeys("0123456789", ("ip", "card"))
-    kinds |= dict.fromkeys(("IBAN", "Iban", "iban", "AKIA", "ASIA"), ("account",))
+    kinds |= dict.fromkeys(CUES, ("account",))
     for word, value in kinds.items():
         found.add_word(word, (len(word) - 1, value))
     found.make_automaton()
@@ -119,7 +127,10 @@ def find_spans(text: str) -> dict[str, list[Span]]:
     spans: dict[str, list[Span]] = {kind: [] for kind in KINDS}
     free = dict.fromkeys(KINDS, 0)  # where the next match of a kind may start
     parsers: dict[str, Callable] = {"card": _card, "phone": _phone, "login": _login, "account": _account}
-    for last, (back, kinds) in anchors().iter(text):
+    lower = text.lower()
+    if len(lower) != len(text):  # a few letters become two
+        lower = "".join(c.lower()[0] for c in text)
+    for last, (back, kinds) in anchors().iter(lower):
         at = last - back
         for kind in kinds:
             if at < free[kind]:
