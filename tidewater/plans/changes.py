@@ -147,21 +147,22 @@ CHANGES_NORMALIZED_SQL = """
 ch AS (
   SELECT * FROM record_changes QUALIFY row_number() OVER (PARTITION BY seq ORDER BY arrived_at) = 1),
 flagged AS (
-  SELECT *, (op = 'u' AND before.id IS NOT NULL AND after.id IS NOT NULL AND before.id <> after.id) AS key_change
+  SELECT *, coalesce(op = 'u' AND before.id <> after.id, false) AS key_change,
+         (op = 'u' AND before.id IS NOT NULL AND before.id IS DISTINCT FROM after.id) AS leaves_key
   FROM ch),
 norm AS (
   SELECT seq, 1 AS part, op, after.id AS id, struct_extract(after, 'text') AS text,
          struct_extract(after, 'title') AS title, struct_extract(after, 'type') AS type, source_ts,
          op AS change_op, before.id AS before_id
-  FROM flagged WHERE op <> 'd' AND NOT key_change
+  FROM flagged WHERE op <> 'd' AND NOT leaves_key
   UNION ALL
   SELECT seq, 1, 'd', before.id, NULL, NULL, NULL, source_ts, op, before.id FROM flagged WHERE op = 'd'
   UNION ALL
-  SELECT seq, 0, 'd', before.id, NULL, NULL, NULL, source_ts, op, before.id FROM flagged WHERE key_change
+  SELECT seq, 0, 'd', before.id, NULL, NULL, NULL, source_ts, op, before.id FROM flagged WHERE leaves_key
   UNION ALL
   SELECT seq, 1, 'u', after.id, struct_extract(after, 'text'), struct_extract(after, 'title'),
          struct_extract(after, 'type'), source_ts, op, before.id
-  FROM flagged WHERE key_change),
+  FROM flagged WHERE leaves_key),
 last_touch AS (
   SELECT * FROM norm WHERE id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC, part DESC) = 1)
