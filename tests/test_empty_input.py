@@ -16,7 +16,8 @@ QUERIES = [telemetry.vehicle_status_upsert, telemetry.heavy_hitter_vins_approx,
            changes.replica_as_of_seq, changes.orphan_delete_report, topics.counter_gap_report,
            topics.messages_rebalance, streams.vehicle_status_upsert, streams.record_replica_sync,
            streams.shopper_window_threshold, streams.arrival_watermark_windows, streams.append_replay_safe,
-           streams.status_upsert_batch_replay, streams.change_message_replica, brands.dimension_change_history,
+           streams.status_upsert_batch_replay, streams.change_message_replica, streams.telemetry_enrich_publish,
+           streams.monitoring_point_registry, brands.dimension_change_history,
            changes.record_version_history, monitoring.monitoring_point_registry, shopping.shopper_visits,
            telemetry.vehicle_status_time]
 

@@ -41,7 +41,7 @@ def test_deleted_keys_stay_as_marked_rows(spark, monkeypatch):
     target = JdbcTarget("jdbc:x", "copy", ["id"], ["id", "text", "last_seq", "deleted"])
     sink, seen = JdbcSink(target, lambda: None, "q"), {}
     monkeypatch.setattr(sink, "_stage", lambda rows: seen.update(rows=[tuple(r) for r in rows.collect()]))
-    monkeypatch.setattr(sink, "_transaction", lambda batch_id, statements: seen.update(sql=statements))
+    monkeypatch.setattr(sink, "_transaction", lambda batch_id, statements, query_id: seen.update(sql=statements))
     sink.apply_changes(spark.createDataFrame([(1, None, 9, True)], "id long, text string, last_seq long, deleted boolean"), 0)
     assert seen["rows"] == [(1, None, 9, 1)]
     assert len(seen["sql"]) == 1 and "s.last_seq > t.last_seq" in seen["sql"][0] and "DELETE" not in seen["sql"][0]

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
+from tidewater.operators.lookup import rows_for
 from tidewater.operators.ordered import exact_kth_smallest
 from tidewater.session import run_dir
-from tidewater.sources.dimensions import id_ranges, read_ranges
+from tidewater.sources.dimensions import range_predicates, read_jdbc_ranges, read_ranges
 from tidewater.sources.topics import kafka_options, spread
 from tidewater.streaming import jobs
 from tidewater.streaming.jobs import DimensionCache
@@ -16,25 +20,47 @@ from tidewater.streaming.sinks import AppendTable, KeyedTable
 from tidewater.streaming.topics import FileTopic, without_control
 
 
-@given(st.integers(-10**6, 10**6), st.integers(0, 10**6), st.integers(1, 50))
+@given(st.lists(st.integers(-50, 50), unique=True, max_size=12), st.integers(-60, 60) | st.none())
 @settings(max_examples=200, deadline=None)
-def test_id_ranges_cover_exactly(lo, width, n):
-    hi = lo + width
-    ranges = id_ranges(lo, hi, n)
-    assert ranges[0][0] == lo and ranges[-1][1] == hi + 1 and len(ranges) <= n
-    assert all(a < b for a, b in ranges) and all(r[1] == s[0] for r, s in zip(ranges, ranges[1:]))
-
-
-def test_read_ranges_keeps_every_row(spark):
-    rows = [(i if i % 7 else None, f"v{i}") for i in range(100)]
-    df = spark.createDataFrame(rows, "id bigint, v string")
-    got = sorted(read_ranges(df, "id", 6).collect(), key=repr)
-    assert got == sorted(df.collect(), key=repr)
+def test_each_row_meets_one_range(cuts, key):
+    # Plain Python stands for the database: NULL makes a comparison false here.
+    rules = [p.replace("OR", "or").replace("AND", "and").replace("id IS NULL", "missing").replace("1 = 1", "True")
+             for p in range_predicates("id", sorted(cuts))]
+    value = float("nan") if key is None else key
+    assert sum(bool(eval(rule, {"id": value, "missing": key is None})) for rule in rules) == 1
+
+
+def test_uneven_keys_give_even_ranges(spark, monkeypatch):
+    keys = spark.range(1000).select(F.expr("id * id * id").alias("id"), F.lit("x").alias("v")).union(
+        spark.sql("SELECT CAST(NULL AS BIGINT), 'none'"))
+    asked = []
+
+    def jdbc(self, url, table, predicates=None, properties=None, **_):
+        asked.append(predicates)
+        return keys.select("id") if predicates is None else reduce(DataFrame.union, [keys.where(p) for p in predicates])
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)  # stands for a database
+    rows = read_jdbc_ranges(spark, "jdbc:x", "dim", "id", 8)
+    assert sorted(rows.collect(), key=repr) == sorted(keys.collect(), key=repr)
+    sizes = [keys.where(p).count() for p in asked[1]]
+    assert len(sizes) == 8 and max(sizes) - min(sizes) <= 10
+    parts = read_ranges(keys, "id", 4)
+    assert parts.rdd.getNumPartitions() == 4 and sorted(parts.collect(), key=repr) == sorted(keys.collect(), key=repr)
+
+
+def test_keys_of_a_batch_reach_the_dimension(spark):
+    path = f"{run_dir(spark, 'test_rows_for')}/dim"
+    spark.range(100).select(F.col("id").cast("string").alias("vin"), F.col("id").alias("brand")).write.parquet(path)
+    dim, events = spark.read.parquet(path), spark.createDataFrame([("7",), ("7",), ("gone",), (None,)], "vin string")
+    found = rows_for(dim, events, "vin")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(vin, [" in plan and [r.brand for r in found.collect()] == [7]
+    assert rows_for(dim, events, "vin", most=1).count() == 100 and rows_for(dim, events.limit(0), "vin").count() == 0
 
 
 def test_kafka_options_pass_through_with_prefix():
     opts = kafka_options({"bootstrap.servers": "b:9092", "security.protocol": "SASL_SSL",
-                          "sasl.kerberos.service.name": "kafka", "auto.offset.reset": "earliest",
+                          "sasl.kerberos.service.name": "kafka", "auto.offset.reset": "earliest", "key.serializer": "x",
                           "kafka.ssl.truststore.location": "/t", "value.deserializer": "x"})
     assert opts == {"kafka.bootstrap.servers": "b:9092", "kafka.security.protocol": "SASL_SSL",
                     "kafka.sasl.kerberos.service.name": "kafka", "kafka.ssl.truststore.location": "/t"}

@@ -24,6 +24,7 @@ STREAM_CASES = [
     (streams.shopper_window_threshold, shopping.SHOPPER_WINDOW_THRESHOLD_SQL),
     (streams.shopper_window_restart, shopping.SHOPPER_WINDOW_THRESHOLD_SQL),
     (streams.monitoring_envelope_load, monitoring.MONITORING_ENVELOPE_LOAD_SQL),
+    (streams.monitoring_point_registry, monitoring.MONITORING_POINT_REGISTRY_SQL),
     (streams.fan_out_two_sinks, monitoring.FAN_OUT_TWO_SINKS_SQL),
     (streams.brand_lookup_cached, telemetry.BRAND_LOOKUP_JOIN_SQL),
     (streams.append_replay_safe, topics.APPEND_REPLAY_SAFE_SQL),

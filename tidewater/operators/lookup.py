@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+#: A filter of so many keys is sent to the dimension's source.
+MOST_KEYS = 5000
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -45,3 +47,11 @@ def lookup_join(events: DataFrame, dim: DataFrame, on: Sequence[str], how: str =
     if broadcast:
         dim = F.broadcast(dim)
     return events.join(dim, on=list(on), how=how)
+
+
+def rows_for(dim: DataFrame, events: DataFrame, key: str, most: int = MOST_KEYS) -> DataFrame:
+    """The dimension's rows that ``events`` can meet.  Up to ``most``
+    different keys go to the dimension's scan or database as a filter; with
+    more, the whole dimension is read, which gives the same join."""
+    keys = [r[0] for r in events.where(F.col(key).isNotNull()).select(key).distinct().limit(most + 1).collect()]
+    return dim if len(keys) > most else dim.where(F.col(key).isin(keys))

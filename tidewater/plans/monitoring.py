@@ -7,7 +7,10 @@ Only element 0 of an envelope's array is loaded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import envelope as E
@@ -15,7 +18,6 @@ from tidewater.functions import json as J
 from tidewater.functions.time import utc_date
 from tidewater.functions.telemetry import millis_to_timestamp
 from tidewater.operators import generators
-from tidewater.session import run_dir
 from tidewater.sources.topics import MESSAGE_KEY, distinct_messages, read_table, spread
 
 KEEP = ["kafka_partition", "msg_offset", "msg_ts"]
@@ -131,27 +133,50 @@ def _field_text(path: str) -> str:
             f"WHEN 'NULL' THEN NULL ELSE CAST(json_extract(value, '{path}') AS VARCHAR) END")
 
 
-def monitoring_point_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each monitoring point's last known name, region and coordinates.  A
-    report that lacks a field leaves the known value as it is.  The register
-    is kept as a table below the shared folder."""
-    parsed = spread(read_table(spark, data_dir, "station_reports")).select(*KEEP, J.parse(F.col("value")).alias("_v"))
+POINT_TEXTS, PLACE = ["point_name", "region_code"], ["latitude", "longitude"]
+REGISTER_DDL = ("point_code STRING, point_name STRING, region_code STRING, latitude DOUBLE, longitude DOUBLE, reports BIGINT, "
+                "last_report TIMESTAMP")
+
+
+def point_reports(msgs: DataFrame) -> DataFrame:
+    """The monitoring point that each station report names, and what it says of it."""
+    parsed = msgs.select(*KEEP, J.parse(F.col("value")).alias("_v"))
     first = J.field(F.col("_v"), "$.value[0]")
     known = J.is_object(F.col("_v")) & J.is_array(J.field(F.col("_v"), "$.value")) & J.is_object(first)
-    reports = distinct_messages(J.select_once(parsed, KEEP, {
+    return J.select_once(parsed, KEEP, {
         "point_code": F.when(known, J.get_string(first, "$.point_code")),
-        **{c: J.get_string(first, f"$.{c}") for c in ("point_name", "region_code")},
-        **{c: J.get_double(first, f"$.{c}") for c in ("latitude", "longitude")}}).where("point_code IS NOT NULL"))
-    sent, place = F.struct("msg_ts", *MESSAGE_KEY), F.struct("latitude", "longitude")
-    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    register = reports.groupBy("point_code").agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), sent)).alias(c) for c in ("point_name", "region_code")],
-        F.max_by(place, F.when(located, sent)).alias("place"),
-        F.count(F.lit(1)).alias("reports"), F.max("msg_ts").alias("last_report")).select(
-        "point_code", "point_name", "region_code", "place.latitude", "place.longitude", "reports", "last_report")
-    table = run_dir(spark, "monitoring_point_registry")
-    register.write.parquet(table)
-    return spark.read.schema(register.schema).parquet(table)
+        **{c: J.get_string(first, f"$.{c}") for c in POINT_TEXTS},
+        **{c: J.get_double(first, f"$.{c}") for c in PLACE}}).where("point_code IS NOT NULL")
+
+
+def register_points(reports: DataFrame) -> DataFrame:
+    """A register of the points in ``reports``, each message once.  A known
+    value comes with the message that it is from, so that registers can be
+    combined."""
+    def known(columns: list[str]) -> Column:
+        given = reduce(and_, [F.col(c).isNotNull() for c in columns])
+        return F.max(F.when(given, F.struct(F.struct("msg_ts", *MESSAGE_KEY).alias("sent"), *columns)))
+
+    return reports.groupBy("point_code").agg(*[known([c]).alias(c) for c in POINT_TEXTS], known(PLACE).alias("place"),
+                                             F.count(F.lit(1)).alias("reports"), F.max("msg_ts").alias("last_report"))
+
+
+def combine_registers(registers: DataFrame) -> DataFrame:
+    """One register from several of different messages."""
+    latest = [F.max(c).alias(c) for c in (*POINT_TEXTS, "place")]
+    return registers.groupBy("point_code").agg(*latest, F.sum("reports").alias("reports"), F.max("last_report").alias("last_report"))
+
+
+def shown_register(register: DataFrame) -> DataFrame:
+    return register.select("point_code", *[F.col(f"{c}.{c}").alias(c) for c in POINT_TEXTS], *[f"place.{c}" for c in PLACE],
+                           "reports", "last_report")
+
+
+def monitoring_point_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monitoring point's last known name, region and coordinates.  A
+    report that lacks a field leaves the known value as it is."""
+    reports = distinct_messages(point_reports(spread(read_table(spark, data_dir, "station_reports"))))
+    return shown_register(register_points(reports))
 
 
 MONITORING_UNWRAPPED_SQL = f"""

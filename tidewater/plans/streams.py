@@ -9,8 +9,8 @@ unchanged on a Kafka source (:func:`tidewater.sources.topics.read_kafka`).
 
 from __future__ import annotations
 
-import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,6 @@ from tidewater.functions import telemetry as T
 from tidewater.functions.time import utc_instant
 from tidewater.operators import changelog as C
 from tidewater.operators import generators
-from tidewater.operators.lookup import fits_broadcast
 from tidewater.operators.ordered import with_row_index
 from tidewater.plans import brands, monitoring, shopping, telemetry
 from tidewater.plans.monitoring import frequent_values, unwrapped_messages
@@ -31,7 +30,7 @@ from tidewater.sources.topics import MESSAGE_KEY, distinct_messages, read_table,
 from tidewater.streaming import jobs
 from tidewater.streaming.console import print_rows
 from tidewater.streaming.sinks import AppendTable, KeyedTable
-from tidewater.streaming.topics import FileTopic, without_control
+from tidewater.streaming.topics import FileTopic, PublishedTopic, without_control
 
 CHANGE_SCHEMA = ("seq BIGINT, op STRING, before STRUCT<id: BIGINT, text: STRING, title: STRING, type: STRING>, "
                  "after STRUCT<id: BIGINT, text: STRING, title: STRING, type: STRING>, "
@@ -153,31 +152,16 @@ def arrival_watermark_windows(spark: SparkSession, data_dir: str, width: str = "
                               slices: int = 4) -> DataFrame:
     """Lines stamped with their arrival time on the processing clock, a
     watermark 1 ms behind it, sums per (name, gender) emitted as windows of
-    arrival time close.  A window closes when a later message arrives after
-    its end; at the end of input the job waits for the last window to end
-    and sends the end-of-input message, which arrives after it."""
+    arrival time close.  The job ends once the topic has been quiet for the
+    width of a window, so that the last one has closed."""
     run = run_dir(spark, "arrival_watermark_windows")
     topic = _publish_in_slices(spark, read_table(spark, data_dir, "shopping_lines"), "msg_ts", slices, f"{run}/topic")
     results = AppendTable(spark, f"{run}/results", ["window_start", "name", "sexy"])
-    checkpoint = f"{run}/cp"
-    width_s = _seconds(width)
-
-    def once() -> None:
-        source = topic.read_stream(max_files_per_trigger=_files_per_slice(spark))
-        parsed = D.parse_lines(source, keep=["kafka_partition", "msg_offset"]).withColumn(
-            "arrival", F.current_timestamp())
-        agg = parsed.withWatermark("arrival", "1 millisecond").groupBy(
-            F.window("arrival", width).alias("w"), "name", "sexy").agg(
-            F.sum(F.col("shoppingTime").cast("bigint")).alias("total"), F.count("shoppingTime").alias("lines"))
-        out = agg.where(F.col("lines") > 0).select(F.col("w.start").alias("window_start"),
-                                                    F.col("w.end").alias("window_end"), "name", "sexy", "total",
-                                                    "lines")
-        jobs.run(out, checkpoint, jobs.results_handler(results, console=False))
-
-    once()
-    time.sleep(width_s - (time.time() % width_s) + 0.2)
-    topic.close()
-    once()
+    once = PublishedTopic(spark, f"{run}/once", jobs.SOURCE_KEY)
+    jobs.run(topic.read_stream(max_files_per_trigger=_files_per_slice(spark)), f"{run}/cp-once", jobs.republish_handler(once))
+    lines = once.messages().read_stream(max_files_per_trigger=_files_per_slice(spark))
+    jobs.run_until_quiet(jobs.arrival_windows_stream(lines, width), f"{run}/cp", jobs.results_handler(results, console=False),
+                         _seconds(width))
     return _read(spark, results, "window_start TIMESTAMP, window_end TIMESTAMP, name STRING, sexy STRING, "
                                  "total BIGINT, lines BIGINT")
 
@@ -374,6 +358,26 @@ def station_report_load(spark: SparkSession, data_dir: str, files_per_trigger: i
     return _read(spark, table, STATION_DDL)
 
 
+def monitoring_point_registry(spark: SparkSession, data_dir: str, files_per_trigger: int = 8) -> DataFrame:
+    """The register of monitoring points as a table that station reports
+    are merged into, each message once.  The stream stops half way and
+    resumes from its checkpoint."""
+    run = run_dir(spark, "monitoring_point_registry")
+    topic, rows, cut = _two_phase_topic(spark, data_dir, "station_reports", run)
+    reports = AppendTable(spark, f"{run}/reports", MESSAGE_KEY)
+    register = KeyedTable(spark, f"{run}/register", lambda _, batch: monitoring.register_points(batch),
+                          combine=monitoring.combine_registers)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        register.merge(reports.append(monitoring.point_reports(without_control(batch)), batch_id), batch_id)
+
+    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp", handle)
+    topic.publish(rows.where(F.col("msg_ts") >= cut))
+    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp", handle)
+    known = register.read()
+    return spark.createDataFrame([], monitoring.REGISTER_DDL) if known is None else monitoring.shown_register(known)
+
+
 # --- vehicle status -------------------------------------------------------------
 
 STATUS_DDL = "vin STRING, brand_name STRING, f1 STRING, f2 INT, ts BIGINT, num BIGINT"
@@ -476,14 +480,12 @@ def status_upsert_batch_replay(spark: SparkSession, data_dir: str, batch_rows: i
     table = jobs.status_table(spark, f"{run}/status")
 
     dim = read_table(spark, data_dir, "vin_brands")
-    # The dimension does not change during the replay: size it once.
-    small = fits_broadcast(jobs.brands_by_vin(dim))
     for b in range(n):
-        table.merge(jobs.enrich_status(_batch(spark, path, b), dim, small), b)
+        table.merge(jobs.enrich_status(_batch(spark, path, b), dim), b)
     if n:
         # Merge one batch a second time, as a redelivery would.
         again = n // 2
-        table.merge(jobs.enrich_status(_batch(spark, path, again), dim, small), again, source="redelivery")
+        table.merge(jobs.enrich_status(_batch(spark, path, again), dim), again, source="redelivery")
     return _read(spark, table, STATUS_DDL)
 
 
@@ -610,6 +612,27 @@ def monitoring_publish(spark: SparkSession, data_dir: str, n: int | None = None,
     return out
 
 
+def telemetry_enrich_publish(spark: SparkSession, data_dir: str, files_per_trigger: int = 8) -> DataFrame:
+    """Each telemetry message published once to an outgoing topic with its
+    vehicle's brand, or to a topic of its own if it can't be decoded; both
+    topics read back.  The stream stops half way and resumes from its
+    checkpoint."""
+    run = run_dir(spark, "telemetry_enrich_publish")
+    topic, rows, cut = _two_phase_topic(spark, data_dir, "telemetry_msgs", run)
+    out = {name: PublishedTopic(spark, f"{run}/{name}", jobs.SOURCE_KEY) for name in ("enriched", "rejected")}
+    handler = jobs.enrich_publish_handler(out["enriched"], out["rejected"], lambda: read_table(spark, data_dir, "vin_brands"))
+    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp", handler)
+    topic.publish(rows.where(F.col("msg_ts") >= cut))
+    jobs.run(topic.read_stream(max_files_per_trigger=files_per_trigger), f"{run}/cp", handler)
+
+    fields = f"kafka_partition INT, msg_offset BIGINT, {jobs.ENRICHED_DDL}, {jobs.REJECTED_DDL}"
+    both = [distinct_messages(sink.messages().read()).select(F.lit(name).alias("topic"), F.from_json("value", fields).alias("m"))
+            for name, sink in out.items() if sink.applied()]
+    if not both:
+        return spark.createDataFrame([], f"topic STRING, {fields}")
+    return reduce(DataFrame.unionByName, both).select("topic", "m.*")
+
+
 def topic_value_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values published once each as keyless messages, counted on read-back."""
     msgs = distinct_messages(read_table(spark, data_dir, "monitoring_msgs").select(*MESSAGE_KEY, "value"))

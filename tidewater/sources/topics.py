@@ -23,10 +23,10 @@ TOPIC_SCHEMA = "kafka_partition INT, msg_offset BIGINT, msg_ts TIMESTAMP, value
 TOPIC_COLUMNS = ["kafka_partition", "msg_offset", "msg_ts", "value"]
 MESSAGE_KEY = ["kafka_partition", "msg_offset"]
 
-# Options a Kafka consumer takes that Spark's Kafka source manages itself
-# and rejects when passed through.
-_MANAGED_BY_SPARK = {"auto.offset.reset", "key.deserializer", "value.deserializer",
-                     "enable.auto.commit", "group.id"}
+# Options of Kafka consumers and producers that Spark's Kafka source and
+# sink manage themselves and reject when passed through.
+_MANAGED_BY_SPARK = {"auto.offset.reset", "key.deserializer", "value.deserializer", "key.serializer",
+                     "value.serializer", "enable.auto.commit", "group.id"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,7 +74,7 @@ def kafka_options(client_options: Mapping[str, str]) -> dict[str, str]:
     Spark manages itself."""
     out = {}
     for k, v in client_options.items():
-        if k in _MANAGED_BY_SPARK:
+        if k.removeprefix("kafka.") in _MANAGED_BY_SPARK:
             continue
         out[k if k.startswith("kafka.") else f"kafka.{k}"] = v
     return out

@@ -5,7 +5,11 @@ written in parallel to a staging table with Spark's JDBC writer (rows go in
 statement batches of ``batchsize``).  One transaction on the driver then
 merges the staging table into the target and records (query id, batch id)
 in a batch log; a batch already in the log is skipped, so a redelivered or
-retried batch changes nothing.
+retried batch changes nothing.  A failed write is tried again a few times.
+
+:class:`JdbcSink` has the methods of the tables in
+:mod:`tidewater.streaming.sinks`, so every job can write to a database
+instead.  How often it writes is the stream's trigger interval.
 
 Statements are built per dialect: ANSI ``MERGE`` (Derby, SQL Server,
 Oracle, DB2), PostgreSQL ``ON CONFLICT`` and a MySQL joined ``UPDATE``.
@@ -21,6 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from tidewater.operators.latest import latest_by_key
+from tidewater.streaming.sinks import retry, stream_name
 
 DIALECTS = ("ansi", "postgresql", "mysql")
 
@@ -96,12 +101,23 @@ def log_sql(t: JdbcTarget) -> tuple[str, str]:
 
 
 class JdbcSink:
-    """Applies staged batches to a database target in one transaction each."""
+    """Applies staged batches to a database target in one transaction each.
+
+    ``merge`` reduces a batch with ``reducer``, as :class:`KeyedTable
+    <tidewater.streaming.sinks.KeyedTable>` does, and orders rows of a key by
+    ``order``.  Batches are logged under ``query_id``, by default the id of
+    the running stream."""
 
-    def __init__(self, target: JdbcTarget, connect: Callable[[], object], query_id: str):
+    def __init__(self, target: JdbcTarget, connect: Callable[[], object], query_id: str = "",
+                 reducer: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None, order: Sequence[str] = (),
+                 retries: int = 5, backoff_s: float = 0.2):
         self.target = target
         self.connect = connect
         self.query_id = query_id
+        self.reducer = reducer
+        self.order = list(order)
+        self.retries = retries
+        self.backoff_s = backoff_s
 
     def _stage(self, rows: DataFrame) -> None:
         props = dict(self.target.properties)
@@ -109,16 +125,16 @@ class JdbcSink:
         rows.write.option("truncate", "true").jdbc(self.target.url, self.target.stage, mode="overwrite",
                                                    properties=props)
 
-    def _transaction(self, batch_id: int, statements: Sequence[str]) -> None:
+    def _transaction(self, batch_id: int, statements: Sequence[str], query_id: str) -> None:
         conn = self.connect()
         try:
             cur = conn.cursor()
             seen, record = log_sql(self.target)
-            cur.execute(seen, (self.query_id, batch_id))
+            cur.execute(seen, (query_id, batch_id))
             if cur.fetchone() is None:
                 for sql in statements:
                     cur.execute(sql)
-                cur.execute(record, (self.query_id, batch_id))
+                cur.execute(record, (query_id, batch_id))
             conn.commit()
         except Exception:
             conn.rollback()
@@ -126,21 +142,31 @@ class JdbcSink:
         finally:
             conn.close()
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Rows with new keys; replaying a batch adds nothing."""
-        self._stage(rows.dropDuplicates(list(self.target.key)))
-        self._transaction(batch_id, [insert_new_sql(self.target)])
+    def _apply(self, rows: DataFrame, batch_id: int, statements: Sequence[str], source: str) -> None:
+        query_id = source or self.query_id or stream_name(rows.sparkSession)
+
+        def once() -> None:
+            self._stage(rows)
+            self._transaction(batch_id, statements, query_id)
+
+        retry(once, self.retries, self.backoff_s)
+
+    def append(self, rows: DataFrame, batch_id: int, source: str = "") -> DataFrame:
+        """Rows with new keys; replaying a batch adds nothing.  Returns the
+        batch's rows, one for each key."""
+        rows = rows.dropDuplicates(list(self.target.key))
+        self._apply(rows.select(*self.target.columns), batch_id, [insert_new_sql(self.target)], source)
+        return rows
 
-    def upsert(self, rows: DataFrame, batch_id: int, order: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int, order: Sequence[str], source: str = "") -> None:
         """The latest row per key (by ``order``, NULLs lowest) overwrites the
         stored one if it comes after it; the target keeps all of ``order``."""
         statements = upsert_sql(self.target, order)
         latest = latest_by_key(rows, list(self.target.key), list(order),
                                [c for c in self.target.columns if c not in self.target.key])
-        self._stage(latest.select(*self.target.columns))
-        self._transaction(batch_id, statements)
+        self._apply(latest.select(*self.target.columns), batch_id, statements, source)
 
-    def apply_changes(self, state_rows: DataFrame, batch_id: int) -> None:
+    def apply_changes(self, state_rows: DataFrame, batch_id: int, source: str = "") -> None:
         """Keyed change state (see ``tidewater.operators.changelog``), merged
         by ``last_seq``.  The target keeps ``last_seq`` and ``deleted``: a
         deleted key stays as a marked row, so that an older change can't
@@ -148,5 +174,13 @@ class JdbcSink:
         if "deleted" not in self.target.columns:
             raise ValueError(f"{self.target.table} must keep the column deleted")
         statements = upsert_sql(self.target, ["last_seq"])
-        self._stage(state_rows.withColumn("deleted", state_rows["deleted"].cast("int")).select(*self.target.columns))
-        self._transaction(batch_id, statements)
+        rows = state_rows.withColumn("deleted", state_rows["deleted"].cast("int")).select(*self.target.columns)
+        self._apply(rows, batch_id, statements, source)
+
+    def merge(self, batch: DataFrame, batch_id: int, source: str = "") -> None:
+        """Merge a batch of a job that keeps a row for each key."""
+        rows = batch if self.reducer is None else self.reducer(None, batch)
+        if "deleted" in rows.columns:
+            self.apply_changes(rows, batch_id, source)
+        else:
+            self.upsert(rows, batch_id, self.order, source)

@@ -11,7 +11,9 @@ after a failure changes nothing.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +24,41 @@ from tidewater.functions import envelope as E
 from tidewater.functions import telemetry as T
 from tidewater.operators import changelog as C
 from tidewater.operators.latest import latest_by_key
-from tidewater.operators.lookup import lookup_join
+from tidewater.operators.lookup import lookup_join, rows_for
 from tidewater.session import parallelism
 from tidewater.sources.topics import MESSAGE_KEY
 from tidewater.streaming.console import print_rows
+from tidewater.streaming.jdbc import JdbcSink, JdbcTarget
 from tidewater.streaming.sinks import AppendTable, KeyedTable
-from tidewater.streaming.topics import without_control
-
+from tidewater.streaming.topics import PublishedTopic, heartbeats, without_control
 
 AUTO = -1
 
+#: Open windows and message keys live in RocksDB on each executor's disk, in
+#: a bounded share of its memory; a batch saves only what it changed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for as long as a query takes to start, which copies them."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def start(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
           available_now: bool = True, processing_time_s: str | None = None,
@@ -43,24 +70,17 @@ def start(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], No
     ``partitions`` sets the shuffle partitions of the query, which also fix
     its number of state partitions for the life of the checkpoint: by
     default the cluster's parallelism, so every core holds a share of the
-    state; None keeps the session setting.  The query copies the session
-    settings when it starts, so the session itself is left as it was."""
+    state; None keeps the session setting."""
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time_s:
         writer = writer.trigger(processingTime=processing_time_s)
-    spark = df.sparkSession
-    if partitions is None:
-        return writer.start()
-    n = parallelism(spark) if partitions == AUTO else partitions
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
-    try:
+    settings = dict(STATE_STORE)
+    if partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(parallelism(df.sparkSession) if partitions == AUTO else partitions)
+    with _settings(df.sparkSession, settings):
         return writer.start()
-    finally:
-        spark.conf.set(key, before)
 
 
 def run(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], **kw) -> StreamingQuery:
@@ -107,7 +127,7 @@ def fail_if_any(bad: DataFrame, what: str) -> None:
 
 # --- topic readers ---------------------------------------------------------
 
-def record_messages(table: AppendTable, extra: dict | None = None, text: str | None = None,
+def record_messages(table: AppendTable | JdbcSink, extra: dict | None = None, text: str | None = None,
                     console: bool = False, source: str = "") -> Callable[[DataFrame, int], None]:
     """foreachBatch handler: append topic rows (without control messages)
     to ``table`` and optionally print a text column.  ``source`` names the
@@ -153,6 +173,40 @@ def window_threshold_stream(source: DataFrame, width: str = "2 minutes", thresho
                       D.render_shopper(F.col("name"), F.lit("female"), F.col("shoppingTime")).alias("text"))
 
 
+def arrival_windows_stream(source: DataFrame, width: str) -> DataFrame:
+    """Sums per name and gender in tumbling windows of arrival time, stamped
+    on the processing clock with a watermark 1 ms behind it.
+
+    Heartbeats keep the clock going, so a window closes soon after its end
+    even if no further line comes.  Each row counts, so ``source`` holds each
+    message once (see :func:`republish_handler`)."""
+    beating = source.unionByName(heartbeats(source.sparkSession))
+    lines = D.parse_lines(beating, keep=list(MESSAGE_KEY)).withColumn("arrival", F.current_timestamp())
+    agg = lines.withWatermark("arrival", "1 millisecond").groupBy(F.window("arrival", width).alias("w"), "name", "sexy").agg(
+        F.sum(F.col("shoppingTime").cast("bigint")).alias("total"), F.count("shoppingTime").alias("lines"))
+    return agg.where(F.col("lines") > 0).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "name", "sexy", "total", "lines")
+
+
+def run_until_quiet(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], quiet_s: float) -> None:
+    """Run a query with heartbeats until its watermark is ``quiet_s`` past
+    the last micro-batch that read something else, then stop it."""
+    q, last = start(df, checkpoint, handler, available_now=False, processing_time_s="500 milliseconds"), None
+    try:
+        while q.isActive:
+            time.sleep(0.2)
+            for p in q.recentProgress:
+                read = sum(s["numInputRows"] for s in p["sources"] if not s["description"].startswith("Rate"))
+                at = datetime.fromisoformat(p["timestamp"])
+                last = max(last or at, at) if read or last is None else last
+                mark = p["eventTime"].get("watermark")
+                if mark and (datetime.fromisoformat(mark) - last).total_seconds() >= quiet_s:
+                    return
+        q.awaitTermination()
+    finally:
+        q.stop()
+
+
 def line_rejects_stream(source: DataFrame) -> DataFrame:
     """Malformed lines with their error (control messages excluded)."""
     errors = D.parse_columns(F.col("value"))["error"]
@@ -160,7 +214,7 @@ def line_rejects_stream(source: DataFrame) -> DataFrame:
     return rows.where(F.col("error").isNotNull())
 
 
-def results_handler(table: AppendTable, text: str | None = "text", console: bool = True):
+def results_handler(table: AppendTable | JdbcSink, text: str | None = "text", console: bool = True):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -189,16 +243,32 @@ def status_combine(rows: DataFrame) -> DataFrame:
     return status_reducer(None, rows)
 
 
-def enrich_status(batch: DataFrame, dimension: DataFrame, broadcast: bool | None = None) -> DataFrame:
-    """Decode a batch, keep the latest message per vin within it and look
-    up its brand (highest dimension id) as the dimension stands now.
-    ``broadcast`` passes on a size decision already taken for the brands."""
-    d = T.decode(without_control(batch), keep=["kafka_partition", "msg_offset", "msg_ts"])
-    d = d.where((F.col("kind") == "object") & F.col("vin").isNotNull()).select(
-        *MESSAGE_KEY, "msg_ts", "num", "ts", "vin",
-        F.col("statusKeyValueMap.f1").alias("f1"), F.col("statusKeyValueMap.f2").alias("f2"))
-    latest = latest_by_key(d, ["vin"], LATEST_ORDER, ["f1", "f2", "ts", "num", "msg_ts", "kafka_partition", "msg_offset"])
-    return lookup_join(latest, brands_by_vin(dimension), ["vin"], broadcast=broadcast).select(*STATUS_COLUMNS)
+STATUS_FIELDS = ["f1", "f2", "f3"]
+
+
+def decoded_status(batch: DataFrame) -> DataFrame:
+    """A batch of telemetry, decoded once: ``kind``, the status fields, and
+    the text (``value``) of messages that aren't JSON objects."""
+    d = T.decode(without_control(batch).withColumn("raw", F.col("value")), keep=[*MESSAGE_KEY, "msg_ts", "raw"])
+    return d.select(*MESSAGE_KEY, "msg_ts", "kind", F.when(F.col("kind") != "object", F.col("raw")).alias("value"), "num", "ts",
+                    "vin", *[F.col(f"statusKeyValueMap.{f}").alias(f) for f in STATUS_FIELDS])
+
+
+def latest_status(decoded: DataFrame) -> DataFrame:
+    """The latest message per vin within a decoded batch."""
+    return latest_by_key(decoded.where((F.col("kind") == "object") & F.col("vin").isNotNull()), ["vin"], LATEST_ORDER,
+                         [c for c in FLAT_COLUMNS if c != "vin"])
+
+
+def with_brand(latest: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Latest rows with their brand (highest dimension id) as the dimension
+    stands now.  Both sides are already dealt by vin."""
+    return latest.join(brands_by_vin(dimension), "vin", "left").select(*STATUS_COLUMNS)
+
+
+def enrich_status(batch: DataFrame, dimension: DataFrame) -> DataFrame:
+    """A batch of messages as the rows that the status table merges."""
+    return with_brand(latest_status(decoded_status(batch)), dimension)
 
 
 def brands_by_vin(dimension: DataFrame) -> DataFrame:
@@ -212,10 +282,7 @@ FLAT_COLUMNS = ["vin", "f1", "f2", "f3", "ts", "num", "msg_ts", "kafka_partition
 def flat_status(batch: DataFrame) -> DataFrame:
     """Decoded messages with a vin, status fields flattened, latest per vin
     within the batch."""
-    d = T.decode(without_control(batch), keep=["kafka_partition", "msg_offset", "msg_ts"])
-    d = d.where((F.col("kind") == "object") & F.col("vin").isNotNull()).select(
-        *MESSAGE_KEY, "msg_ts", "num", "ts", "vin", *[F.col(f"statusKeyValueMap.{f}").alias(f) for f in ("f1", "f2", "f3")])
-    return latest_by_key(d, ["vin"], LATEST_ORDER, [c for c in FLAT_COLUMNS if c != "vin"])
+    return latest_status(decoded_status(batch)).select(*FLAT_COLUMNS)
 
 
 def flat_status_reducer(current: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
@@ -227,30 +294,70 @@ def flat_status_combine(rows: DataFrame) -> DataFrame:
     return flat_status_reducer(None, rows)
 
 
-def telemetry_rejects(batch: DataFrame) -> DataFrame:
-    bad = T.decode(without_control(batch).withColumn("raw", F.col("value")),
-                   keep=["kafka_partition", "msg_offset", "msg_ts", "raw"])
-    return bad.where(F.col("kind") != "object").select(
-        *MESSAGE_KEY, "msg_ts", F.col("raw").alias("value"), F.col("kind").alias("reason"))
+def telemetry_rejects(decoded: DataFrame) -> DataFrame:
+    """The messages of a decoded batch that aren't JSON objects."""
+    return decoded.where(F.col("kind") != "object").select(*MESSAGE_KEY, "msg_ts", "value", F.col("kind").alias("reason"))
 
 
-def status_upsert_handler(table: KeyedTable, dimension_loader: Callable[[], DataFrame],
+def status_upsert_handler(table: KeyedTable | JdbcSink, dimension_loader: Callable[[], DataFrame],
                           rejects: AppendTable | None = None, fail_on_bad: bool = False):
     """foreachBatch handler of the status upsert: bad messages to
     ``rejects`` (or, with ``fail_on_bad``, the stream stops at the first
     one), enriched latest rows merged into ``table``.  The dimension is
     loaded per batch, so a batch sees the dimension as it stands when the
-    batch runs and later changes never revise earlier rows."""
+    batch runs and later changes never revise earlier rows.  Only the
+    brands of the batch's vehicles are read, and messages are decoded once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        decoded = decoded_status(batch).persist()
+        latest = latest_status(decoded).persist()
         try:
             if fail_on_bad:
-                fail_if_any(telemetry_rejects(batch), "undecodable telemetry")
+                fail_if_any(telemetry_rejects(decoded), "undecodable telemetry")
             if rejects is not None:
-                rejects.append(telemetry_rejects(batch), batch_id)
-            table.merge(enrich_status(batch, dimension_loader()), batch_id)
+                rejects.append(telemetry_rejects(decoded), batch_id)
+            table.merge(with_brand(latest, rows_for(dimension_loader(), latest, "vin")), batch_id)
         finally:
-            batch.unpersist()
+            latest.unpersist()
+            decoded.unpersist()
+    return handle
+
+
+# --- publishing ------------------------------------------------------------------
+
+#: Names the input message in what is published for it.
+SOURCE_KEY = ["source_partition", "source_offset"]
+
+
+def republish_handler(topic: PublishedTopic):
+    """foreachBatch handler: messages unchanged to another topic, those read
+    more than once only the first time."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        source = [F.col(a).alias(b) for a, b in zip(MESSAGE_KEY, SOURCE_KEY, strict=True)]
+        topic.append(without_control(batch).select(*source, "value"), batch_id)
+    return handle
+
+
+ENRICHED_DDL = "vin STRING, brand_name STRING, f1 STRING, f2 INT, ts BIGINT, num BIGINT"
+REJECTED_DDL = "raw STRING"
+
+
+def enrich_publish_handler(enriched: PublishedTopic, rejected: PublishedTopic, dimension_loader: Callable[[], DataFrame]):
+    """foreachBatch handler: each message with the brand of its vehicle to
+    the topic ``enriched``, as JSON, and messages that aren't JSON objects
+    to ``rejected``.  The batch is decoded once for both."""
+    source = [F.col(a).alias(b) for a, b in zip(MESSAGE_KEY, SOURCE_KEY, strict=True)]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        decoded = decoded_status(batch).persist()
+        try:
+            good = decoded.where(F.col("kind") == "object")
+            joined = lookup_join(good, brands_by_vin(rows_for(dimension_loader(), good, "vin")), ["vin"])
+            fields = [c.split()[0] for c in ENRICHED_DDL.split(", ")]
+            enriched.append(joined.select(*source, F.to_json(F.struct(*MESSAGE_KEY, *fields)).alias("value")), batch_id)
+            rejected.append(telemetry_rejects(decoded).select(
+                *source, F.to_json(F.struct(*MESSAGE_KEY, F.col("value").alias("raw"))).alias("value")), batch_id)
+        finally:
+            decoded.unpersist()
     return handle
 
 
@@ -286,7 +393,7 @@ class DimensionCache:
         return self._frame
 
 
-def lookup_handler(table: AppendTable, cache: DimensionCache):
+def lookup_handler(table: AppendTable | JdbcSink, cache: DimensionCache):
     """foreachBatch handler: decoded messages left-joined to every
     dimension row with their vin, appended to ``table``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -299,7 +406,7 @@ def lookup_handler(table: AppendTable, cache: DimensionCache):
 
 # --- change replication -------------------------------------------------------
 
-def replica_handler(table: KeyedTable):
+def replica_handler(table: KeyedTable | JdbcSink):
     """foreachBatch handler merging a batch of raw changes into keyed state."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id)
@@ -322,6 +429,16 @@ def flat_status_table(spark: SparkSession, path: str, compact_every: int = 8) ->
     return KeyedTable(spark, path, flat_status_reducer, combine=flat_status_combine, compact_every=compact_every)
 
 
+def status_database(target: JdbcTarget, connect: Callable[[], object], **options) -> JdbcSink:
+    """As :func:`status_table`, in a database table with ``STATUS_COLUMNS``."""
+    return JdbcSink(target, connect, reducer=status_reducer, order=LATEST_ORDER, **options)
+
+
+def replica_database(target: JdbcTarget, connect: Callable[[], object], **options) -> JdbcSink:
+    """As :func:`replica_table`, in a database table with the changelog's ``STATE_COLUMNS``."""
+    return JdbcSink(target, connect, reducer=C.merge_state, order=["last_seq"], **options)
+
+
 def kept_changes_handler(changes: KeyedTable, rejects: AppendTable, decode: Callable[[DataFrame], DataFrame]):
     """foreachBatch handler: readable changes to ``changes``, others but
     NULL to ``rejects``."""
@@ -337,7 +454,7 @@ def kept_changes_handler(changes: KeyedTable, rejects: AppendTable, decode: Call
 
 # --- envelopes ------------------------------------------------------------------
 
-def envelope_load_handler(table: AppendTable, rejects: AppendTable, console: bool = True,
+def envelope_load_handler(table: AppendTable | JdbcSink, rejects: AppendTable, console: bool = True,
                           printed: AppendTable | None = None, fail_on_bad: bool = False):
     """foreachBatch handler: readable envelopes to ``table`` (printed as
     labelled text), unreadable ones to ``rejects`` (or, with
@@ -361,7 +478,7 @@ def envelope_load_handler(table: AppendTable, rejects: AppendTable, console: boo
     return handle
 
 
-def station_load_handler(table: AppendTable, rejects: AppendTable):
+def station_load_handler(table: AppendTable | JdbcSink, rejects: AppendTable):
     def handle(batch: DataFrame, batch_id: int) -> None:
         d = E.decode_station(without_control(batch), keep=["kafka_partition", "msg_offset", "msg_ts"]).persist()
         try:

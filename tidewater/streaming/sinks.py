@@ -41,6 +41,19 @@ def stream_name(spark: SparkSession) -> str:
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
 
 
+def retry(action: Callable[[], None], retries: int, backoff_s: float) -> None:
+    """Run ``action``; after a failure, again up to ``retries`` times, each
+    time after twice the wait.  The last failure is raised."""
+    for attempt in range(retries + 1):
+        try:
+            action()
+            return
+        except Exception:
+            if attempt == retries:
+                raise
+            time.sleep(backoff_s * (2 ** attempt))
+
+
 class _Logged:
     """A folder of immutable data folders plus a log of applied batches.
 
@@ -83,17 +96,6 @@ class _Logged:
             .coalesce(1).write.mode("append").json(self.log_path)
         self._entries().append((source, batch_id, data, kind))
 
-    @staticmethod
-    def _retry(action: Callable[[], None], retries: int, backoff_s: float) -> None:
-        for attempt in range(retries + 1):
-            try:
-                action()
-                return
-            except Exception:
-                if attempt == retries:
-                    raise
-                time.sleep(backoff_s * (2 ** attempt))
-
 
 class AppendTable(_Logged):
     """An append-only table with a unique key."""
@@ -132,11 +134,16 @@ class AppendTable(_Logged):
         if current is not None:
             current = self._within_batch_range(current, rows)
             rows = rows.join(current.select(*self.seen_key).distinct(), self.seen_key, "left_anti")
+        rows = self._finished(rows, batch_id)
         folder = f"{self.path}/data/batch={batch_id}-{uuid.uuid4().hex[:8]}"
-        self._retry(lambda: rows.write.mode("overwrite").parquet(folder), self.retries, self.backoff_s)
+        retry(lambda: rows.write.mode("overwrite").parquet(folder), self.retries, self.backoff_s)
         self._record(batch_id, folder, source)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def _finished(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """New rows as they are stored."""
+        return rows
+
     _RANGED = ("tinyint", "smallint", "int", "bigint", "timestamp", "date")
 
     def _within_batch_range(self, current: DataFrame, rows: DataFrame) -> DataFrame:
@@ -203,7 +210,7 @@ class KeyedTable(_Logged):
 
     def _write(self, rows: DataFrame, batch_id: int, source: str, kind: str) -> None:
         folder = f"{self.path}/v/batch={batch_id}-{uuid.uuid4().hex[:8]}"
-        self._retry(lambda: rows.write.mode("overwrite").parquet(folder), self.retries, self.backoff_s)
+        retry(lambda: rows.write.mode("overwrite").parquet(folder), self.retries, self.backoff_s)
         self._record(batch_id, folder, source, kind)
         self._schema = rows.schema
 

@@ -10,12 +10,16 @@ the last file, and a reader with a fresh checkpoint replays from the start.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import utc_instant
+from tidewater.session import parallelism
 from tidewater.sources.topics import TOPIC_COLUMNS, TOPIC_SCHEMA
+from tidewater.streaming.sinks import AppendTable
 
 
 # The end-of-input control message.
@@ -28,6 +32,14 @@ def without_control(df: DataFrame) -> DataFrame:
     return df.where(F.col("kafka_partition") != END_PARTITION)
 
 
+def heartbeats(spark: SparkSession, per_second: int = 1) -> DataFrame:
+    """An endless stream of control messages.  Joined to a topic by union,
+    it keeps micro-batches and watermarks going while the topic is quiet."""
+    beats = spark.readStream.format("rate").option("rowsPerSecond", per_second).option("numPartitions", 1).load()
+    return beats.select(F.lit(END_PARTITION).cast("int").alias("kafka_partition"), F.col("value").alias("msg_offset"),
+                        F.col("timestamp").alias("msg_ts"), F.lit(None).cast("string").alias("value"))
+
+
 class FileTopic:
     def __init__(self, spark: SparkSession, path: str, schema: str = TOPIC_SCHEMA):
         self.spark = spark
@@ -81,11 +93,36 @@ class FileTopic:
 
     def read(self) -> DataFrame:
         """Everything published so far, as a batch frame."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.path)
 
     def read_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """A streaming frame of topic rows."""
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(self.path)
+
+
+class PublishedTopic(AppendTable):
+    """A file topic that a stream publishes to, each input message once.
+
+    A message comes with the ``key`` of the input it was made from.  Its
+    partition follows from that key and its offset from the batch's number
+    and its place in the batch, so a batch that is delivered again is either
+    known and skipped, or published under the same offsets.  Inputs that an
+    earlier batch published are left out.  One stream publishes to a topic;
+    offsets rise from batch to batch, with gaps."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partitions: int | None = None, **options):
+        super().__init__(spark, path, key, **options)
+        self.partitions = partitions or parallelism(spark)
+
+    def _finished(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        return rows.repartition(self.partitions, *self.key).sortWithinPartitions(*self.key).select(
+            *self.key, F.spark_partition_id().alias("kafka_partition"),
+            (F.lit(batch_id << 33) + place).alias("msg_offset"), F.current_timestamp().alias("msg_ts"), "value")
+
+    def messages(self) -> FileTopic:
+        """The topic, for readers."""
+        return FileTopic(self.spark, f"{self.path}/data")
