@@ -58,6 +58,28 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_large_groups_are_read_about_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 10)
+    read, compared = [], near_duplicates.compared
+    monkeypatch.setattr(near_duplicates, "compared", lambda groups, texts: read.append(groups.count()) or compared(groups, texts))
+    base = [f"w{i}" for i in range(300)]
+    copies = [" ".join([*base[:i], "x", *base[i + 1:]]) for i in range(250)]
+    rows = near_duplicates.near_duplicates(table(spark, copies)).collect()
+    assert {r.component_id for r in rows} == {0}
+    hubs = read[0] / len(copies)  # a copy can share buckets with several hubs
+    assert hubs < 12 and sum(read[1:]) == 0
+
+
+def test_links_between_blocks_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 2)
+    # Each text differs a little from the next and much from the ones after it; a common start makes them share hubs.
+    texts = [" ".join([f"s{i}" for i in range(60)] + [f"w{i}" for i in range(4 * k, 4 * k + 40)]) for k in range(30)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = [(a, b) for a, b in combinations(range(30), 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table(spark, texts)).collect()}
+    assert got == groups(range(30), links) and 0 < len(links) < 435
+
+
 def test_repeated_passages_go_from_later_documents(spark):
     a, b = "l1\nl2\nl3\nl4", "new\n\n l2\nl3\n\nl4\nend"
     rows = repeated_lines.remove_repeated_passages(table(spark, [a, b, None, "", "l1\nl2", a])).orderBy("doc_id").collect()

@@ -11,10 +11,12 @@ at least 0.75, and components of links are groups of near copies.
 2. Documents with equal sets are one from here on.
 3. Each member of a bucket gets one candidate edge, to the bucket's smallest
    member.  Edges grow with documents, not with pairs.
-4. The members that share such a hub are compared with one another on their
-   full sets, which misses no pair that shares a bucket.  A hub with many
-   members is cut into blocks, and each two blocks meet in a task of their
-   own.  A task returns a spanning forest of its links, never pairs.
+4. The members that share such a hub are compared with it and one another on
+   their full sets, in blocks if there are many.  A task returns a spanning
+   forest of its links, never pairs.
+5. In a group of several blocks, members outside its largest component then
+   meet the other blocks, so no pair that shares a bucket is missed and a
+   large group of near copies is read about once.
 
 Texts without words, NULL ones too, have an empty set and no links; so have
 documents without an id.  Rows with the same id count as one document.  An
@@ -43,6 +45,8 @@ BINS, BAND = 128, 4
 #: A comparison task holds at most two blocks of about this size.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1024, 1_000_000
 MATRIX_CELLS = 16_000_000
+#: Bits of the table of candidate ids.
+FILTER_BITS = 1 << 25
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: For each bin, all bins in a random order that is the same for every document.
@@ -150,15 +154,59 @@ def _compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from batches(rows(), LINKS)
 
 
-def _groups(candidates: DataFrame) -> DataFrame:
-    """Each member of a hub's group with the pairs of blocks it is part of."""
-    size = candidates.groupBy("hub").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
+def _numbered(members: DataFrame, group: list[str]) -> DataFrame:
+    """``members`` (doc_id, n_shingles) with the block of each and how many
+    ``blocks`` its group has."""
+    size = members.groupBy(*group).agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
     blocks = F.ceil(F.greatest(F.col("n") / BLOCK_DOCUMENTS, F.col("s") / BLOCK_SHINGLES)).cast("int")
-    own = F.pmod(F.xxhash64("doc_id", "hub"), F.col("blocks")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != F.col("own")) | (F.col("blocks") == 1))
-    return (candidates.join(size.select("hub", blocks.alias("blocks")), "hub").withColumn("own", own)
-            .select("doc_id", "hub", "own", F.explode(others).alias("other"))
-            .select("doc_id", "hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    return (members.join(size.select(*group, blocks.alias("blocks")), group)
+            .withColumn("own", F.pmod(F.xxhash64("doc_id", "hub"), F.col("blocks")).cast("int")))
+
+
+def with_hubs(candidates: DataFrame) -> DataFrame:
+    """Each block of a hub's group, together with the hub."""
+    blocks = _numbered(candidates, ["hub"])
+    hubs = blocks.where("blocks > 1").groupBy("hub", "own").count().select(F.col("hub").alias("doc_id"), "hub", "own")
+    return blocks.select("doc_id", "hub", "own").union(hubs).select("doc_id", "hub", F.col("own").alias("i"), F.lit(0).alias("j"))
+
+
+def still_apart(candidates: DataFrame, merged: DataFrame) -> DataFrame:
+    """What is left to compare in groups of several blocks: members outside
+    the group's largest component, with one another and with that one.
+    Blocks of the largest component have numbers from 0 up, others from -1 down."""
+    large = _numbered(candidates, ["hub"]).where("blocks > 1").select("doc_id", "hub", "n_shingles")
+    placed = large.join(merged, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
+    main = (placed.groupBy("hub", "component").count().groupBy("hub")
+            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")))
+    members = placed.join(main.where("parts > 1"), "hub").withColumn("other", F.col("component") != F.col("main"))
+    numbered = _numbered(members, ["hub", "other"])
+    counts = numbered.groupBy("hub").agg(F.max(F.when(F.col("other"), F.col("blocks"))).alias("others"),
+                                         F.max(F.when(~F.col("other"), F.col("blocks"))).alias("mains"))
+    own = F.when(F.col("other"), -1 - F.col("own")).otherwise(F.col("own"))
+    partners = F.when(F.col("other"), F.sequence(-F.col("others"), F.col("mains") - 1)).otherwise(F.sequence(-F.col("others"), F.lit(-1)))
+    # A block of others meets itself wherever it meets another one.
+    met = F.filter(partners, lambda k: k != F.col("block"))
+    return (numbered.join(counts, "hub").withColumn("block", own).select("doc_id", "hub", "block", F.explode(met).alias("partner"))
+            .select("doc_id", "hub", F.least("block", "partner").alias("i"), F.greatest("block", "partner").alias("j")))
+
+
+def only_listed(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose ``doc_id`` isn't in ``ids``.
+
+    The ids set bits of a table that every task holds.  Its size is fixed:
+    with many more ids than bits it lets all texts pass, but never loses one."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    at, bit = F.shiftright(place, 6).cast("int"), (place % 64).cast("int")
+    words = ids.groupBy(at.alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("word"))
+    every = texts.sparkSession.range(FILTER_BITS // 64).select(F.col("id").cast("int").alias("at")).join(words, "at", "left")
+    table = every.agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("t")).select(F.col("t.word")).scalar()
+    return texts.withColumn("__table", table).where(F.getbit(F.get("__table", at), bit) == 1).drop("__table")
+
+
+def compared(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between the members of each group (hub, i, j)."""
+    return (groups.join(only_listed(texts, groups), "doc_id").repartition("hub", "i", "j")
+            .sortWithinPartitions("hub", "i", "j", "doc_id").mapInArrow(_compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -166,22 +214,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     its set, ``component_id``, the smallest id in its group of near copies,
     and ``kept``, whether it is that one."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "near-duplicates")
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    texts.mapInArrow(_sketch, SKETCH_DDL).write.parquet(f"{folder}/sketches")
-    sketches = spark.read.schema(SKETCH_DDL).parquet(f"{folder}/sketches")
 
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    sketches = stored(texts.mapInArrow(_sketch, SKETCH_DDL), "sketches")
     first = sketches.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     distinct = sketches.join(first, "set_key").where("doc_id = first").dropDuplicates(["doc_id"])
     members = distinct.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     hubs = (members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
             .where("hub < last").select("bucket", "hub"))
-    candidates = members.join(hubs, "bucket").select("doc_id", "n_shingles", "hub").distinct()
-    _groups(candidates).write.parquet(f"{folder}/groups")
-    groups = spark.read.schema("doc_id long, hub long, i int, j int").parquet(f"{folder}/groups")
+    candidates = stored(members.join(hubs, "bucket").select("doc_id", "n_shingles", "hub").distinct(), "candidates")
 
-    links = (groups.join(texts, "doc_id").repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j", "doc_id")
-             .mapInArrow(_compare, "a long, b long"))
-    merged = components(links)
+    merged = components(compared(stored(with_hubs(candidates), "groups"), texts))
+    apart = stored(still_apart(candidates, merged), "apart")
+    if not apart.isEmpty():
+        more = compared(apart, texts).union(merged.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        merged = components(more)
     named = first.join(merged, F.col("first") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "first").alias("component"))
     return sketches.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
