@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import os
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -174,6 +175,33 @@ def test_lattice_sums_over_all_cuts():
     assert len(lattice.log_probabilities([], logs)) == 0
 
 
+@pytest.mark.parametrize("size", [41, 80, 100])
+def test_long_words_are_scored_in_stretches(monkeypatch, size):
+    lattice = language_model.Lattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    word, counts = ("internationalisation漢of the words" * 4)[:size], np.array([3])
+    whole, parts = np.zeros(len(lattice.first)), np.zeros(len(lattice.first))
+    total = lattice.log_probabilities([word], lattice.first, whole, counts)
+    monkeypatch.setattr(language_model, "BLOCK_CHARACTERS", 40)
+    assert np.allclose(lattice.log_probabilities([word, "a"], lattice.first, parts, np.array([3, 0]))[:1], total)
+    assert np.allclose(parts, whole) and np.allclose(lattice.log_probabilities([word], lattice.first), total)
+
+
+def test_word_counts_score_against_plain_python(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 20)
+    texts = [*TEXTS, *["The cat sat on the mat", "a\x0bdog\x00 sat  there", "É é"] * 7]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    held_out = [i % 5 == 1 for i in range(len(texts))]
+    tokens = [[*(t or "").encode().lower().split(), None] for t in texts]
+    counts = Counter(w for ws, out in zip(tokens, held_out, strict=True) if not out for w in ws)
+    total = sum(counts.values())
+    for row in language_model.score_documents(table(spark, texts), F.col("doc_id") % 5 == 1, path).collect():
+        words = tokens[row.doc_id]
+        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words)
+        assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (
+            held_out[row.doc_id], len(words), sum(w in counts for w in words), total)
+        assert math.isclose(row.base_score, base, rel_tol=1e-9)
+
+
 def test_scores_follow_the_training_text(spark):
     docs = table(spark, [*TEXTS, *["the cat sat on the mat"] * 40])
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -137,3 +137,11 @@ def test_token_files_round_trip(spark, name):
     one = token_files.TokenFile(files.orderBy("first").first().path)
     assert (one.ids(3, 9) == whole[3:9]).all()
     assert token_files.tokenize(table(spark, texts).limit(0), path).count() == 0
+
+
+def test_every_letter_before_punctuation():
+    own = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert own.by_word
+    texts = [f"a{c}{mark}" for c in map(chr, range(0x110000)) if c.isalpha() for mark in ",."]
+    whole = own.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, w in zip(texts, whole, strict=True) if own.encode(t) != np.array(w.ids, "<u4").tobytes()] == []

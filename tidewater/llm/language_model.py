@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -46,8 +47,11 @@ COMMON_SHARE = 1e-6
 #: Added to each piece's expected count.
 PIECE_PRIOR = 0.1
 CHARACTER_BITS = 21
-#: Words are scored in blocks of about this many characters.
+#: Words are scored in blocks of about this many characters; a longer word in stretches of as many.
 BLOCK_CHARACTERS = 1 << 17
+#: Texts are cut into words about so many bytes at a time.
+SLICE_BYTES = 1 << 20
+WHITE = re.compile(rb"[ \t-\r]")
 
 SCORED = pa.schema([("token", pa.int64()), ("trained", pa.int64()), ("seen", pa.int64()), ("score", pa.float64())])
 SCORED_DDL = "token long, trained long, seen long, score double"
@@ -118,23 +122,38 @@ class Lattice:
         order = np.argsort(sizes, kind="stable")
         block = np.cumsum(sizes[order]) // BLOCK_CHARACTERS
         for rows in np.split(order, np.flatnonzero(np.diff(block)) + 1):
-            if len(rows):
+            if len(rows) == 1 and sizes[rows[0]] > BLOCK_CHARACTERS:
+                result[rows] = self._stretches(words[rows[0]], logs, uses, 0 if counts is None else counts[rows[0]])
+            elif len(rows):
                 result[rows] = self._block([words[i] for i in rows], sizes[rows], logs, uses,
                                            None if counts is None else counts[rows])
         return result
 
-    def _block(self, words: list[str], sizes: np.ndarray, logs: np.ndarray, uses: np.ndarray | None,
-               counts: np.ndarray | None) -> np.ndarray:
-        """``log_probabilities`` of words in order of length, none empty."""
-        text = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
-        begins = np.cumsum(sizes) - sizes
-        starts, lengths, pieces = self.arcs(text, np.repeat(begins + sizes, sizes) - np.arange(len(text)))
+    def _weighted(self, text: np.ndarray, left: np.ndarray, logs: np.ndarray) -> tuple:
+        """Start, length and log probability of every arc, and a function that
+        adds how often each is expected to the uses of its pieces."""
+        starts, lengths, pieces = self.arcs(text, left)
         spelt = np.flatnonzero(pieces < 0)
         characters, which = np.unique(-1 - pieces[spelt], return_inverse=True)
         spellings = [self.spelling(int(c)) for c in characters]
         weights = logs[pieces.clip(0)]
         weights[spelt] = np.array([logs[s].sum() for s in spellings])[which] if len(spelt) else 0
 
+        def add(uses: np.ndarray, expected: np.ndarray) -> None:
+            plain = pieces >= 0
+            uses += np.bincount(pieces[plain], expected[plain], len(uses))
+            for spelling, amount in zip(spellings, np.bincount(which, expected[spelt], len(spellings)), strict=True):
+                np.add.at(uses, spelling, amount)
+
+        return starts, lengths, weights, add
+
+    def _block(self, words: list[str], sizes: np.ndarray, logs: np.ndarray, uses: np.ndarray | None,
+               counts: np.ndarray | None) -> np.ndarray:
+        """``log_probabilities`` of words in order of length, none empty."""
+        text = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        begins = np.cumsum(sizes) - sizes
+        starts, lengths, weights, add = self._weighted(text, np.repeat(begins + sizes, sizes) - np.arange(len(text)), logs)
+
         # Row i of ``into`` has the arcs that end with character i, the longest first.
         into = np.full((len(text), self.longest), -np.inf)
         into[starts + lengths - 1, self.longest - lengths] = weights
@@ -155,20 +174,55 @@ class Lattice:
             span = slice(begins[first], begins[first] + (last - first) * size)
             onward[span] = _forward(out_of[span].reshape(last - first, size, -1)[:, ::-1])[:, :-1][:, ::-1].ravel()
         word = np.repeat(np.arange(len(words)), sizes)[starts]
-        expected = counts[word] * np.exp(reached[starts] + weights + onward[starts + lengths - 1] - total[word])
-        plain = pieces >= 0
-        uses += np.bincount(pieces[plain], expected[plain], len(uses))
-        for spelling, amount in zip(spellings, np.bincount(which, expected[spelt], len(spellings)), strict=True):
-            np.add.at(uses, spelling, amount)
+        add(uses, counts[word] * np.exp(reached[starts] + weights + onward[starts + lengths - 1] - total[word]))
         return total
 
-
-def _forward(into: np.ndarray) -> np.ndarray:
+    def _stretches(self, word: str, logs: np.ndarray, uses: np.ndarray | None, count: int) -> float:
+        """``log_probabilities`` of a word of any length.  Each stretch goes on
+        from the last values of the one before."""
+        text, longest = np.frombuffer(word.encode("utf-32-le"), np.uint32), self.longest
+        spans = [(lo, min(lo + BLOCK_CHARACTERS, len(text))) for lo in range(0, len(text), BLOCK_CHARACTERS)]
+
+        def weighted(lo: int, hi: int) -> tuple:
+            return self._weighted(text[lo:hi].astype(np.int64), np.arange(hi - lo, 0, -1), logs)
+
+        reached, before = np.empty(len(text) + 1), None  # up to each position
+        for lo, hi in spans:
+            first = max(0, lo - longest + 1)
+            starts, lengths, weights, _ = weighted(first, hi)
+            row = first + starts + lengths - 1 - lo
+            own = row >= 0
+            into = np.full((1, hi - lo, longest), -np.inf)
+            into[0, row[own], longest - lengths[own]] = weights[own]
+            reached[lo:hi + 1] = _forward(into, before)[0]
+            before = reached[hi + 1 - longest:hi + 1]
+        if uses is None:
+            return reached[-1]
+
+        after = None  # from the last positions of the next stretch, backwards
+        for lo, hi in reversed(spans):
+            starts, lengths, weights, add = weighted(lo, min(hi + longest - 1, len(text)))
+            own = starts < hi - lo
+            out_of = np.full((1, hi - lo, longest), -np.inf)
+            out_of[0, starts[own], longest - lengths[own]] = weights[own]
+            values = _forward(out_of[:, ::-1], after)[0]
+            onward = np.concatenate([values[::-1], [] if after is None else after[-2::-1]])
+            expected = np.zeros(len(starts))
+            expected[own] = count * np.exp(reached[lo + starts[own]] + weights[own] + onward[(starts + lengths)[own]] - reached[-1])
+            add(uses, expected)
+            after = values[-longest:]
+        return reached[-1]
+
+
+def _forward(into: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
     """Log probability of reaching each position of equally long words, over
-    all paths.  ``into[w, i]`` has the arcs to position i + 1, the longest first."""
+    all paths.  ``into[w, i]`` has the arcs to position i + 1, the longest first.
+    ``before`` are the values up to the first position, if words go on."""
     words, size, longest = into.shape
     reached = np.full((words, longest + size), -np.inf)
     reached[:, longest - 1] = 0
+    if before is not None:
+        reached[:, longest - len(before):longest] = before
     for i in range(size):
         paths = reached[:, i:i + longest] + into[:, i]
         best = paths.max(axis=1)
@@ -198,7 +252,7 @@ def fit_pieces(vocabulary: DataFrame, ends: int, piece_file: str) -> tuple[np.nd
                             .mapInArrow(expect, "piece long, expected double").groupBy("piece").sum("expected").collect()):
         counts[piece] += expected
     if not ends:
-        return first, math.log(0.5)
+        return first + math.log(0.5), math.log(0.5)
     total = counts.sum() + ends
     return np.log(counts / total), math.log(ends / total)
 
@@ -219,29 +273,54 @@ def score_words(vocabulary: DataFrame, logs: np.ndarray, piece_file: str) -> Dat
     return vocabulary.select("word", "trained", "seen").mapInArrow(score, SCORED_DDL)
 
 
+def _slices(texts: pa.BinaryArray) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Texts and their rows, some at a time; a long text comes in parts, cut at white space."""
+    rows: list[int] = []
+    held: list[bytes] = []
+    size = 0
+    for row, value in enumerate(texts):
+        text, at = value.as_py(), 0
+        while at < len(text):
+            cut = WHITE.search(text, at + SLICE_BYTES)
+            end = cut.start() if cut else len(text)
+            rows.append(row)
+            held.append(text[at:end])
+            size, at = size + end - at, end
+            if size >= SLICE_BYTES:
+                yield rows, held
+                rows, held, size = [], [], 0
+    if rows:
+        yield rows, held
+
+
 def _looked_up(common: tuple[np.ndarray, ...]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task that sums the scores of common words and lists the others."""
-    keys, known, base, score = common
+    keys, *values = common
 
     def task(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for part in parts:
-            tokens = [text.as_py().lower().split() for text in part["text"]]
-            sizes = np.array([len(t) for t in tokens], np.int64)
-            token = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(tokens)), np.uint64, sizes.sum()).view(np.int64)
-            owner = np.repeat(np.arange(len(tokens)), sizes)
-            at = np.minimum(np.searchsorted(keys, token), len(keys) - 1)
-            hit = keys[at] == token
-
-            def sums(values: np.ndarray) -> np.ndarray:
-                return np.bincount(owner[hit], values[at[hit]], len(tokens))
-
-            ends = np.concatenate([[0], np.cumsum(np.bincount(owner[~hit], minlength=len(tokens)))])
+            count = len(part)
+            sizes, others, sums = np.zeros(count, np.int64), np.zeros(count, np.int64), np.zeros((len(values), count))
+            rare = [np.zeros(0, np.int64)]
+            for rows, texts in _slices(part["text"]):
+                tokens = [text.lower().split() for text in texts]
+                owner = np.repeat(rows, list(map(len, tokens)))
+                token = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(tokens)), np.uint64, len(owner)).view(np.int64)
+                at = np.minimum(np.searchsorted(keys, token), len(keys) - 1)
+                hit = keys[at] == token
+                sizes += np.bincount(owner, minlength=count)
+                others += np.bincount(owner[~hit], minlength=count)
+                rare.append(token[~hit])
+                for total, value in zip(sums, values, strict=True):
+                    total += np.bincount(owner[hit], value[at[hit]], count)
+            known, base, score = sums
             yield pa.RecordBatch.from_arrays([
-                pa.array(row + np.arange(len(tokens))), part["doc_id"], part["held_out"], pa.array(sizes),
-                pa.array(sums(known).astype(np.int64)), pa.array(sums(base)), pa.array(sums(score)),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(token[~hit]))], schema=SUMS)
-            row += len(tokens)
+                pa.array(row + np.arange(count)), part["doc_id"], part["held_out"], pa.array(sizes),
+                pa.array(known.astype(np.int64)), pa.array(base), pa.array(score),
+                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(others)), pa.int32()), pa.array(np.concatenate(rare)))],
+                schema=SUMS)
+            row += count
 
     return task
 

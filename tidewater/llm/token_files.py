@@ -85,6 +85,7 @@ class Encoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model, self.plain = self.tokenizer.model, False
+        self.normalizer = self.tokenizer.normalizer
         # Added tokens count only as written: in capitals they are ordinary text.
         self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = all(self._encode(p) == b"".join(map(self._word, p.encode().split())) for p in PROBES)
@@ -98,10 +99,18 @@ class Encoder(dict):
         """The model's ids, without the steps before it."""
         return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
 
+    def _letters(self, word: bytes) -> bool:
+        """Whether a word is all letters and stays so when normalised, which
+        turns some letters into a letter and a mark."""
+        if word.isascii():
+            return word.isalpha()
+        text = word.decode()
+        return text.isalpha() and (self.normalizer is None or self.normalizer.normalize_str(text).isalpha())
+
     def _word(self, word: bytes) -> bytes:
         """A capital and one comma or full stop after letters are encoded
         apart, so that fewer different words reach the tokenizer."""
-        if len(word) > 1 and word[-1:] in b",." and word[:-1].decode().isalpha():
+        if len(word) > 1 and word[-1:] in b",." and self._letters(word[:-1]):
             return self[word[:-1]] + self[word[-1:]]
         lower = word.lower() if word.isascii() else word
         if lower != word and not any(token in lower for token in self.added):
