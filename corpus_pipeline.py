@@ -36,7 +36,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring domains, languages and sources to their target weights; a
     document can come once in each epoch."""
-    return mixing.mix(docs, mixing.document_levels()).select(docs.columns)
+    return mixing.mix(docs, mixing.document_levels(), epoch="__epoch").drop("__epoch")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.test_text_operators import TEXTS, table
 from tidewater.llm import language_model, mixing, near_duplicates, repeated_lines, sharding, web_archive
 from tidewater.llm.components import components
@@ -103,6 +104,28 @@ def test_long_passages_go_wherever_they_begin(spark):
         assert row.text.count("\n") == texts[row.doc_id].count("\n") - row.removed_lines
 
 
+def test_every_long_passage_has_a_run_in_all_its_copies(spark):
+    rng = random.Random(9)
+    rows = []
+    for k in range(60):
+        passage = [f"w{rng.randrange(12)}" for _ in range(51)]
+        rows += [(k, [*(f"x{rng.random()}" for _ in range(rng.randrange(30))), *passage, *(f"y{rng.random()}" for _ in range(rng.randrange(30)))])
+                 for _ in range(3)]
+    found = spark.createDataFrame(rows, "k int, w array<string>").select("k", "w", repeated_lines._run_starts(F.col("w")).alias("at")).collect()
+    for k in range(60):
+        runs = [{tuple(r.w[i:i + 26]) for i in r["at"]} for r in found if r.k == k]
+        assert set.intersection(*runs) and all(r["at"] == sorted(r["at"]) for r in found)
+
+
+def test_own_columns_may_clash(spark):
+    docs = table(spark, [*TEXTS, TEXTS[-1]]).withColumns({"epoch": F.lit("mine"), "removed_lines": F.lit("mine"), "a.b": F.lit(1)})
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns and {r.epoch for r in mixed.collect()} == {"mine"}
+    assert mixing.mix(docs, mixing.document_levels()).select("epoch").distinct().count() <= 2
+    lines = repeated_lines.remove_repeated_passages(docs)
+    assert sorted(lines.columns) == sorted(docs.columns) and {type(r.removed_lines) for r in lines.collect()} == {int}
+
+
 def test_new_shard_takes_only_its_own_rows(spark):
     keys = spark.range(4000).union(spark.createDataFrame([(None,), (5,)], "id long"))
     old, new = ([1.0, 2.0, 1.0], [1.0, 2.0, 1.0, 1.0])

@@ -28,6 +28,8 @@ WEIGHTS = {("reference",): 3.0, ("web",): 2.0, ("reference", "en"): 3.0, ("web",
 REFERENCE_SOURCES = ("src1", "src2", "src3", "src4", "src5")
 MAX_EPOCHS = 2
 SEED = 17
+#: Budgets of so many leaves go to every task; more meet their documents in shuffle joins.
+BROADCAST_LEAVES = 50_000
 #: The order within a leaf is cut into this many ranges; only the range in
 #: which the budget ends is sorted.
 RANGES = 4096
@@ -64,9 +66,10 @@ def _place(epoch: Column, seed: int, columns: Sequence[str]) -> Column:
 
 
 def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[Path, float] = WEIGHTS,
-        total_tokens: int | None = None, max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
+        total_tokens: int | None = None, max_epochs: int = MAX_EPOCHS, seed: int = SEED, epoch: str = "epoch") -> DataFrame:
     """The chosen documents with all their columns and ``epoch``, from 0; one
-    row for each time that a document is taken.
+    row for each time that a document is taken.  A column that has the
+    epoch's name is replaced.
 
     ``levels`` names the tree's levels and how a row gives them.
     ``total_tokens`` is by default what ``docs`` hold.  Budgets come from
@@ -84,8 +87,11 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[Path, fl
         [(*leaf, int(tokens // max(supply[leaf], 1)), float(tokens % max(supply[leaf], 1))) for leaf, tokens in budgets.items()],
         ", ".join(f"{n} string" for n in names) + ", __epochs int, __rest double")
 
+    def small(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if len(budgets) <= BROADCAST_LEAVES else df
+
     width = 2**62 // RANGES
-    placed = (counted.join(F.broadcast(plan), names).where("__rest > 0")
+    placed = (counted.join(small(plan), names).where("__rest > 0")
               .withColumn("__place", _place(F.col("__epochs"), seed, key))
               .withColumn("__range", (F.col("__place") / width).cast("int")))
     upto = Window.partitionBy(*names).orderBy("__range").rowsBetween(Window.unboundedPreceding, 0)
@@ -93,15 +99,16 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[Path, fl
               .withColumn("__before", F.sum("t").over(upto) - F.col("t"))
               .where("__before <= __rest and __before + t > __rest").select(*names, "__range", "__before"))
     in_range = Window.partitionBy(*names).orderBy("__place").rangeBetween(Window.unboundedPreceding, 0)
-    cuts = (placed.join(F.broadcast(ranges), [*names, "__range"])
+    cuts = (placed.join(small(ranges), [*names, "__range"])
             .withColumn("__sum", F.col("__before") + F.sum("__tokens").over(in_range))
             .where("__sum > __rest").groupBy(*names).agg(F.min("__place").alias("__cut")))
     plan = plan.join(cuts, names, "left")
 
     taken = F.col("__epochs") + F.when(
         (F.col("__rest") > 0) & (_place(F.col("__epochs"), seed, key) < F.coalesce("__cut", F.lit(2**62))), 1).otherwise(0)
-    return (rows.join(F.broadcast(plan), names).withColumn("__taken", taken).where("__taken > 0")
-            .select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("__taken") - 1)).alias("epoch")))
+    return (rows.join(small(plan), names).withColumn("__taken", taken).where("__taken > 0")
+            .withColumn(epoch, F.explode(F.sequence(F.lit(0), F.col("__taken") - 1)))
+            .drop(*names, "__epochs", "__rest", "__cut", "__taken"))
 
 
 def document_levels() -> dict[str, Column]:

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
 from tidewater.llm.files import batches
-from tidewater.llm.text import documents
+from tidewater.llm.text import documents, maybe_among
 from tidewater.session import run_dir
 
 SHINGLE = 5
@@ -45,8 +45,6 @@ BINS, BAND = 128, 4
 #: A comparison task holds at most two blocks of about this size.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1024, 1_000_000
 MATRIX_CELLS = 16_000_000
-#: Bits of the table of candidate ids.
-FILTER_BITS = 1 << 25
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: For each bin, all bins in a random order that is the same for every document.
@@ -190,22 +188,9 @@ def still_apart(candidates: DataFrame, merged: DataFrame) -> DataFrame:
             .select("doc_id", "hub", F.least("block", "partner").alias("i"), F.greatest("block", "partner").alias("j")))
 
 
-def only_listed(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """``texts`` without most of those whose ``doc_id`` isn't in ``ids``.
-
-    The ids set bits of a table that every task holds.  Its size is fixed:
-    with many more ids than bits it lets all texts pass, but never loses one."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    at, bit = F.shiftright(place, 6).cast("int"), (place % 64).cast("int")
-    words = ids.groupBy(at.alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("word"))
-    every = texts.sparkSession.range(FILTER_BITS // 64).select(F.col("id").cast("int").alias("at")).join(words, "at", "left")
-    table = every.agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("t")).select(F.col("t.word")).scalar()
-    return texts.withColumn("__table", table).where(F.getbit(F.get("__table", at), bit) == 1).drop("__table")
-
-
 def compared(groups: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between the members of each group (hub, i, j)."""
-    return (groups.join(only_listed(texts, groups), "doc_id").repartition("hub", "i", "j")
+    return (groups.join(texts.where(maybe_among(F.col("doc_id"), groups.select("doc_id"))), "doc_id").repartition("hub", "i", "j")
             .sortWithinPartitions("hub", "i", "j", "doc_id").mapInArrow(_compare, "a long, b long"))
 
 

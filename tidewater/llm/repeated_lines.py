@@ -7,15 +7,15 @@ position) is removed; overlapping windows merge.  Lines compare with blanks
 trimmed, words without the white space between them.  Lines without words
 don't count and stay; a line that loses all its words goes.
 
-Runs of words begin where the words themselves say so: at words chosen by
-their hash, and at every word that has none of these among the 25 before it.
-So two copies of a passage of 51 words or more always have a run in common,
-and the runs inside it leave no gap.  Up to 25 words can stay at either end
-of a passage, and repeats of 26 to 50 words go if a run begins in them.
+Runs of words begin where the words themselves say so: of each 26
+neighbouring words, at the one with the least hash.  So two copies of a
+passage of 51 words or more always have a run in common, and the runs inside
+it leave no gap.  Up to 25 words can stay at either end of a passage, and
+shorter repeats go if a run begins in them.
 
 NULL and empty texts stay as they are.  Of documents with the same id, the
 one whose text hashes lowest counts as first; equal rows count as one
-document.
+document.  An existing column ``removed_lines`` is replaced.
 """
 
 from __future__ import annotations
@@ -25,14 +25,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import documents, let, windows, words
+from tidewater.llm.text import documents, let, maybe_among, windows, words
+from tidewater.session import run_dir
 
 WINDOW = 3
 #: Repeats of so many words are always found.
 PASSAGE = 51
 RUN = 26
-#: One in so many words begins a run.
-SPACING = 8
+#: First places of so many windows, the most frequent ones, go to every task.
+COMMON_WINDOWS = 1000
 BLANK = r"[ \t\x0b-\r]"
 WORD = r"[^ \t-\r]"
 #: Before each line, and between the words of a line.
@@ -59,17 +60,18 @@ def _line_windows(text: Column) -> Column:
 
 def _run_starts(items: Column) -> Column:
     """Positions of the words that begin a run, ascending."""
-    chosen = _where(items, lambda w: F.xxhash64(w).bitwiseAND(F.lit(SPACING - 1)) == 0)
+    width, low = PASSAGE - RUN + 1, F.lit((1 << 32) - 1)
+    # A hash above, its position below: the least one is also the first one.
+    marked = F.transform(items, lambda w, i: F.xxhash64(w).bitwiseAND(~((1 << 32) - 1)).bitwiseOR(i.cast("long")))
 
-    def with_gaps(starts: Column) -> Column:
-        """Each start, and the words too far behind it before the next one."""
-        def after(start: Column, k: Column) -> Column:
-            far, end = start + (PASSAGE - RUN + 1), F.coalesce(F.get(starts, k + 1), F.size(items)) - 1
-            return F.when(far <= end, F.concat(F.array(start), F.sequence(far, end))).otherwise(F.array(start))
+    def least(marks: Column, span: int) -> Column:
+        """The least of the ``width`` marks from each position on, if those have the least of ``span``."""
+        if span == width:
+            return F.transform(F.array_distinct(F.slice(marks, 1, F.size(items) - PASSAGE + 1)), lambda m: m.bitwiseAND(low).cast("int"))
+        step = min(span, width - span)
+        return let(marks, lambda m: least(F.zip_with(m, F.slice(m, step + 1, F.size(m)), lambda a, b: F.least(a, b)), span + step))
 
-        return F.flatten(F.transform(starts, after))
-
-    return F.filter(let(F.concat(F.array(F.lit(-1)), chosen), with_gaps), lambda i: (i >= 0) & (i <= F.size(items) - RUN))
+    return F.when(F.size(items) >= PASSAGE, least(marked, 1)).otherwise(F.array().cast("array<int>"))
 
 
 def _windows(text: Column) -> Column:
@@ -83,15 +85,26 @@ def _windows(text: Column) -> Column:
 def repeats(docs: DataFrame) -> DataFrame:
     """Per document (id and text hash) the places of the windows to remove.
 
-    The first place of a window comes from an aggregate with a partial
-    step, so a passage in a third of all documents is reduced before it
-    moves; the join back is one that Spark splits when it is skewed."""
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(_windows(F.col("text"))))
+    Most windows occur once and don't move again after they are counted.
+    The few most frequent ones, which can make up a third of all, are
+    compared with their first place where they are."""
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "repeated-passages")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    every = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(_windows(F.col("text")))), "windows")
+    again = every.groupBy("hash").count().where("count > 1").select("hash")
+    rows = every.where(maybe_among(F.col("hash"), again))
     place = F.struct("doc_id", "text_hash", "pos")
-    firsts = (rows.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("places"))
-              .where("places > 1").select("hash", "first"))
-    return (rows.join(firsts, "hash").where(place > F.col("first"))
-            .groupBy("doc_id", "text_hash").agg(F.collect_set("pos").alias("__removed")))
+    firsts = stored(rows.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("places")).where("places > 1"), "firsts")
+    common = firsts.sort(F.desc("places"), "hash").limit(COMMON_WINDOWS).select("hash", F.col("first").alias("common"))
+    beside = rows.join(F.broadcast(common), "hash", "left")
+    others = beside.where("common is null").join(firsts, "hash").where(place > F.col("first"))
+    return stored(beside.where(place > F.col("common")).select("doc_id", "text_hash", "pos")
+                  .union(others.select("doc_id", "text_hash", "pos"))
+                  .groupBy("doc_id", "text_hash").agg(F.collect_set("pos").alias("__removed")), "removed")
 
 
 def _without(text: Column, removed: Column) -> Column:
@@ -139,15 +152,16 @@ def _count_lines(text: Column) -> Column:
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with later occurrences of repeated windows taken out of the
     text, and ``removed_lines``, how many lines went as a whole."""
+    docs = docs.drop("removed_lines")
     found = repeats(docs).select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), "__removed")
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash")), "left")
+    touched = maybe_among(F.xxhash64("doc_id", F.xxhash64("text")), found.select(F.xxhash64("__id", "__hash")))
+    joined = docs.where(touched).join(found, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash")), "left")
     # Text and lines come from one expression, so that the text is put together once.
     left = F.when(F.col("__removed").isNotNull(), let(_without(F.col("text"), F.col("__removed")), lambda rest: F.struct(
         rest.alias("text"), (_count_lines(F.col("text")) - _count_lines(rest)).alias("lines"))))
-    parts = joined.select(*docs.columns, F.explode(F.array(left)).alias("__left"))
-    text = F.coalesce("__left.text", "text").alias("text")
-    return parts.select(*[text if c == "text" else parts[c] for c in docs.columns],
-                        F.coalesce("__left.lines", F.lit(0)).alias("removed_lines"))
+    changed = (joined.withColumn("__left", F.explode(F.array(left))).withColumn("text", F.coalesce("__left.text", "text"))
+               .withColumn("removed_lines", F.coalesce("__left.lines", F.lit(0))).drop("__id", "__hash", "__removed", "__left"))
+    return docs.where(~touched).withColumn("removed_lines", F.lit(0)).union(changed)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

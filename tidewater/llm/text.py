@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = r"[ \t-\r]+"
+#: Bits of the table behind :func:`maybe_among`; 4 MB for each task.
+FILTER_BITS = 1 << 25
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +23,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def maybe_among(key: Column, keys: DataFrame) -> Column:
+    """True for all values in the one column of ``keys`` and few others, so
+    that most other rows needn't move for a join.
+
+    The keys set bits of a table that every task holds.  Its size is fixed:
+    with many more keys than bits it is true for every value."""
+
+    def place(value: Column) -> tuple[Column, Column]:
+        bit = F.pmod(F.xxhash64(value), F.lit(FILTER_BITS))
+        return F.shiftright(bit, 6).cast("int"), (bit % 64).cast("int")
+
+    at, bit = place(keys[keys.columns[0]])
+    words = keys.groupBy(at.alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("word"))
+    every = keys.sparkSession.range(FILTER_BITS // 64).select(F.col("id").cast("int").alias("at")).join(words, "at", "left")
+    table = every.agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("t")).select(F.col("t.word")).scalar()
+    at, bit = place(key)
+    return F.coalesce(F.getbit(F.get(table, at), bit) == 1, F.lit(False))
+
+
 def fold_case(text: Column) -> Column:
     """Lower-case A to Z and leave every other character alone."""
     plain = F.octet_length(text) == F.char_length(text)
