@@ -104,6 +104,12 @@ def test_long_passages_go_wherever_they_begin(spark):
         assert row.text.count("\n") == texts[row.doc_id].count("\n") - row.removed_lines
 
 
+def test_nothing_else_is_lost(spark):
+    texts = [t for t in TEXTS if t] + ["", " ", "\n", "\n\n", " a", "a ", "\t a \x0b b\r\n \n  c  d \n", "é\n\x85 x\u2028y"]
+    rows = table(spark, texts).select("text", repeated_lines._without(F.col("text"), F.array().cast("array<int>")).alias("left")).collect()
+    assert [r.text for r in rows] == [r.left for r in rows]
+
+
 def test_every_long_passage_has_a_run_in_all_its_copies(spark):
     rng = random.Random(9)
     rows = []

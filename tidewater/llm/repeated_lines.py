@@ -36,8 +36,8 @@ RUN = 26
 COMMON_WINDOWS = 1000
 BLANK = r"[ \t\x0b-\r]"
 WORD = r"[^ \t-\r]"
-#: Before each line, and between the words of a line.
-JOINTS = rf"(?=\n)|(?<={WORD})(?={BLANK}+{WORD})"
+#: A line break with the first word of its line, if any, or another word; with the blanks around.
+PART = rf"(?:\n{BLANK}*+|{BLANK}++){WORD}*+(?:{BLANK}++(?![^\n]))?"
 
 
 def _lines(text: Column) -> Column:
@@ -68,8 +68,9 @@ def _run_starts(items: Column) -> Column:
         """The least of the ``width`` marks from each position on, if those have the least of ``span``."""
         if span == width:
             return F.transform(F.array_distinct(F.slice(marks, 1, F.size(items) - PASSAGE + 1)), lambda m: m.bitwiseAND(low).cast("int"))
-        step = min(span, width - span)
-        return let(marks, lambda m: least(F.zip_with(m, F.slice(m, step + 1, F.size(m)), lambda a, b: F.least(a, b)), span + step))
+        reach = min(3 * span, width)
+        return let(marks, lambda m: least(F.transform(m, lambda x, i: F.least(
+            x, F.get(m, i + min(span, reach - span)), F.get(m, i + (reach - span)))), reach))
 
     return F.when(F.size(items) >= PASSAGE, least(marked, 1)).otherwise(F.array().cast("array<int>"))
 
@@ -113,7 +114,7 @@ def _without(text: Column, removed: Column) -> Column:
     It is cut into parts of one word each; the first part of a line begins
     with the line break, which stays if a later word of the line does."""
 
-    def rest(parts: Column, at: Column) -> Column:
+    def rest(parts: Column, kinds: Column, at: Column) -> Column:
         def covered(place: Column) -> Column:
             i = F.shiftright(place, 1)
             of_lines = F.sequence(F.get(at.filled, i), F.coalesce(F.get(at.filled, i + WINDOW), F.size(parts)) - 1)
@@ -128,7 +129,7 @@ def _without(text: Column, removed: Column) -> Column:
         def joined(marks: Column) -> Column:
             def piece(mark: Column, k: Column) -> Column:
                 after = F.get(marks, k + 1)
-                same_line = (after % 2 == 1) & ~F.get(parts, F.shiftright(after, 1)).startswith("\n")
+                same_line = (after % 2 == 1) & (F.get(kinds, F.shiftright(after, 1)) == 0)
                 return F.when(mark % 2 == 1, F.get(parts, F.shiftright(mark, 1))).when(same_line, "\n").otherwise("")
 
             return F.substr(F.array_join(F.transform(marks, piece), ""), F.lit(2))
@@ -137,12 +138,13 @@ def _without(text: Column, removed: Column) -> Column:
         return let(let(gone, marked), joined)
 
     def located(parts: Column) -> Column:
-        at = F.struct(_where(parts, lambda p: p.startswith("\n")).alias("lines"),
-                      _where(parts, lambda p: p.startswith("\n") & has_word(p)).alias("filled"),
-                      _where(parts, has_word).alias("words"))
-        return let(at, lambda at: rest(parts, at))
+        # 0: a word; 1: a line break alone; 2: one with a word
+        kinds = F.transform(parts, lambda p: F.when(p.startswith("\n"), F.when(has_word(p), 2).otherwise(1)).otherwise(0))
+        return let(kinds, lambda kinds: let(
+            F.struct(_where(kinds, lambda k: k > 0).alias("lines"), _where(kinds, lambda k: k == 2).alias("filled"),
+                     _where(kinds, lambda k: k != 1).alias("words")), lambda at: rest(parts, kinds, at)))
 
-    return let(F.split(F.concat(F.lit("\n"), text), JOINTS), located)
+    return let(F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(PART), F.lit(0)), located)
 
 
 def _count_lines(text: Column) -> Column:
