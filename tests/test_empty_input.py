@@ -19,7 +19,8 @@ QUERIES = [telemetry.vehicle_status_upsert, telemetry.heavy_hitter_vins_approx,
            streams.status_upsert_batch_replay, streams.change_message_replica, streams.telemetry_enrich_publish,
            streams.monitoring_point_registry, brands.dimension_change_history,
            changes.record_version_history, monitoring.monitoring_point_registry, shopping.shopper_visits,
-           telemetry.vehicle_status_time]
+           telemetry.vehicle_status_time, brands.fleet_status_hourly, changes.record_daily_deltas,
+           changes.replica_drift_hourly, topics.topic_field_inventory]
 
 
 @pytest.fixture(scope="module")

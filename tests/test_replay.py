@@ -4,6 +4,8 @@ new id."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tidewater.plans import changes, streams
@@ -72,3 +74,37 @@ def test_flat_changes(spark, odd_dir, log):
         if c.op != "d":
             flat.append((c.seq, 1, c.op, new, c.after.text if c.after is not None else None))
     assert rows(changes.change_event_normalize(spark, odd_dir), "seq", "part", "op", "id", "text") == sorted(flat, key=repr)
+
+
+def table_at(log, time, column):
+    return {i: row[1:] for i, row in replay([c for c in log if c[column] < time])[0].items()}
+
+
+def test_net_changes_of_each_day(spark, odd_dir, log):
+    """Each day against two replays, and all days applied in order."""
+    deltas = changes.record_daily_deltas(spark, odd_dir).collect()
+    wanted_deltas = set()
+    for day in {c.source_ts.date() for c in log}:
+        start = dt.datetime.combine(day, dt.time())
+        old, new = table_at(log, start, "source_ts"), table_at(log, start + dt.timedelta(days=1), "source_ts")
+        wanted_deltas |= {(day, i, "u" if i in old else "c", *new[i]) for i in new if old.get(i) != new[i]}
+        wanted_deltas |= {(day, i, "d", None, None, None) for i in old if i not in new}
+    assert len(deltas) == len(wanted_deltas) and {tuple(r) for r in deltas} == wanted_deltas
+    table = {}
+    for d in sorted(deltas, key=lambda r: r.day):
+        table.pop(d.id, None)
+        if d.op != "d":
+            table[d.id] = (d.text, d.title, d.type)
+    assert table == {i: row[1:] for i, row in replay(log)[0].items()}
+
+
+def test_drift_of_each_hour(spark, odd_dir, log):
+    found = {r.hour_end: tuple(r)[1:] for r in changes.replica_drift_hourly(spark, odd_dir).collect()}
+    hours = {t.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1) for c in log for t in (c.source_ts, c.arrived_at)}
+    assert set(found) == hours
+    for end in hours:
+        source, replica = table_at(log, end, "source_ts"), table_at(log, end, "arrived_at")
+        both = source.keys() & replica.keys()
+        assert found[end] == (len(source), len(source.keys() - both), len(replica.keys() - both),
+                              sum(source[i] != replica[i] for i in both))
+    assert found[max(hours)][1:] == (0, 0, 0)

@@ -18,6 +18,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
+def hour_number(millis: str) -> Column:
+    """Whole hours since 1970 of a column of epoch milliseconds, rounded down."""
+    return F.expr(f"`{millis}` div 3600000 - if(`{millis}` % 3600000 < 0, 1, 0)")
+
+
 def epoch_millis(ts: Column) -> Column:
     return F.unix_millis(ts)
 

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import utc_date
+from tidewater.functions.time import hour_start, utc_date
 from tidewater.operators import changelog as C
 from tidewater.operators.ordered import exact_kth_smallest, previous_value
 from tidewater.session import run_dir
@@ -124,6 +124,25 @@ def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(versions.schema).parquet(table)
 
 
+def record_daily_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net changes of the table per UTC day of commit time, each day written
+    as an export of its own (a folder ``day=...`` below the shared folder).
+    Applying the days in order to an empty table gives the current one."""
+    flat = C.normalize(read_table(spark, data_dir, "record_changes"))
+    deltas = C.net_changes(flat, utc_date(F.col("source_ts"))).withColumnRenamed("period", "day")
+    exports = run_dir(spark, "record_daily_deltas")
+    # Even files, a large day in several.
+    deltas.hint("rebalance", "day").write.partitionBy("day").parquet(exports)
+    return spark.read.schema(deltas.schema).parquet(exports).select(*deltas.columns)
+
+
+def replica_drift_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the source, and rows that the replica lacked, still had or had
+    in an old state, at the end of each UTC hour with a commit or an arrival."""
+    behind = C.drift(read_table(spark, data_dir, "record_changes"), hour_start)
+    return behind.select((F.col("period") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"), "source_rows", "missing", "extra", "outdated")
+
+
 def snapshot_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot rows with columns named unlike the target's."""
     ch = changes(spark, data_dir).where(F.col("op") == "r")
@@ -250,3 +269,39 @@ ranged AS (SELECT *, lead(seq) OVER w AS to_seq, lead(source_ts) OVER w AS valid
 SELECT id, seq AS from_seq, to_seq, source_ts AS valid_from, valid_to, after.text AS text, after.title AS title, after.type AS type
 FROM ranged WHERE stored
 """
+
+RECORD_DAILY_DELTAS_SQL = f"""
+WITH {CHANGES_NORMALIZED_SQL},
+t AS (SELECT CAST(to_timestamp(floor(epoch(source_ts) / 86400) * 86400) AS DATE) AS day, id, seq,
+             {{'there': op <> 'd', 'text': text, 'title': title, 'type': type}} AS r
+      FROM norm WHERE id IS NOT NULL),
+ends AS (
+  SELECT d.day, t.id, arg_max(r, seq) FILTER (WHERE t.day < d.day) AS old, arg_max(r, seq) AS new
+  FROM (SELECT DISTINCT day FROM t) d JOIN t ON t.day <= d.day GROUP BY d.day, t.id),
+named AS (
+  SELECT *, CASE WHEN new.there AND NOT coalesce(old.there, false) THEN 'c'
+                 WHEN old.there AND NOT new.there THEN 'd'
+                 WHEN old.there AND new.there AND old IS DISTINCT FROM new THEN 'u' END AS op
+  FROM ends)
+SELECT day, id, op, new.text AS text, new.title AS title, new.type AS type FROM named WHERE op IS NOT NULL
+"""
+
+REPLICA_DRIFT_HOURLY_SQL = f"""
+WITH {CHANGES_NORMALIZED_SQL},
+hours AS (
+  SELECT DISTINCT to_timestamp(floor(epoch(t) / 3600) * 3600 + 3600) AS hour_end
+  FROM (SELECT source_ts AS t FROM record_changes UNION ALL SELECT arrived_at FROM record_changes)),
+t AS (SELECT n.id, n.seq, epoch(n.source_ts) AS committed, epoch(ch.arrived_at) AS arrived,
+             {{'there': n.op <> 'd', 'text': n.text, 'title': n.title, 'type': n.type}} AS r
+      FROM norm n JOIN ch USING (seq) WHERE n.id IS NOT NULL),
+ends AS (
+  SELECT h.hour_end, t.id, arg_max(r, seq) FILTER (WHERE committed < epoch(h.hour_end)) AS s,
+         arg_max(r, seq) FILTER (WHERE arrived < epoch(h.hour_end)) AS p
+  FROM hours h LEFT JOIN t ON least(committed, arrived) < epoch(h.hour_end) GROUP BY h.hour_end, t.id),
+kept AS (SELECT *, coalesce(s.there, false) AS in_source, coalesce(p.there, false) AS in_replica FROM ends)
+SELECT hour_end, count(*) FILTER (WHERE in_source) AS source_rows,
+       count(*) FILTER (WHERE in_source AND NOT in_replica) AS missing,
+       count(*) FILTER (WHERE in_replica AND NOT in_source) AS extra,
+       count(*) FILTER (WHERE in_source AND in_replica AND s IS DISTINCT FROM p) AS outdated
+FROM kept GROUP BY hour_end
+"""

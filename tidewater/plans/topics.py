@@ -9,14 +9,16 @@ value).
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.inventory import json_fields
 from tidewater.functions.time import processing_time
 from tidewater.operators import generators
 from tidewater.operators.ordered import next_value, with_row_index
-from tidewater.sources.topics import MESSAGE_KEY, TOPIC_COLUMNS, distinct_messages, read_table, read_topic
+from tidewater.sources.topics import MESSAGE_KEY, TOPIC_COLUMNS, distinct_messages, read_table, read_topic, spread
 
 TOPIC_TABLES = ["telemetry_msgs", "shopping_lines", "monitoring_msgs", "station_reports", "counter_msgs"]
 
@@ -54,6 +56,30 @@ def offset_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
                       "first_ts", "last_ts")
 
 
+JSON_TOPICS = ["telemetry_msgs", "monitoring_msgs", "station_reports", "brand_change_msgs"]
+
+
+def field_inventory(messages: DataFrame) -> DataFrame:
+    """Fields of JSON messages ``(topic, kafka_partition, msg_offset, msg_ts,
+    value)`` with their types: in how many messages they occur, and when first
+    and last.
+
+    Most messages of a topic have the same set of fields, so messages are
+    counted by set before the sets are taken apart."""
+    read = messages.select("topic", *MESSAGE_KEY, "msg_ts", json_fields("value").alias("fields"))
+    sets = distinct_messages(read).groupBy("topic", "fields").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts"))
+    return sets.select("topic", "messages", "first_ts", "last_ts", F.inline("fields")).groupBy("topic", "path", "type").agg(
+        F.sum("messages").alias("messages"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+
+
+def topic_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the JSON topics, declared in a schema or not, so that a
+    changed message format is noticed."""
+    frames = [spread(read_table(spark, data_dir, t)).select(F.lit(t).alias("topic"), *TOPIC_COLUMNS) for t in JSON_TOPICS]
+    return field_inventory(reduce(DataFrame.unionByName, frames))
+
+
 COUNTER_PATTERN = r"^element-([0-9]+)\z"
 
 
