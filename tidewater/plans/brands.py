@@ -18,7 +18,7 @@ from tidewater.functions.time import hour_number
 from tidewater.operators.latest import latest_by_key
 from tidewater.operators.ordered import previous_value
 from tidewater.plans.telemetry import LATEST_ORDER, TELEMETRY_DECODED_SQL, decoded_objects
-from tidewater.session import run_dir
+from tidewater.session import written
 from tidewater.sources.topics import MESSAGE_KEY, read_table, spread
 
 CHANGE_COLUMNS = ["op", "pos", "ts_ms", "before_id", "after_id", "vin", "brand_name"]
@@ -90,13 +90,6 @@ def dimension_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.join(versions, (F.col("vin") == F.col("_vin")) & valid, "left").drop("_vin")
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a table below the shared folder, for results that are read twice."""
-    table = run_dir(df.sparkSession, name)
-    df.write.parquet(table)
-    return df.sparkSession.read.schema(df.schema).parquet(table)
-
-
 def fleet_status_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles per brand and status at the end of every hour with telemetry,
     silent vehicles included.
@@ -107,7 +100,7 @@ def fleet_status_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     and a window holds at most one row per hour."""
     messages = decoded_objects(spark, data_dir, "vin", "ts", "num", "msg_ts", F.col("statusKeyValueMap.f1").alias("f1"), distinct=False)
     messages = messages.where(F.col("vin").isNotNull() & F.col("ts").isNotNull()).withColumn("hour", hour_number("ts"))
-    latest = _written(latest_by_key(messages, ["vin", "hour"], LATEST_ORDER, ["f1"]), "fleet_latest")
+    latest = written(latest_by_key(messages, ["vin", "hour"], LATEST_ORDER, ["f1"]), "fleet_latest")
     # Versions that an hour's end can show.
     versions = dimension_versions(spark, data_dir).select(
         "vin", "id", "brand_name", hour_number("valid_from").alias("begin"), hour_number("valid_to").alias("end")).where(
@@ -125,7 +118,7 @@ def fleet_status_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     moves = F.array_compact(F.array(
         F.struct("new.*", F.lit(1).alias("step")),
         F.when(F.col("old").isNotNull(), F.struct("old.*", F.lit(-1).alias("step")))))
-    steps = _written(groups.where(~F.col("new").eqNullSafe(F.col("old"))).select("hour", F.inline(moves)).groupBy(
+    steps = written(groups.where(~F.col("new").eqNullSafe(F.col("old"))).select("hour", F.inline(moves)).groupBy(
         "hour", "brand_name", "f1").agg(F.sum("step").alias("step")), "fleet_steps")
 
     # Hours with telemetry are numbered from 0; a step counts from the next such hour on.

@@ -18,6 +18,7 @@ from tidewater.operators import sketches
 from tidewater.operators.latest import latest_by_key
 from tidewater.operators.lookup import lookup_join
 from tidewater.operators.ordered import previous_value
+from tidewater.session import written
 from tidewater.sources.dimensions import read_ranges
 from tidewater.sources.topics import MESSAGE_KEY, distinct_messages, read_table, spread
 
@@ -208,8 +209,8 @@ def heavy_hitter_vins_approx(spark: SparkSession, data_dir: str, phi: float = 0.
     one row per vin and task; with exact counts every vin above ``phi`` is
     reported and none below it."""
     d = decoded_objects(spark, data_dir, "vin").where(F.col("vin").isNotNull())
-    counts = d.groupBy("vin").agg(F.count(F.lit(1)).alias("messages"))
-    total = d.count()
+    counts = written(d.groupBy("vin").agg(F.count(F.lit(1)).alias("messages")), "vin_message_counts")
+    total = counts.agg(F.sum("messages")).first()[0] or 0
     return counts.where(F.col("messages") > F.lit(phi * total))
 
 
@@ -264,7 +265,8 @@ def retry_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = msgs.where(F.col("value").isNotNull() & (F.col("value") != "")).withColumn("h", F.xxhash64("value"))
     hashed = distinct_messages(msgs.select(*MESSAGE_KEY, "h"))
     candidates = hashed.groupBy("kafka_partition", "h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-    repeated = lookup_join(msgs, candidates.select("kafka_partition", "h"), ["kafka_partition", "h"], how="left_semi")
+    candidates = written(candidates.select("kafka_partition", "h"), "repeated_values")
+    repeated = lookup_join(msgs, candidates, ["kafka_partition", "h"], how="left_semi")
     exact = distinct_messages(repeated.select(*MESSAGE_KEY, "value"))
     agg = exact.groupBy("kafka_partition", "value").agg(
         F.count(F.lit(1)).alias("offsets"), F.min("msg_offset").alias("first_offset"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC wall clock for rendered times,
 # adaptive execution for runtime re-planning (partition coalescing, skew
@@ -63,3 +63,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tidewater/{name}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table below the shared folder, for results that are read
+    more than once: each is computed once and survives lost executors."""
+    table = run_dir(df.sparkSession, name)
+    df.write.parquet(table)
+    return df.sparkSession.read.schema(df.schema).parquet(table)
