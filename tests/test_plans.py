@@ -16,8 +16,10 @@ BATCH = [f for m in (telemetry, shopping, monitoring, changes, topics)
                        "counter_generate", "messages_rebalance"}]
 
 # The gap report orders at most 2**22 bucket minima (of buckets 2**42 wide)
-# in a single task.
-SINGLE_PARTITION_OK = {"counter_gap_report"}
+# in a single task; the drift report sums up one row per hour.
+SINGLE_PARTITION_OK = {"counter_gap_report", "replica_drift_hourly"}
+# VARIANT doesn't keep how a number was written, which the inventory reports.
+PYTHON_OK = {"topic_field_inventory"}
 
 
 @pytest.mark.parametrize("query", BATCH, ids=[f.__name__ for f in BATCH])
@@ -26,7 +28,8 @@ def test_plan_stays_on_the_jvm(spark, small_dir, query):
     if not hasattr(df, "_jdf"):
         pytest.skip("not a DataFrame")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    if query.__name__ not in PYTHON_OK:
+        assert "EvalPython" not in plan and "PythonUDF" not in plan
     if query.__name__ not in SINGLE_PARTITION_OK:
         assert "SinglePartition" not in plan
 
