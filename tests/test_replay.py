@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tidewater.plans import changes, streams
 
@@ -108,3 +109,16 @@ def test_drift_of_each_hour(spark, odd_dir, log):
         assert found[end] == (len(source), len(source.keys() - both), len(replica.keys() - both),
                               sum(source[i] != replica[i] for i in both))
     assert found[max(hours)][1:] == (0, 0, 0)
+
+
+@pytest.mark.parametrize("query, size", [
+    (streams.append_replay_safe, 5),
+], ids=lambda v: getattr(v, "__name__", ""))
+def test_small_batches_are_logged_one_by_one_and_written_together(spark, small_dir, monkeypatch, query, size):
+    writes, logs = [], set()
+    parquet, json = DataFrameWriter.parquet, DataFrameWriter.json
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **o: writes.append(path) or parquet(self, path, *a, **o))
+    monkeypatch.setattr(DataFrameWriter, "json", lambda self, path, *a, **o: logs.add(path) or json(self, path, *a, **o))
+    query(spark, small_dir, size).collect()
+    assert len(writes) <= 5
+    assert spark.read.json(sorted(logs)).count() > 40
