@@ -9,6 +9,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tidewater.operators.latest import changed_by_step
 from tidewater.plans import changes, streams
 
 
@@ -112,7 +113,7 @@ def test_drift_of_each_hour(spark, odd_dir, log):
 
 
 @pytest.mark.parametrize("query, size", [
-    (streams.append_replay_safe, 5),
+    (streams.append_replay_safe, 5), (streams.replica_microbatch_replay, 5),
 ], ids=lambda v: getattr(v, "__name__", ""))
 def test_small_batches_are_logged_one_by_one_and_written_together(spark, small_dir, monkeypatch, query, size):
     writes, logs = [], set()
@@ -122,3 +123,10 @@ def test_small_batches_are_logged_one_by_one_and_written_together(spark, small_d
     query(spark, small_dir, size).collect()
     assert len(writes) <= 5
     assert spark.read.json(sorted(logs)).count() > 40
+
+
+def test_a_step_changes_only_what_is_newer(spark):
+    steps = [(0, "a", 5), (0, "a", 3), (1, "a", 4), (1, "b", None), (2, "a", 5), (3, "a", 9), (3, "b", 1)]
+    df = spark.createDataFrame(steps, "step int, k string, n int")
+    assert rows(changed_by_step(df, ["k"], ["n"], "step", ["n"]), "step", "k", "n") == [
+        (0, "a", 5), (1, "b", None), (3, "a", 9), (3, "b", 1)]
