@@ -114,6 +114,7 @@ def test_drift_of_each_hour(spark, odd_dir, log):
 
 @pytest.mark.parametrize("query, size", [
     (streams.append_replay_safe, 5), (streams.replica_microbatch_replay, 5),
+    (streams.status_upsert_batch_replay, 25),
 ], ids=lambda v: getattr(v, "__name__", ""))
 def test_small_batches_are_logged_one_by_one_and_written_together(spark, small_dir, monkeypatch, query, size):
     writes, logs = [], set()
