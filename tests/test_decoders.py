@@ -165,3 +165,12 @@ def test_only_whole_json_texts_are_valid(spark):
     out = {r.msg_offset: r for r in T.decode(_topic(spark, values)).collect()}
     assert [out[i].kind for i in range(7)] == ["not_json"] * 5 + ["object", "not_object"]
     assert out[5].vin == "B"
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_station_record_is_read_once_for_all_fields(spark):
+    # Besides, the checks of the envelope look at the record.
+    assert 0 < _plan(E.decode_station(_topic(spark, [None]))).count("$.value[0]") <= 4

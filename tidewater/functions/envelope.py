@@ -76,7 +76,7 @@ STATION_COLUMNS = [
     ("update_time", "timestamp"), ("rksj", "timestamp"), ("ywsj", "string"),
 ]
 
-DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _station_int(f: Column) -> tuple[Column, Column]:
@@ -97,40 +97,41 @@ def _station_double(f: Column) -> tuple[Column, Column]:
 
 def _station_timestamp(f: Column) -> tuple[Column, Column]:
     text = F.when(J.json_type(f) == "STRING", F.try_variant_get(f, "$", "string"))
-    g = [F.regexp_extract(text, DATETIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    # make_timestamp reads second 60 as the next minute; a real time stops at 59.
-    ts = F.when(
-        text.rlike(DATETIME_PATTERN) & (g[5] <= 59),
-        F.try_make_timestamp(g[0], g[1], g[2], g[3], g[4], g[5].cast("decimal(16,6)"), F.lit("UTC")),
-    )
+
+    def instant(t: Column) -> Column:
+        g = [F.substring(t, at, n).cast("int") for at, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+        # make_timestamp reads second 60 as the next minute; a real time stops at 59.
+        return F.when(
+            t.rlike(DATETIME_PATTERN) & (g[5] <= 59),
+            F.try_make_timestamp(g[0], g[1], g[2], g[3], g[4], g[5].cast("decimal(16,6)"), F.lit("UTC")),
+        )
+
+    ts = J.let(text, instant)
     return ts, ts.isNotNull()
 
 
-def station_columns(v: Column) -> tuple[list[tuple[str, Column]], Column]:
-    """Typed fields of element 0, as (name, column) pairs, and the sorted
-    list of fields present and non-null whose value fails its type."""
-    first = J.field(v, "$.value[0]")
-    out, problems = [], []
-    for name, kind in STATION_COLUMNS:
-        f = J.field(first, f"$.{name}")
-        present = J.json_type(f).isNotNull() & (J.json_type(f) != "VOID")
-        if kind == "string":
-            out.append((name, J.get_text(first, f"$.{name}")))
-            continue
-        value, valid = {"int": _station_int, "double": _station_double, "timestamp": _station_timestamp}[kind](f)
-        out.append((name, value))
-        problems.append(F.when(present & ~F.coalesce(valid, F.lit(False)), F.lit(name)))
-    return out, F.array_sort(F.filter(F.array(*problems), lambda x: x.isNotNull()))
+def _station_field(f: Column, kind: str) -> Column:
+    """A field's typed ``value``, and whether it is ``bad``: present and
+    non-null, but of another type."""
+    if kind == "string":
+        return F.struct(J.as_text(f).alias("value"), F.lit(False).alias("bad"))
+    value, valid = {"int": _station_int, "double": _station_double, "timestamp": _station_timestamp}[kind](f)
+    present = J.json_type(f).isNotNull() & (J.json_type(f) != "VOID")
+    return F.struct(value.alias("value"), (present & ~F.coalesce(valid, F.lit(False))).alias("bad"))
 
 
 def decode_station(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Add ``ok``, typed station fields (NULL unless ok) and ``problems``."""
     keep = [c for c in df.columns if c != value] if keep is None else keep
     parsed = df.select(*keep, F.col(value).alias("_value"), J.parse(F.col(value)).alias("_v"))
-    v = F.col("_v")
-    ok = envelope_reason(F.col("_value"), v) == "ok"
-    cols, problems = station_columns(v)
-    out = {"ok": ok}
-    out.update({n: F.when(ok, c) for n, c in cols})
-    out["problems"] = F.when(ok, problems).otherwise(F.array(F.lit("bad_envelope")))
-    return J.select_once(parsed, keep, out)
+    # Each step is computed once: the record's fields, their types, the result.
+    names = [n for n, _ in STATION_COLUMNS]
+    opened = J.select_once(parsed, keep, {
+        "_ok": envelope_reason(F.col("_value"), F.col("_v")) == "ok",
+        "_first": J.members(F.col("_v"), names, "$.value[0]")})
+    typed = J.select_once(opened, [*keep, "_ok"], {f"_{n}": _station_field(F.col("_first")[n], kind) for n, kind in STATION_COLUMNS})
+    problems = F.array_sort(F.array_compact(F.array(*[F.when(F.col(f"_{n}.bad"), F.lit(n)) for n in names])))
+    ok = F.col("_ok")
+    return J.select_once(typed, keep, {
+        "ok": ok, **{n: F.when(ok, F.col(f"_{n}.value")) for n in names},
+        "problems": F.when(ok, problems).otherwise(F.array(F.lit("bad_envelope")))})

@@ -9,7 +9,7 @@ field is absent, JSON null, or of another JSON type.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,6 +75,12 @@ def field(v: Column, path: str) -> Column:
     return F.variant_get(v, path, "variant")
 
 
+def members(v: Column, names: Sequence[str], path: str = "$") -> Column:
+    """The named members of the JSON object at ``path`` as a struct of
+    VARIANTs, read in one pass over the object; NULL where there is none."""
+    return F.try_variant_get(v, path, "struct<" + ", ".join(f"{n}: variant" for n in names) + ">")
+
+
 def is_object(v: Column) -> Column:
     return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
 
@@ -90,33 +96,53 @@ def is_number(v: Column) -> Column:
 
 def get_string(v: Column, path: str) -> Column:
     """A JSON string field as its decoded text, else NULL."""
-    f = field(v, path)
+    return as_string(field(v, path))
+
+
+def as_string(f: Column) -> Column:
+    """As :func:`get_string`, of a VARIANT."""
     return F.when(json_type(f) == "STRING", F.try_variant_get(f, "$", "string"))
 
 
 def get_text(v: Column, path: str) -> Column:
     """A field as text: a string decoded, any other non-null JSON value
     rendered as text (numbers as their digits); absent or null gives NULL."""
-    f = field(v, path)
+    return as_text(field(v, path))
+
+
+def as_text(f: Column) -> Column:
+    """As :func:`get_text`, of a VARIANT."""
     t = json_type(f)
     return F.when(t.isNotNull() & (t != "VOID"), F.try_variant_get(f, "$", "string"))
 
 
 def get_bigint(v: Column, path: str) -> Column:
     """A JSON integer in the 64-bit range, else NULL."""
-    f = field(v, path)
+    return as_bigint(field(v, path))
+
+
+def as_bigint(f: Column) -> Column:
+    """As :func:`get_bigint`, of a VARIANT."""
     return F.when(json_type(f) == "BIGINT", F.try_variant_get(f, "$", "bigint"))
 
 
 def get_int(v: Column, path: str) -> Column:
     """A JSON integer in the 32-bit range, else NULL."""
-    f = field(v, path)
+    return as_int(field(v, path))
+
+
+def as_int(f: Column) -> Column:
+    """As :func:`get_int`, of a VARIANT."""
     return F.when(json_type(f) == "BIGINT", F.try_variant_get(f, "$", "int"))
 
 
 def get_double(v: Column, path: str) -> Column:
     """Any JSON number as DOUBLE, else NULL."""
-    f = field(v, path)
+    return as_double(field(v, path))
+
+
+def as_double(f: Column) -> Column:
+    """As :func:`get_double`, of a VARIANT."""
     return F.when(is_number(f), F.try_variant_get(f, "$", "double"))
 
 
