@@ -174,3 +174,7 @@ def _plan(df) -> str:
 def test_a_station_record_is_read_once_for_all_fields(spark):
     # Besides, the checks of the envelope look at the record.
     assert 0 < _plan(E.decode_station(_topic(spark, [None]))).count("$.value[0]") <= 4
+
+
+def test_a_telemetry_message_is_read_once_for_all_fields(spark):
+    assert _plan(T.decode(_topic(spark, [None]))).count("$.statusKeyValueMap") == 1

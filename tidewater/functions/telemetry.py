@@ -18,15 +18,11 @@ STATUS_DDL = "struct<f1:string,f2:int,f3:double>"
 DECODED_COLUMNS = ["num", "ts", "vin", "statusKeyValueMap"]
 
 
-def status_struct(v: Column) -> Column:
-    s = J.field(v, "$.statusKeyValueMap")
+def status_struct(s: Column) -> Column:
+    """The typed status of the members of a status object."""
     return F.when(
-        J.is_object(s),
-        F.struct(
-            J.get_string(s, "$.f1").alias("f1"),
-            J.get_int(s, "$.f2").alias("f2"),
-            J.get_double(s, "$.f3").alias("f3"),
-        ),
+        s.isNotNull(),
+        F.struct(J.as_string(s["f1"]).alias("f1"), J.as_int(s["f2"]).alias("f2"), J.as_double(s["f3"]).alias("f3")),
     )
 
 
@@ -40,15 +36,15 @@ def decode(df: DataFrame, value: str = "value", keep: list[str] | None = None) -
     """
     keep = [c for c in df.columns if c != value] if keep is None else keep
     parsed = df.select(*keep, F.col(value).alias("_value"), J.parse(F.col(value)).alias("_v"))
-    v = F.col("_v")
-    kind = J.message_kind(F.col("_value"), v)
-    obj = kind == "object"
-    return J.select_once(parsed, keep, {
-        "kind": kind,
-        "num": F.when(obj, J.get_bigint(v, "$.num")),
-        "ts": F.when(obj, J.get_bigint(v, "$.ts")),
-        "vin": F.when(obj, J.get_string(v, "$.vin")),
-        "statusKeyValueMap": F.when(obj, status_struct(v)),
+    v, m = F.col("_v"), F.col("_members")
+    opened = parsed.select(*keep, J.message_kind(F.col("_value"), v).alias("_kind"), J.members(v, DECODED_COLUMNS).alias("_members"),
+                           J.members(v, ["f1", "f2", "f3"], "$.statusKeyValueMap").alias("_status"))
+    return J.select_once(opened, keep, {
+        "kind": F.col("_kind"),
+        "num": J.as_bigint(m["num"]),
+        "ts": J.as_bigint(m["ts"]),
+        "vin": J.as_string(m["vin"]),
+        "statusKeyValueMap": status_struct(F.col("_status")),
     })
 
 
