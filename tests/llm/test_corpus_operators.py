@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.test_text_operators import TEXTS, table
+from tidewater.llm import components as module
 from tidewater.llm import language_model, mixing, near_duplicates, repeated_lines, sharding, web_archive
 from tidewater.llm.components import components
 from tidewater.session import run_dir
@@ -34,6 +35,17 @@ def test_components_of_a_path_and_a_star(spark):
     assert got == groups({n for e in links for n in e}, links)
 
 
+def test_few_edges_are_joined_at_once(spark, monkeypatch):
+    links, written = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 130)], []
+    stored = module._stored
+    monkeypatch.setattr(module, "_stored", lambda df, path: written.append(path) or stored(df, path))
+    for limit, tables in ((100, range(3, 4)), (20, range(4, 12)), (0, range(8, 40))):
+        written.clear()
+        monkeypatch.setattr(module, "LAST_EDGES", limit)
+        got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+        assert got == groups({n for e in links for n in e}, links) and len(written) in tables
+
+
 def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 8)  # several blocks for the large group
     rng = random.Random(5)
