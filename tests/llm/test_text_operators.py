@@ -4,6 +4,7 @@ compared with plain Python.  All texts are made up for these tests."""
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 
@@ -145,3 +146,19 @@ def test_every_letter_before_punctuation():
     texts = [f"a{c}{mark}" for c in map(chr, range(0x110000)) if c.isalpha() for mark in ",."]
     whole = own.tokenizer.encode_batch(texts, add_special_tokens=False)
     assert [t for t, w in zip(texts, whole, strict=True) if own.encode(t) != np.array(w.ids, "<u4").tobytes()] == []
+
+
+def test_accented_words_skip_the_steps_before_the_model(monkeypatch):
+    own = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(3)
+    letters = [c for c in map(chr, range(0x41, 0x530)) if c.isalpha()]
+    marks = ["", "", ".", ",", "***", "?!", "$%&", "'s", "…", "́", "-a"]
+    # Words of random letters and marks, made up for this test.
+    texts = ["".join(rng.choices(letters if k % 2 else letters[:150], k=rng.randrange(1, 9))) + rng.choice(marks) for k in range(20_000)]
+    whole = own.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, w in zip(texts, whole, strict=True) if own.encode(t) != np.array(w.ids, "<u4").tobytes()] == []
+    own.clear()
+    encoded = []
+    monkeypatch.setattr(own, "_encode", lambda text: encoded.append(text) or b"")
+    own.encode("größe Größe, ciónñez*** ÉÈÊ? слово")
+    assert set(encoded) <= {",", "***", "?"}

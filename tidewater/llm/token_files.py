@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 import zlib
 from array import array
@@ -48,9 +49,13 @@ END_ID = 2
 #: Encoded words that a worker remembers, about 150 bytes each.
 WORD_MEMORY = 1_000_000
 #: Texts whose encodings show whether a tokenizer works word by word.
-PROBES = ("of the, of. né, né", "The  THE\n\nthe", "a, b. c,\td.", "the end.\x0b\x0cOf")
-#: Words in small letters, which most tokenizers hand to their model as they are.
-PLAIN_PROBES = ("the", "of", "tokenization", "qxzvjk")
+PROBES = ("of the, of. né, né", "The  THE\n\nthe", "a, b. c,\td.", "the end.\x0b\x0cOf", "of*** THE!!! né?! É;: ,the")
+#: Words in small letters, which most tokenizers hand to their model letter by letter.
+PLAIN_PROBES = ("the", "of", "tokenization", "qxzvjk", "größe", "ciónñez", "éèêç", "λόγος", "слово")
+#: Latin, Greek and Cyrillic, in which no two letters are normalised to one.
+ALPHABETS = range(0x61, 0x530)
+#: After letters, these stand apart from them.
+MARKS = b"!#$%&*,.:;?"
 
 FILES = pa.schema([("path", pa.string()), ("first", pa.int64()), ("documents", pa.int64()), ("ids", pa.int64())])
 FILES_DDL = "path string, first long, documents long, ids long"
@@ -88,16 +93,43 @@ class Encoder(dict):
         self.normalizer = self.tokenizer.normalizer
         # Added tokens count only as written: in capitals they are ordinary text.
         self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.forms = self._forms()
+        self.letters = re.compile(f"[{''.join(map(chr, self.forms))}]+" if self.forms else "(?!)").fullmatch
         self.by_word = all(self._encode(p) == b"".join(map(self._word, p.encode().split())) for p in PROBES)
-        self.plain = self.by_word and all(self._encode(w) == self._merge(w) for w in PLAIN_PROBES)
+        self.plain = self.by_word and all(self._encode(w) == self._merge(w) for w in PLAIN_PROBES if self.letters(w))
         self.clear()
 
+    def _normal(self, text: str) -> str:
+        return text if self.normalizer is None else self.normalizer.normalize_str(text)
+
+    def _forms(self) -> dict[int, str]:
+        """What the model gets for each letter that normalising keeps."""
+        split = self.tokenizer.pre_tokenizer
+        forms = {c: [(c, None)] if split is None else split.pre_tokenize_str(c)
+                 for c in map(chr, ALPHABETS) if c.isalpha() and self._normal(c) == c}
+        return {ord(c): pieces[0][0] for c, pieces in forms.items() if len(pieces) == 1}
+
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _merge(self, word: str) -> bytes:
         """The model's ids, without the steps before it."""
-        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+        form = word if word.isascii() else word.translate(self.forms)
+        return array("I", [t.id for t in self.model.tokenize(form)]).tobytes()
+
+    def _word(self, word: bytes) -> bytes:
+        """Capitals, and marks after letters, are encoded apart, so that fewer
+        different words reach the tokenizer."""
+        text = word.decode()
+        if self.plain and self.letters(text):
+            return self._merge(text)
+        stem = word.rstrip(MARKS)
+        if len(stem) < len(word) and self._letters(stem):
+            return self[stem] + self[word[len(stem):]]
+        lower = word.lower() if word.isascii() else self._normal(text).encode() if text.isalpha() else word
+        if lower != word and (word.isascii() or self.letters(lower.decode())) and not any(token in lower for token in self.added):
+            return self[lower]
+        return self._encode(text)
 
     def _letters(self, word: bytes) -> bool:
         """Whether a word is all letters and stays so when normalised, which
@@ -105,18 +137,7 @@ class Encoder(dict):
         if word.isascii():
             return word.isalpha()
         text = word.decode()
-        return text.isalpha() and (self.normalizer is None or self.normalizer.normalize_str(text).isalpha())
-
-    def _word(self, word: bytes) -> bytes:
-        """A capital and one comma or full stop after letters are encoded
-        apart, so that fewer different words reach the tokenizer."""
-        if len(word) > 1 and word[-1:] in b",." and self._letters(word[:-1]):
-            return self[word[:-1]] + self[word[-1:]]
-        lower = word.lower() if word.isascii() else word
-        if lower != word and not any(token in lower for token in self.added):
-            return self[lower]
-        plain = self.plain and word.isalpha()
-        return (self._merge if plain else self._encode)(word.decode())
+        return text.isalpha() and (self.letters(text) is not None or self._normal(text).isalpha())
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self._word(word)
