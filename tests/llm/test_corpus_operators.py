@@ -94,6 +94,16 @@ def test_links_between_blocks_are_found(spark, monkeypatch):
     assert got == groups(range(30), links) and 0 < len(links) < 435
 
 
+def test_all_windows_are_searched_for_repeats_once(spark, monkeypatch):
+    uses, among = [], repeated_lines.maybe_among
+    monkeypatch.setattr(repeated_lines, "maybe_among", lambda key, keys: uses.append(keys) or among(key, keys))
+    read, writer = [], type(spark.range(1).write)
+    monkeypatch.setattr(writer, "parquet", lambda self, path, f=writer.parquet: read.append(self._df.inputFiles()) or f(self, path))
+    text = " ".join(f"w{i}" for i in range(80))
+    assert repeated_lines.repeats(table(spark, [text, text])).count() == 1 and len(uses) == 1
+    assert sum(any("/windows/" in f for f in files) for files in read) == 1
+
+
 def test_repeated_passages_go_from_later_documents(spark):
     a, b = "l1\nl2\nl3\nl4", "new\n\n l2\nl3\n\nl4\nend"
     rows = repeated_lines.remove_repeated_passages(table(spark, [a, b, None, "", "l1\nl2", a])).orderBy("doc_id").collect()

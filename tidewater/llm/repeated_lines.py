@@ -97,7 +97,8 @@ def repeats(docs: DataFrame) -> DataFrame:
 
     every = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(_windows(F.col("text")))), "windows")
     again = every.groupBy("hash").count().where("count > 1").select("hash")
-    rows = every.where(maybe_among(F.col("hash"), again))
+    # Stored, as each reader would count all windows anew.
+    rows = stored(every.where(maybe_among(F.col("hash"), again)), "repeated")
     place = F.struct("doc_id", "text_hash", "pos")
     firsts = stored(rows.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("places")).where("places > 1"), "firsts")
     common = firsts.sort(F.desc("places"), "hash").limit(COMMON_WINDOWS).select("hash", F.col("first").alias("common"))
